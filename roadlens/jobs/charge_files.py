@@ -1,8 +1,8 @@
 """Parsing and vetting delivered CSV files of charges, whose headers differ from file to file.
 
-The files are held line by line in the table ``charge_csv_lines``: ``file_id``, ``line_nbr`` from 1
-and ``line_text``. Lines are parsed where they lie and only the headers move, so one huge file is
-no slower than many small ones.
+The table ``charge_csv_lines`` holds the files line by line; a source can also map that name to the
+files themselves. Lines are parsed where they lie and only the headers move, so one huge file is no
+slower than many small ones.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from roadlens.functions.csv_lines import field_at, has_open_quote, is_blank, spl
 from roadlens.operators.frames import stack
 from roadlens.operators.joins import lookup_in_small
 from roadlens.sources.files import replace_table
-from roadlens.sources.schemas import CHARGE_FIELDS
+from roadlens.sources.schemas import CHARGE_FIELDS, CHARGE_LINES
 from roadlens.sources.scratch import scratch_folder
 from roadlens.sources.tables import Source, open_table
 
@@ -65,14 +65,14 @@ def charges_by_header(spark: SparkSession, source: Source) -> DataFrame:
 
     Nothing is rejected: fields that a line or its header lacks are null, extra ones are dropped.
     """
-    lines = open_table(spark, source, "charge_csv_lines")
+    lines = open_table(spark, source, CHARGE_LINES)
     return _data_lines(lines).select("file_id", *_charge_fields())
 
 
 def charges_by_position(spark: SparkSession, source: Source, width: int = 5) -> DataFrame:
     """Every non-blank delivered line, the first too, as the fields ``_c0``, ``_c1`` and so on."""
     return (
-        open_table(spark, source, "charge_csv_lines")
+        open_table(spark, source, CHARGE_LINES)
         .where(~is_blank(F.col("line_text")))
         .withColumn("fields", split_fields(F.col("line_text")))
         .select("file_id", *(field_at(F.col("fields"), i).alias(f"_c{i}") for i in range(width)))
@@ -87,7 +87,7 @@ def csv_delivery_check(spark: SparkSession, source: Source, output: str | None =
     id or the charge), ``repeated_header``, ``open_quote``, ``field_count`` or ``bad_crash_id``.
     """
     output = output or scratch_folder(spark, "delivery")
-    lines = _data_lines(open_table(spark, source, "charge_csv_lines"))
+    lines = _data_lines(open_table(spark, source, CHARGE_LINES))
     accepted = F.col("verdict") == "accepted"
     judged = lines.withColumn("verdict", _verdict())
     tables = {

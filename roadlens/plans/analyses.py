@@ -62,20 +62,24 @@ def licensed_hit_and_run_count(spark: SparkSession, source: Source) -> DataFrame
     return crashes.agg(F.count("*").alias("NO_OF_VEHICLES"))
 
 
-def top_state_without_females(spark: SparkSession, source: Source) -> DataFrame:
-    """Analysis 5: the licence state with the most people in crashes that involve no female."""
+def states_without_females(spark: SparkSession, source: Source) -> DataFrame:
+    """Per licence state, its people in crashes that involve no female."""
     persons = open_table(spark, source, "primary_person")
-    states = (
+    return (
         count_in_groups_without(persons, "crash_id", row.is_female(), "drvr_lic_state_id")
         .groupBy("drvr_lic_state_id")
-        .agg(F.sum("row_count").alias("people"))
+        .agg(F.sum("row_count").alias("person_count"))
     )
-    top = top_k(states, 1, "people", "drvr_lic_state_id")
+
+
+def top_state_without_females(spark: SparkSession, source: Source) -> DataFrame:
+    """Analysis 5: the licence state with the most people in crashes that involve no female."""
+    top = top_k(states_without_females(spark, source), 1, "person_count", "drvr_lic_state_id")
     return top.toDF("DRVR_LIC_STATE_ID", "accident_count")
 
 
-def casualty_makes(spark: SparkSession, source: Source, first: int = 3, last: int = 5) -> DataFrame:
-    """Analysis 6: the makes ranked third to fifth by injuries plus deaths.
+def casualties_by_make(spark: SparkSession, source: Source) -> DataFrame:
+    """Per known make, its injuries plus deaths.
 
     A row adds nothing unless both its counts are readable, and fractions are cut off only after
     summing. Rows are counted by their text first, so each distinct text is parsed once per make.
@@ -89,7 +93,12 @@ def casualty_makes(spark: SparkSession, source: Source, first: int = 3, last: in
         .count()
         .withColumn("number", F.explode_outer(F.when(readable, F.array(*counts))))
     )
-    totals = truncated_sum(terms, "veh_make_id", "number", times="count", name="total")
+    return truncated_sum(terms, "veh_make_id", "number", times="count", name="total")
+
+
+def casualty_makes(spark: SparkSession, source: Source, first: int = 3, last: int = 5) -> DataFrame:
+    """Analysis 6: the makes ranked third to fifth by injuries plus deaths."""
+    totals = casualties_by_make(spark, source)
     return rank_slice(totals, first, last, "total", "veh_make_id").toDF("VEH_MAKE_ID", "TOTAL")
 
 

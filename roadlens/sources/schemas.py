@@ -51,6 +51,9 @@ COLUMNS = {
 
 TABLES = list(COLUMNS)
 
+# Delivered CSV files of further charges, held unparsed: file_id, line_nbr from 1 and line_text.
+CHARGE_LINES = "charge_csv_lines"
+
 
 def schema_of(table: str) -> StructType:
     """The declared schema of a source table. Any value can be null."""

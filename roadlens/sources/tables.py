@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from roadlens.sources.files import read_csv
 from roadlens.sources.filesystem import find
-from roadlens.sources.schemas import TIME_COLUMNS
+from roadlens.sources.lines import read_numbered_lines
+from roadlens.sources.schemas import CHARGE_LINES, TIME_COLUMNS
 
 Source = str | PathLike | Mapping[str, str | PathLike | DataFrame]
 
@@ -44,10 +45,12 @@ def open_raw(spark: SparkSession, source: Source, name: str, multiline: bool = F
     location = locate(source, name)
     if isinstance(location, DataFrame):
         table = location
-    elif isinstance(source, Mapping):
-        table = read_csv(spark, location, multiline=multiline)
-    else:
+    elif not isinstance(source, Mapping):
         table = spark.read.parquet(location)
+    elif name == CHARGE_LINES:
+        table = read_numbered_lines(spark, location)
+    else:
+        table = read_csv(spark, location, multiline=multiline)
     names = [column.lower() for column in table.columns]
     return table if names == table.columns else table.toDF(*names)
 
