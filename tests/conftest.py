@@ -57,3 +57,9 @@ def awkward(tmp_path_factory) -> str:
 def empty(tmp_path_factory) -> str:
     """A folder of tables without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def tables(request) -> str:
+    """Each of the three folders in turn."""
+    return request.getfixturevalue(request.param)

@@ -12,11 +12,9 @@ from tests.tables import assert_matches_sql
 QUERIES = {name: query for name, query in all_queries().items() if sql_for(query)}
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), folder, sql_for(QUERIES[name]))
+def test_query_matches_its_statement(spark, name, tables):
+    assert_matches_sql(QUERIES[name](spark, tables), tables, sql_for(QUERIES[name]))
 
 
 def test_every_statement_belongs_to_a_query():
