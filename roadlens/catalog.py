@@ -24,14 +24,14 @@ from roadlens.plans import (
     quality,
     questions,
 )
-from roadlens.streaming import registers, totals
+from roadlens.streaming import registers, totals, withdrawals
 
 Query = Callable[..., DataFrame]
 
 _MODULES = [
     *(analyses, questions, drilldown, listings, quality, outcomes, estimates, patterns),
     *(report, storage, charge_files, derived_tables, monthly),
-    *(totals, registers),
+    *(totals, withdrawals, registers),
     *(fatality_odds, damage_strength, injury_risk, body_styles, zip_profiles, offences),
 ]
 

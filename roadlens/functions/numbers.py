@@ -20,14 +20,18 @@ def read_count(column: str) -> Column:
     return F.when(one_digit, text).when(is_number(column), whole_part).try_cast("int")
 
 
+def _first_number(column: str, digits: str) -> Column:
+    return F.get(F.regexp_extract_all(column, F.lit(digits), 0), 0).try_cast("int")
+
+
 def read_level(column: str) -> Column:
     """The level in a damage label: its first run of digits, so 'DAMAGED 3 TO 5' gives 3."""
-    return F.regexp_substr(column, F.lit("[0-9]+")).try_cast("int")
+    return _first_number(column, "[0-9]+")
 
 
 def first_digit(column: str) -> Column:
     """The first digit in a label, which keeps mistyped levels within 0 to 9 for the models."""
-    return F.regexp_substr(column, F.lit("[0-9]")).try_cast("int")
+    return _first_number(column, "[0-9]")
 
 
 def damage_level() -> Column:

@@ -3,20 +3,22 @@
 Each job replaces the Parquet table at ``output``, or writes to scratch space, and returns it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions import conditions as row
 from roadlens.functions.aggregates import any_row, total
 from roadlens.functions.numbers import read_count, read_level
 from roadlens.operators.frames import stack
-from roadlens.operators.joins import lookup
+from roadlens.operators.joins import find_hot_keys, lookup
 from roadlens.sources.files import replace_table
 from roadlens.sources.schemas import PERSON_KEY, VEHICLE_KEY
 from roadlens.sources.tables import Source, open_table, open_tables
 
 
-def crash_summary_table(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def crash_summary_table(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """The missing crash table: each crash's time, rows per table, casualties and flags."""
     units, persons, charges, damages = open_tables(
         spark, source, "unit", "primary_person", "charges", "damages"
@@ -61,11 +63,16 @@ def crash_summary_table(spark: SparkSession, source: Source, output: str | None
     return replace_table(crashes, output)
 
 
+def _joined_labels(list_name: str) -> Column:
+    own = F.filter("labels", lambda entry: entry["list"] == list_name)
+    return F.when(F.size(own) > 0, F.array_join(own["label"], "|")).alias(list_name)
+
+
 def _vehicle_lists(spark: SparkSession, source: Source) -> DataFrame:
     """Each vehicle's distinct makes, endorsements and restrictions, sorted and joined by '|'.
 
-    The sets are reduced before the shuffle, so they grow with a vehicle's distinct labels, which
-    are the result, and not with its rows.
+    The set is reduced before the shuffle, so it grows with a vehicle's distinct labels, which are
+    the result, and not with its rows.
     """
     origins = {
         "make_list": ("unit", "veh_make_id"),
@@ -75,27 +82,32 @@ def _vehicle_lists(spark: SparkSession, source: Source) -> DataFrame:
     labels = (
         open_table(spark, source, table)
         .where(~F.col(column).isin("NA", "NONE"))
-        .select(*VEHICLE_KEY, F.col(column).alias(name))
+        .select(*VEHICLE_KEY, F.lit(name).alias("list"), F.col(column).alias("label"))
         for name, (table, column) in origins.items()
     )
-    sets = stack(*labels).groupBy(VEHICLE_KEY).agg(*(F.collect_set(n).alias(n) for n in origins))
-    return sets.withColumns(
-        {name: F.when(F.size(name) > 0, F.array_join(F.sort_array(name), "|")) for name in origins}
+    return (
+        stack(*labels)
+        .groupBy(VEHICLE_KEY)
+        .agg(F.sort_array(F.collect_set(F.struct("list", "label"))).alias("labels"))
+        .select(*VEHICLE_KEY, *map(_joined_labels, origins))
     )
 
 
-def driver_record_table(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def driver_record_table(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """One record per driver in a crash: killed or not, charges, make and licence entries."""
     persons, charges = open_tables(spark, source, "primary_person", "charges")
     driving = persons.where(row.was_driving()).dropna(subset=PERSON_KEY)
-    charge_counts = charges.groupBy(PERSON_KEY).agg(F.count_distinct("charge").alias("charge_count"))
+    charged = charges.groupBy(PERSON_KEY).agg(F.count_distinct("charge").alias("charge_count"))
     drivers = (
         driving.groupBy(PERSON_KEY)
         .agg(any_row(row.was_killed()).alias("killed"))
-        .join(charge_counts, PERSON_KEY, "left")
+        .join(charged, PERSON_KEY, "left")
         .fillna(0, "charge_count")
     )
-    records = lookup(drivers, _vehicle_lists(spark, source), VEHICLE_KEY, hot_in=driving)
+    hot_vehicles = find_hot_keys(driving, VEHICLE_KEY)
+    records = lookup(drivers, _vehicle_lists(spark, source), VEHICLE_KEY, hot=hot_vehicles)
     return replace_table(records, output)
 
 

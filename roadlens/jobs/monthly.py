@@ -9,7 +9,7 @@ for one pass over the stored table per month when there is a backlog.
 from collections.abc import Iterator
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import conditions as row
@@ -114,11 +114,11 @@ def current_units_upsert(
     """
     output = output or scratch_folder(spark, "current-units")
     deliveries = _Deliveries(open_table(spark, source, "unit"), f"{output}/merged")
-    for months in _steps(deliveries.unfinished(), months_per_step):
-        reports = deliveries.rows(months)
-        keyless = reports.where(F.col("crash_id").isNull() | F.col("unit_nbr").isNull())
+    if pending := deliveries.unfinished():
+        keyless = deliveries.rows(pending).where(F.concat(*VEHICLE_KEY).isNull())
         replace_partitions(keyless, f"{output}/set_aside", "received_month")
-        merge_reports(reports, output)
+    for months in _steps(pending, months_per_step):
+        merge_reports(deliveries.rows(months), output)
         deliveries.finish(months)
     return read_current_units(spark, output)
 
@@ -131,7 +131,7 @@ def _changes(versions: DataFrame, months: list[date]) -> DataFrame:
     # A vehicle has at most one version per month, which bounds its window.
     history = Window.partitionBy(VEHICLE_KEY).orderBy(month)
 
-    def entry(sign: int):
+    def entry(sign: int) -> Column:
         return F.struct(
             "veh_make_id",
             F.lit(sign).cast("bigint").alias("unit_count"),

@@ -10,7 +10,7 @@ from roadlens.functions.numbers import first_digit
 from roadlens.models.newton import minimise_logistic_loss, sigmoid
 from roadlens.operators.counting import keys_where
 from roadlens.operators.frames import local_table
-from roadlens.operators.joins import lookup
+from roadlens.operators.joins import find_hot_keys, lookup
 from roadlens.sources.schemas import VEHICLE_KEY
 from roadlens.sources.tables import Source, open_tables
 
@@ -38,9 +38,10 @@ def outcomes_by_circumstances(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     speeding = keys_where(charges, row.mentions_speed(), "crash_id")
-    with_vehicle = lookup(people, vehicles, VEHICLE_KEY)
+    crashes = speeding.withColumn("speeding", F.lit(True))
+    hot_crashes = find_hot_keys(people, ["crash_id"])
     return (
-        lookup(with_vehicle, speeding.withColumn("speeding", F.lit(True)), ["crash_id"], hot_in=people)
+        lookup(lookup(people, vehicles, VEHICLE_KEY), crashes, ["crash_id"], hot=hot_crashes)
         .fillna(False, TERMS)
         .groupBy(TERMS)
         .agg(F.count("*").alias("people"), F.count_if("killed").alias("killed"))

@@ -1,9 +1,11 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.operators.joins import LOOKUP_PIECE_ROWS, lookup
+from roadlens.operators.joins import LOOKUP_PIECE_ROWS, HotKeys, find_hot_keys, lookup
 from roadlens.sources.scratch import materialize
 
 
@@ -12,24 +14,18 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return materialize(edges.where(F.col("a") != F.col("b")).select(ends).distinct())
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with the node of lowest hash among itself and its neighbours."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+def _rename(rows: DataFrame, column: str, leaders: DataFrame, hot: HotKeys | None) -> DataFrame:
+    """Replace the nodes in a column by their leaders; nodes without one stay."""
+    table = leaders.select(F.col("node").alias(column), F.col("component").alias("_leader"))
+    joined = lookup(rows, table, [column], hot=hot)
+    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
-def _rename(rows: DataFrame, columns: list[str], leaders: DataFrame, skewed: bool) -> DataFrame:
-    """Replace the nodes in some columns by their leaders; nodes without one stay."""
-    renamed = rows
-    for column in columns:
-        table = leaders.select(F.col("node").alias(column), F.col("component").alias("_leader"))
-        if skewed:
-            renamed = lookup(renamed, table, [column], hot_in=rows)
-        else:
-            renamed = renamed.join(table, column, "left")
-        renamed = renamed.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
-    return renamed
+def _choose_leaders(edge_ends: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    """Each node picks the lowest hash among itself and its neighbours, then that node's pick."""
+    offers = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
+    picks = edge_ends.groupBy("node").agg(F.min(F.least(*offers))["node"].alias("component"))
+    return materialize(_rename(picks, "component", picks, hubs))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -38,20 +34,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``node`` and ``component`` for every node with an edge to another. A component is
     named after one of its nodes.
 
-    Each pass merges every node into a randomly chosen leader next to it, which removes a constant
+    Each pass merges every node into a randomly chosen leader near it, which removes a constant
     share of the nodes on average. Chains of any length thus take a logarithmic number of passes,
     each over a smaller graph. Every pass is stored, so a lost executor costs only that pass.
     """
     edges = _simple_edges(edges.toDF("a", "b"))
     passes = []
-    while edge_count := edges.count():
-        skewed = edge_count > LOOKUP_PIECE_ROWS
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
-        passes.append((leaders, skewed))
-        edges = _simple_edges(_rename(edges, ["a", "b"], leaders, skewed))
+    for number in itertools.count():
+        edge_ends = edges.withColumn("node", F.explode(F.array("a", "b")))
+        hubs = find_hot_keys(edge_ends, ["node"])
+        if not hubs.row_count:
+            break
+        # Keeping an order for two passes lets a hub take in all its neighbours, not half of them.
+        leaders = _choose_leaders(edge_ends, hubs, seed=number // 2)
+        passes.append((leaders, hubs))
+        edges = _simple_edges(_rename(_rename(edges, "a", leaders, hubs), "b", leaders, hubs))
     if not passes:
         return edges.toDF("node", "component")
+
     components, _ = passes.pop()
-    for leaders, skewed in reversed(passes):
-        components = _rename(leaders, ["component"], components, skewed)
+    for leaders, hubs in reversed(passes):
+        # A leader can be hot without being a hub, so a graph large enough for that is looked over.
+        hot = hubs if hubs.row_count <= LOOKUP_PIECE_ROWS else None
+        components = _rename(leaders, "component", components, hot)
     return components.select("node", "component")

@@ -12,24 +12,26 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.aggregates import any_row
 from roadlens.operators.frames import stack
-from roadlens.sources.scratch import materialize
+from roadlens.operators.joins import lookup_in_small
+from roadlens.sources.scratch import checkpoint, materialize
 
 
 def _weighted_baskets(rows: DataFrame, min_share: float) -> tuple[DataFrame, int]:
     """The distinct baskets, reduced to frequent items, and the least count that is frequent."""
-    # Every basket also holds the null item, whose count is therefore the number of baskets.
-    items = F.explode(F.array_append("items", F.lit(None).cast("string")))
+    # Every basket also holds the null item, whose count is therefore the number of baskets. Items
+    # are joined as one-item sets, in which null equals null.
     held = materialize(
-        rows.withColumn("item", items)
+        rows.withColumn("item", F.explode(F.array_append("items", F.lit(None).cast("string"))))
         .groupBy("basket", "item")
         .agg(any_row("flagged").alias("flagged"))
     )
-    counts = materialize(held.groupBy("item").count())
+    counts = checkpoint(held.groupBy("item").count())
     basket_count = counts.agg(F.max("count")).first()[0] or 0
     min_count = math.ceil(Fraction(str(min_share)) * basket_count)
-    frequent = counts.where(F.col("count") >= min_count).select(F.col("item").alias("frequent"))
+    as_set = F.array("item").alias("itemset")
+    frequent = counts.where(F.col("count") >= min_count).select(as_set)
     baskets = (
-        held.join(frequent, F.col("item").eqNullSafe(F.col("frequent")), "left_semi")
+        lookup_in_small(held.select("*", as_set), frequent, ["itemset"], "left_semi")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"), F.max("flagged").alias("flagged"))
         .groupBy("rest")
@@ -69,7 +71,7 @@ def frequent_itemsets(rows: DataFrame, min_share: float, max_size: int) -> DataF
             .where(F.col("baskets") >= min_count)
         )
         if size < max_size:
-            frequent = materialize(frequent)
-            candidates = candidates.join(frequent, "itemset", "left_semi")
+            frequent = checkpoint(frequent)
+            candidates = lookup_in_small(candidates, frequent, ["itemset"], "left_semi")
         levels.append(frequent)
     return stack(*levels)

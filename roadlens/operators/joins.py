@@ -24,42 +24,50 @@ _SKETCH_KEYS = 700
 
 
 @dataclass(frozen=True)
-class _Split:
-    """Into how many pieces each hot key of a table is cut, by the hash of the key."""
+class HotKeys:
+    """A table's number of rows, and into how many pieces to cut each hot key, by the key's hash."""
 
-    keys: Sequence[str]
+    row_count: int
     pieces: dict[int, int]
 
-    def _piece_count(self) -> Column:
-        fingerprint = F.xxhash64(*self.keys)
-        entries = [F.lit(part).cast("bigint") for entry in self.pieces.items() for part in entry]
-        hot = fingerprint.isin(list(self.pieces))
-        return F.when(hot, F.create_map(*entries)[fingerprint]).otherwise(1)
-
-    def one_piece(self, rows: DataFrame) -> Column:
+    def one_piece(self, rows: DataFrame, keys: Sequence[str]) -> Column:
         """The piece of each row.
 
         The partition id separates exact copies. Unlike a random number it does not depend on the
         order of rows, so a task that is run again sends each row to the same piece.
         """
-        return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), self._piece_count())
+        return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), self._piece_count(keys))
 
-    def every_piece(self) -> Column:
+    def every_piece(self, keys: Sequence[str]) -> Column:
         """One copy of a row of the other table for each piece of its key."""
-        return F.explode(F.sequence(F.lit(0), self._piece_count() - 1))
+        return F.explode(F.sequence(F.lit(0), self._piece_count(keys) - 1))
+
+    def _piece_count(self, keys: Sequence[str]) -> Column:
+        fingerprint = F.xxhash64(*keys)
+        entries = [F.lit(part).cast("bigint") for entry in self.pieces.items() for part in entry]
+        hot = fingerprint.isin(list(self.pieces))
+        return F.when(hot, F.create_map(*entries)[fingerprint]).otherwise(1)
+
 
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-def _plan_split(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> _Split:
+
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], piece_rows: int = LOOKUP_PIECE_ROWS
+) -> HotKeys:
+    """Plan to cut the largest keys into pieces of ``piece_rows``, or into a few per task."""
     sketch = F.call_function(
         "approx_top_k", F.xxhash64(*keys), F.lit(_HOT_KEYS), F.lit(_SKETCH_KEYS)
     )
-    most_pieces = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row_count, largest = rows.agg(F.count("*"), sketch).first()
+    most_pieces = 4 * _shuffle_tasks(rows)
     pieces = {
         fingerprint: min(math.ceil(count / piece_rows), most_pieces)
-        for fingerprint, count in rows.agg(sketch).first()[0]
+        for fingerprint, count in largest
         if count > piece_rows
     }
-    return _Split(keys, pieces)
+    return HotKeys(row_count, pieces)
 
 
 def lookup(
@@ -67,22 +75,21 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    hot_in: DataFrame | None = None,
-    piece_rows: int = LOOKUP_PIECE_ROWS,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join rows, among which any key may be hot, to a table with few rows per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. When ``rows`` is costly to
-    compute, ``hot_in`` names a cheaper table with the same hot keys to find them in.
+    compute, pass the ``hot`` keys of a cheaper table with the same keys.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how!r} join")
-    split = _plan_split(rows if hot_in is None else hot_in, keys, piece_rows)
-    if not split.pieces:
+    hot = hot or find_hot_keys(rows, keys)
+    if not hot.pieces:
         return rows.join(table, list(keys), how)
     return (
-        rows.withColumn("_piece", split.one_piece(rows))
-        .join(table.withColumn("_piece", split.every_piece()), [*keys, "_piece"], how)
+        rows.withColumn("_piece", hot.one_piece(rows, keys))
+        .join(table.withColumn("_piece", hot.every_piece(keys)), [*keys, "_piece"], how)
         .drop("_piece")
     )
 
@@ -112,21 +119,21 @@ def join_many_to_many(
     A hot key's pairs form a grid: each side's rows are cut into pieces and copied once per piece
     of the other side, so every pair meets in exactly one cell and the cells run in parallel.
     """
-    left, right = left.dropna(subset=list(keys)), right.dropna(subset=list(keys))
-    across, down = _plan_split(left, keys, piece_rows), _plan_split(right, keys, piece_rows)
-    if not across.pieces and not down.pieces:
-        return left.join(right, list(keys))
     cell = list(keys)
+    left, right = left.dropna(subset=cell), right.dropna(subset=cell)
+    across, down = find_hot_keys(left, keys, piece_rows), find_hot_keys(right, keys, piece_rows)
+    if not across.pieces and not down.pieces:
+        return left.join(right, cell)
     if across.pieces:
-        left = left.withColumn("_across", across.one_piece(left))
+        left = left.withColumn("_across", across.one_piece(left, keys))
     if down.pieces:
-        right = right.withColumn("_down", down.one_piece(right))
-        left = left.withColumn("_down", down.every_piece())
+        right = right.withColumn("_down", down.one_piece(right, keys))
+        left = left.withColumn("_down", down.every_piece(keys))
         cell.append("_down")
     if across.pieces:
-        right = right.withColumn("_across", across.every_piece())
+        right = right.withColumn("_across", across.every_piece(keys))
         cell.append("_across")
     # Small inputs can give a huge output, so Spark must not merge the cells by their input size.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _shuffle_tasks(left)
     joined = left.repartition(tasks, *cell).join(right.repartition(tasks, *cell), cell)
     return joined.drop("_across", "_down")

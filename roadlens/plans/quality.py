@@ -8,6 +8,7 @@ from roadlens.functions.aggregates import total
 from roadlens.functions.numbers import read_count
 from roadlens.functions.text import plain_label
 from roadlens.operators.frames import local_table, stack
+from roadlens.operators.joins import lookup
 from roadlens.operators.ranking import rank_order
 from roadlens.sources.schemas import PERSON_KEY, TABLES, VEHICLE_KEY
 from roadlens.sources.tables import Source, open_table, open_tables, text_columns
@@ -146,25 +147,41 @@ def orphan_rows_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _rows_of_repeated_keys(table: DataFrame, key: list[str]) -> DataFrame:
+    """At least all rows that share their key with another, found by counting the keys' hashes."""
+    hashed = table.withColumn("_hash", F.xxhash64(*key))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    return lookup(hashed, repeated, ["_hash"], "left_semi").drop("_hash")
+
+
 def _repeats(name: str, table: DataFrame) -> DataFrame:
-    """Count a table by whole row, then ignoring the arrival time, then by its intended key."""
+    """Count a table by whole row, then ignoring the arrival time, then by its intended key.
+
+    Comparing wide rows is the costly part, and a row whose key is unique cannot be a repeat, so
+    such rows are left out first.
+    """
+    key = _INTENDED_KEYS.get(name)
     columns = [f"`{column}`" for column in table.columns]
-    groups = table.groupBy(columns).agg(F.count("*").alias("rows"), F.lit(1).alias("distinct_rows"))
+    groups = (
+        (_rows_of_repeated_keys(table, key) if key else table)
+        .groupBy(columns)
+        .agg(F.count("*").alias("rows"), F.lit(1).alias("distinct_rows"))
+    )
     sums = [F.sum(count).alias(count) for count in ("rows", "distinct_rows")]
     if "received_ts" in table.columns:
         groups = groups.groupBy([c for c in columns if c != "`received_ts`"]).agg(*sums)
     groups = groups.withColumn("versions", F.lit(1))
     conflicts = F.lit(None).cast("bigint")
-    if key := _INTENDED_KEYS.get(name):
+    if key:
         groups = groups.groupBy(key).agg(*sums, F.sum("versions").alias("versions"))
         conflicts = F.count_if((F.col("versions") > 1) & F.concat(*key).isNotNull())
-    return groups.agg(
-        F.lit(name).alias("table_name"),
-        total("rows").alias("row_count"),
+    figures = groups.agg(
         (total("rows") - total("distinct_rows")).alias("exact_copies"),
         (total("distinct_rows") - total("versions")).alias("resent_copies"),
         conflicts.alias("conflicting_keys"),
     )
+    row_count = table.agg(F.count("*")).scalar()
+    return figures.select(F.lit(name).alias("table_name"), row_count.alias("row_count"), "*")
 
 
 def repeated_rows_audit(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,30 +5,28 @@ and returns the table when the stream stops. There is no watermark, since a repo
 late it is.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions import conditions as row
-from roadlens.functions.aggregates import any_row
 from roadlens.functions.numbers import casualties
 from roadlens.functions.times import report_delay
-from roadlens.operators.frames import stack
-from roadlens.sources.batch_table import BatchTable
 from roadlens.sources.files import open_stored, write_files
 from roadlens.sources.scratch import scratch_folder
 from roadlens.sources.tables import Source
 from roadlens.streaming.runner import Pace, arriving, run_stream
 
-_TALLIES = "crash_id string, drvr_lic_state_id string, people bigint, female boolean"
-_STATE_COUNTS = "drvr_lic_state_id string, accident_count bigint"
-
 
 def _keep_totals(totals: DataFrame, output: str | None, pace: Pace) -> DataFrame:
     """Replace the table after each batch, which suits totals with one row per make or date."""
     spark = totals.sparkSession
     output = output or scratch_folder(spark, "stream")
     table = f"{output}/table"
-    run_stream(totals, lambda rows, _: write_files(rows, table, "parquet"), "complete", output, pace)
+
+    def replace(rows: DataFrame, _batch: int) -> None:
+        write_files(rows, table, "parquet")
+
+    run_stream(totals, replace, "complete", output, pace)
     return open_stored(spark, table, totals.schema.toDDL())
 
 
@@ -67,50 +65,3 @@ def stream_daily_deaths(
         )
     )
     return _keep_totals(totals, output, pace)
-
-
-def _count_changes(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """How new tallies change the counts: what their crashes add now, less what they did before."""
-    touched = earlier.join(new, "crash_id", "left_semi")
-    crash, old = Window.partitionBy("crash_id"), F.col("old")
-    counts_now = ~F.bool_or("female").over(crash)
-    counted_before = old & ~F.bool_or(F.col("female") & old).over(crash)
-    change = F.col("people") * (counts_now.cast("int") - counted_before.cast("int"))
-    tallies = stack(new.withColumn("old", F.lit(False)), touched.withColumn("old", F.lit(True)))
-    return tallies.select("drvr_lic_state_id", change.alias("accident_count"))
-
-
-def stream_states_without_females(
-    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Keep the people per state in crashes without females up to date, as in analysis 5.
-
-    A report of a female withdraws the whole crash, which a streaming aggregate cannot do. So
-    each batch stores its tallies per crash and state, revisits only the crashes that it touches,
-    and adds the difference to the counts of the batch before.
-    """
-    output = output or scratch_folder(spark, "stream")
-    table = f"{output}/table"
-    tallies = BatchTable(spark, f"{output}/tallies", _TALLIES)
-    counts = BatchTable(spark, f"{output}/counts", _STATE_COUNTS)
-
-    def apply_batch(persons: DataFrame, batch: int) -> None:
-        tally = persons.groupBy("crash_id", "drvr_lic_state_id").agg(
-            F.count("*").alias("people"), any_row(row.is_female()).alias("female")
-        )
-        tallies.write(tally, batch)
-        earlier = list(range(batch))
-        changes = _count_changes(tallies.read([batch]), tallies.read(earlier))
-        current = (
-            stack(counts.read(earlier[-1:]), changes)
-            .groupBy("drvr_lic_state_id")
-            .agg(F.sum("accident_count").alias("accident_count"))
-            .where(F.col("accident_count") > 0)
-        )
-        counts.write(current, batch)
-        write_files(counts.read([batch]), table, "parquet")
-
-    persons = arriving(spark, source, "primary_person", pace).dropna(subset="crash_id")
-    persons = persons.select("crash_id", "drvr_lic_state_id", "prsn_gndr_id")
-    run_stream(persons, apply_batch, "append", output, pace)
-    return open_stored(spark, table, _STATE_COUNTS)

@@ -16,7 +16,7 @@ from roadlens.operators.counting import count_matches, product_of_counts
 from roadlens.operators.exact_sum import truncated_sum
 from roadlens.operators.frames import local_table
 from roadlens.operators.itemsets import frequent_itemsets
-from roadlens.operators.joins import join_many_to_many, lookup, lookup_in_small
+from roadlens.operators.joins import find_hot_keys, join_many_to_many, lookup, lookup_in_small
 from roadlens.operators.ranking import most_frequent, number_rows, rank_slice, top_k, top_per_group
 from roadlens.operators.typos import group_misspellings
 from tests.tables import bag
@@ -117,14 +117,15 @@ def test_lookup_spreads_hot_keys_and_loses_nothing(spark, as_if_large, how):
     key = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 2 THEN id DIV 4 END AS key"
     rows = spark.range(4000).selectExpr(key, "id")
     table = spark.range(0, 1000, 2).selectExpr("id AS key", "-id AS value")
-    joined = lookup(rows, table, ["key"], how, piece_rows=20)
+    joined = lookup(rows, table, ["key"], how, find_hot_keys(rows, ["key"], piece_rows=20))
     assert bag(joined) == bag(rows.join(table, "key", how))
     assert largest_task_share(joined) < 0.2
 
 
 def test_lookup_spreads_exact_copies(spark, as_if_large):
     copies = spark.range(0, 4000, numPartitions=40).selectExpr("id DIV 4000 AS key")
-    joined = lookup(copies, spark.range(3).toDF("key"), ["key"], piece_rows=20)
+    hot = find_hot_keys(copies, ["key"], piece_rows=20)
+    joined = lookup(copies, spark.range(3).toDF("key"), ["key"], hot=hot)
     assert joined.count() == 4000
     assert largest_task_share(joined) < 0.25
 

@@ -9,14 +9,14 @@ from pyspark.errors import StreamingQueryException
 from roadlens.plain_sql import sql_for
 from roadlens.sources.files import write_files
 from roadlens.sources.tables import open_table
-from roadlens.streaming import registers, totals
+from roadlens.streaming import registers, totals, withdrawals
 from roadlens.streaming.runner import Pace, run_stream
 from tests.tables import add_file, assert_matches_sql, awkward_tables, bag, records
 
 JOBS = [
     totals.stream_make_casualties,
     totals.stream_daily_deaths,
-    totals.stream_states_without_females,
+    withdrawals.stream_states_without_females,
     registers.stream_distinct_charges,
     registers.stream_licensed_hit_and_run,
     registers.stream_insured_severe_crashes,
@@ -58,17 +58,21 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, setting, tmp_path, monk
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_late_female_withdraws_the_crash_for_good(spark, tmp_path):
+@pytest.mark.parametrize("fold_every", [1, 2, 50])
+def test_a_late_female_withdraws_the_crash_for_good(spark, tmp_path, fold_every):
+    output = f"{tmp_path}/output"
     steps = [
         ([("1", "MALE", "A"), ("1", None, "B"), ("2", "MALE", "B")], [("A", 1), ("B", 2)]),
         ([("1", "FEMALE", "C"), (None, "FEMALE", "B")], [("B", 1)]),
         ([("1", "MALE", "A"), ("2", "MALE", None)], [("B", 1), (None, 1)]),
+        ([("2", "MALE", "B"), ("3", "MALE", "B")], [("B", 3), (None, 1)]),
+        ([("2", "FEMALE", "B"), ("1", "FEMALE", "A")], [("B", 1)]),
     ]
     for arrivals, expected in steps:
         rows = records("crash_id prsn_gndr_id drvr_lic_state_id", *arrivals)
         add_file(tmp_path, "primary_person", rows)
-        totals.stream_states_without_females(spark, tmp_path, f"{tmp_path}/output")
-        assert bag(spark.read.parquet(f"{tmp_path}/output/table")) == bag(expected)
+        withdrawals.stream_states_without_females(spark, tmp_path, output, fold_every=fold_every)
+        assert bag(spark.read.parquet(f"{output}/table")) == bag(expected)
 
 
 def test_a_file_that_arrives_with_an_old_date_still_counts(spark, tmp_path):
