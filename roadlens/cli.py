@@ -2,15 +2,17 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from roadlens.catalog import all_queries, keeps_output
+from roadlens.catalog import Query, all_queries, keeps_output
 from roadlens.jobs.report import ANALYSES, run_analyses, run_report
 from roadlens.sources.files import write_files
+from roadlens.sources.tables import Source
 
 # Settings that the command line starts Spark with; --conf overrides them.
 SESSION_DEFAULTS = {
@@ -53,49 +55,74 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[shared], help="run one query or job")
     run.add_argument("name", help="a name that 'list' prints")
     run.add_argument("--format", default="parquet", help="file format of a query's --output")
+    run.add_argument("--set", metavar="NAME=JSON", help="a parameter, such as k=10", **repeatable)
     return parser
 
 
-def _read_config(path: Path) -> tuple[dict[str, str], str | None]:
+def _inputs(arguments: argparse.Namespace) -> tuple[Source, str | None]:
+    """The source, and the report's output root if a configuration file names one."""
+    if not arguments.config:
+        return arguments.tables or dict(arguments.csv), None
     try:
         import yaml
     except ImportError as error:
         raise SystemExit("--config needs the PyYAML package") from error
-    config = yaml.safe_load(path.read_text(encoding="utf-8"))
+    config = yaml.safe_load(arguments.config.read_text(encoding="utf-8"))
     inputs = {_TABLE_ALIASES.get(name, name): at for name, at in config["input_paths"].items()}
     return inputs, config.get("output_path")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    arguments = parser.parse_args(argv)
-    queries = all_queries()
-    if arguments.command == "list":
-        for name, query in queries.items():
-            print(f"{name:<40}{inspect.getdoc(query).splitlines()[0]}")
-        return
-
-    source, output = arguments.tables or dict(arguments.csv), arguments.output
-    if arguments.config:
-        source, report_root = _read_config(arguments.config)
-        if arguments.command == "report":
-            output = output or report_root
-    if arguments.command == "report" and not output:
-        parser.error("report needs --output, or an output_path in the configuration")
-    if arguments.command == "run" and arguments.name not in queries:
-        parser.error(f"there is no query {arguments.name!r}; 'list' prints them all")
+def _parameters(query: Query, assignments: list[tuple[str, str]]) -> dict[str, object]:
+    """The values of --set, checked against the query's signature."""
+    parameters = {name: json.loads(value) for name, value in assignments}
+    inspect.signature(query).bind("spark", "source", **parameters)
+    return parameters
 
+
+def _start_session(overrides: list[tuple[str, str]]) -> SparkSession:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("roadlens").setLevel(logging.INFO)
-    settings = SESSION_DEFAULTS | dict(arguments.conf)
-    spark = SparkSession.builder.appName("roadlens").config(map=settings).getOrCreate()
-    if arguments.command == "report" and arguments.analysis is None:
-        run_report(spark, source, output, multiline=arguments.multiline)
-    elif arguments.command == "report":
-        run_analyses(spark, source, output, [arguments.analysis], arguments.multiline)
-    elif not output:
-        queries[arguments.name](spark, source).show(truncate=False)
-    elif keeps_output(queries[arguments.name]):
-        queries[arguments.name](spark, source, output=output).show(truncate=False)
+    settings = SESSION_DEFAULTS | dict(overrides)
+    return SparkSession.builder.appName("roadlens").config(map=settings).getOrCreate()
+
+
+def _report(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
+    source, configured_root = _inputs(arguments)
+    root = arguments.output or configured_root
+    if not root:
+        parser.error("report needs --output, or an output_path in the configuration")
+    spark = _start_session(arguments.conf)
+    if arguments.analysis is None:
+        run_report(spark, source, root, multiline=arguments.multiline)
+    else:
+        run_analyses(spark, source, root, [arguments.analysis], multiline=arguments.multiline)
+
+
+def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
+    query = all_queries().get(arguments.name)
+    if query is None:
+        parser.error(f"there is no query {arguments.name!r}; 'list' prints them all")
+    try:
+        parameters = _parameters(query, arguments.set)
+    except (TypeError, ValueError) as error:
+        parser.error(f"--set: {error}")
+    source, _ = _inputs(arguments)
+    if keeps_output(query):
+        parameters["output"] = arguments.output
+    result = query(_start_session(arguments.conf), source, **parameters)
+    if arguments.output and not keeps_output(query):
+        write_files(result, arguments.output, arguments.format)
     else:
-        write_files(queries[arguments.name](spark, source), output, arguments.format)
+        result.show(truncate=False)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if arguments.command == "report":
+        _report(parser, arguments)
+    elif arguments.command == "run":
+        _run(parser, arguments)
+    else:
+        for name, query in all_queries().items():
+            print(f"{name:<40}{inspect.getdoc(query).splitlines()[0]}")

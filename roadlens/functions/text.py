@@ -12,3 +12,8 @@ def wording(column: str) -> Column:
 def plain_label(column: str) -> Column:
     """A label in upper case with runs of spaces, tabs and no-break spaces as one inner space."""
     return F.trim(F.regexp_replace(F.upper(column), "[ \t ]+", " "))
+
+
+def five_digit_zip(column: str) -> Column:
+    """A ZIP code without its suffix; null unless it starts with five digits."""
+    return F.when(F.col(column).rlike(r"\A[0-9]{5}"), F.substring(column, 1, 5))

@@ -1,13 +1,15 @@
 """Tables kept up to date from monthly deliveries of new and corrected vehicle reports.
 
-A delivery is the rows of ``unit`` received in one calendar month. Each job notes under its
-``output`` folder which deliveries it has finished, and a later run takes up only the others.
-Deliveries are applied a few at a time, which bounds the work that a stop can undo without paying
-for one pass over the stored table per month when there is a backlog.
+A delivery is the rows of ``unit`` received in one calendar month. If the table is partitioned by
+that month's first day, as ``received_month``, a step reads only its own deliveries' folders.
+
+Each job notes under its ``output`` folder which deliveries it has finished, and a later run takes
+up only the others. Deliveries are applied several at a time, which bounds the work that a stop can
+undo without paying for one pass over the stored table per month when there is a backlog.
 """
 
 from collections.abc import Iterator
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,9 +50,10 @@ class _Deliveries:
     """
 
     def __init__(self, units: DataFrame, folder: str):
-        self._spark, self._folder = units.sparkSession, folder
-        self._units = units.withColumn("received_month", month_of("received_ts"))
-        sizes = self._units.groupBy("received_month").count().collect()
+        if "received_month" not in units.columns:
+            units = units.withColumn("received_month", month_of("received_ts"))
+        self._spark, self._units, self._folder = units.sparkSession, units, folder
+        sizes = units.groupBy("received_month").count().collect()
         self._markers = {month: f"{month or 'undated'}.rows-{rows}" for month, rows in sizes}
         self.months = sorted(self._markers, key=lambda month: month or date.min)
 
@@ -63,14 +66,9 @@ class _Deliveries:
             touch(self._spark, f"{self._folder}/{self._markers[month]}")
 
     def rows(self, months: list[Month]) -> DataFrame:
-        """The rows of some deliveries. The time range lets the scan skip other months' files."""
-        received = F.col("received_ts")
-        wanted = received.isNull() if None in months else F.lit(False)
-        if dated := [month for month in months if month]:
-            start, end = min(dated), max(dated) + timedelta(days=30)
-            span = (received >= F.lit(start)) & (received.cast("date") <= F.lit(end))
-            wanted |= span & F.col("received_month").isin(dated)
-        return self._units.where(wanted)
+        month = F.col("received_month")
+        dated = month.isin([value for value in months if value])
+        return self._units.where(dated | month.isNull() if None in months else dated)
 
 
 def _steps(months: list[Month], size: int) -> Iterator[list[Month]]:

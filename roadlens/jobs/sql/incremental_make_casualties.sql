@@ -10,7 +10,8 @@ WITH counted AS (
     WHERE crash_id IS NOT NULL AND unit_nbr IS NOT NULL AND received_ts IS NOT NULL
 ), month_ends AS (
     SELECT received_month, veh_make_id, injured, dead
-    FROM used JOIN (SELECT DISTINCT arrival AS received_month FROM used) ON arrival <= received_month
+    FROM used
+    JOIN (SELECT DISTINCT arrival AS received_month FROM used) ON arrival <= received_month
     QUALIFY row_number() OVER (
         PARTITION BY received_month, crash_id, unit_nbr ORDER BY
         received_ts DESC NULLS LAST, death_cnt DESC NULLS LAST, tot_injry_cnt DESC NULLS LAST,

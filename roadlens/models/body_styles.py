@@ -33,11 +33,12 @@ def _rules(counts: DataFrame, clue: str) -> DataFrame:
     """
     best = F.min(F.struct((-F.col("rows")).alias("minus_rows"), _STYLE))
     confidence = -best["minus_rows"] / (F.sum("rows") + 1)
+    rule = F.struct(confidence.alias("confidence"), best[_STYLE].alias("style"))
     return (
         counts.groupBy(clue, _STYLE)
         .agg(F.sum("count").alias("rows"))
         .groupBy(clue)
-        .agg(F.struct(confidence.alias("confidence"), best[_STYLE].alias("style")).alias(f"by_{clue}"))
+        .agg(rule.alias(f"by_{clue}"))
     )
 
 

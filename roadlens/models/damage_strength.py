@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from roadlens.functions import conditions as row
 from roadlens.functions.numbers import read_level
 from roadlens.models.newton import minimise_logistic_loss, sigmoid
-from roadlens.operators.frames import local_table, stack
+from roadlens.operators.frames import local_table
 from roadlens.operators.ranking import number_rows
 from roadlens.sources.scratch import checkpoint
 from roadlens.sources.tables import Source, open_table
@@ -88,20 +88,22 @@ def _solve_distributed(results: DataFrame, makes: DataFrame, size: int) -> DataF
         entry = F.struct("index", F.lit(value).alias("value"))
         return indexed.select(F.col("veh_make_id").alias(role), entry.alias(f"{role}_entry"))
 
-    contests = results.join(side("winner", 1.0), "winner").join(side("loser", -1.0), "loser")
-    examples = stack(
-        contests.select(
-            F.array("winner_entry", "loser_entry").alias("entries"), F.lit(1).alias("label"), "count"
-        ),
-        side("winner", 1.0).select(
-            F.array("winner_entry").alias("entries"),
-            F.explode(F.lit([0, 1])).alias("label"),
-            F.lit(1).alias("count"),
-        ),
-    ).withColumn("features", _sparse_vector(size, F.col("entries")))
+    contests = (
+        results.join(side("winner", 1.0), "winner")
+        .join(side("loser", -1.0), "loser")
+        .select(F.array("winner_entry", "loser_entry"), F.lit(1), "count")
+    )
+    against_anchor = side("winner", 1.0).select(
+        F.array("winner_entry"), F.explode(F.lit([0, 1])), F.lit(1)
+    )
+    examples = (
+        contests.union(against_anchor)
+        .toDF("entries", "label", "count")
+        .withColumn("features", _sparse_vector(size, F.col("entries")))
+    )
     regression = LogisticRegression(fitIntercept=False, weightCol="count", tol=1e-14, maxIter=2000)
-    strengths = np.exp(regression.fit(examples).coefficients.toArray()).tolist()
-    rated = local_table(makes.sparkSession, list(enumerate(strengths)), "index int, strength double")
+    strengths = enumerate(np.exp(regression.fit(examples).coefficients.toArray()).tolist())
+    rated = local_table(makes.sparkSession, list(strengths), "index int, strength double")
     return indexed.join(rated, "index").drop("index")
 
 

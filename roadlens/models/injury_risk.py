@@ -90,7 +90,10 @@ def score_injury_risk(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 
 def injury_severity_prediction(
-    spark: SparkSession, source: Source, output: str | None = None, training_end: date = TRAINING_END
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    training_end: date = TRAINING_END,
 ) -> DataFrame:
     """Learn from earlier crashes and give the risk for everyone else, injury known or not.
 

@@ -68,7 +68,8 @@ def _offence_phrases(texts: DataFrame) -> DataFrame:
         .withColumn("phrase", _phrase(F.col("phrase")))
         .withColumn("id", F.xxhash64(_letters("phrase")))
     )
-    alone = clauses.where(~F.col("has_remarks")).groupBy("id").agg(F.sum("row_count").alias("alone"))
+    whole_charges = clauses.where(~F.col("has_remarks"))
+    alone = whole_charges.groupBy("id").agg(F.sum("row_count").alias("alone"))
     preference = F.struct(F.col("phrase") != "", "alone", -F.col("position"), "phrase", "id")
     chosen = (
         lookup(clauses, alone, ["id"])

@@ -39,14 +39,14 @@ def approx_vehicles_to_date(spark: SparkSession, source: Source) -> DataFrame:
 
     The running figure merges the monthly sketches, so a vehicle that recurs counts once.
     """
-    to_date = Window.partitionBy("veh_make_id").orderBy("crash_month")
+    to_date = F.hll_union_agg("vins").over(Window.partitionBy("veh_make_id").orderBy("crash_month"))
     return (
         open_table(spark, source, "unit")
         .where(row.has_full_vin() & F.col("crash_ts").isNotNull())
         .groupBy("veh_make_id", month_of("crash_ts").alias("crash_month"))
         .agg(F.count("*").alias("unit_count"), _distinct_sketch("vin").alias("vins"))
         .withColumn("month_estimate", F.hll_sketch_estimate("vins"))
-        .withColumn("to_date_estimate", F.hll_sketch_estimate(F.hll_union_agg("vins").over(to_date)))
+        .withColumn("to_date_estimate", F.hll_sketch_estimate(to_date))
         .drop("vins")
     )
 

@@ -1,11 +1,12 @@
 """Road-safety breakdowns: casualties and death rates by vehicle, equipment, place and month."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import conditions as row
 from roadlens.functions.aggregates import any_row, total
 from roadlens.functions.numbers import damage_level, read_count
+from roadlens.functions.text import five_digit_zip
 from roadlens.functions.times import month_of
 from roadlens.operators.counting import keys_where
 from roadlens.operators.frames import stack
@@ -35,10 +36,10 @@ def casualty_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def monthly_crash_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Crashes per month, the fatal, alcohol and speeding ones, and the ratio to the month before.
+def _crashes_per(spark: SparkSession, source: Source, *periods: Column) -> DataFrame:
+    """All crashes and the fatal, alcohol and speeding ones, per period of ``crash_ts``.
 
-    A crash falls in the month of the earliest time that its person rows give.
+    A crash's time is the earliest that its person rows give; without one it is left out.
     """
     persons, charges = open_tables(spark, source, "primary_person", "charges")
     kinds = ["fatal", "alcohol", "speeding"]
@@ -51,17 +52,28 @@ def monthly_crash_trend(spark: SparkSession, source: Source) -> DataFrame:
         ),
         charges.where(row.mentions_speed()).select("crash_id", F.lit(True).alias("speeding")),
     )
-    months = (
+    return (
         reports.dropna(subset="crash_id")
         .groupBy("crash_id")
         .agg(F.min("crash_ts").alias("crash_ts"), *(any_row(kind).alias(kind) for kind in kinds))
         .dropna(subset="crash_ts")
-        .groupBy(month_of("crash_ts").alias("month"))
+        .groupBy(*periods)
         .agg(
             F.count("*").alias("crash_count"),
             *(F.count_if(kind).alias(f"{kind}_crashes") for kind in kinds),
         )
     )
+
+
+def crashes_by_hour_of_week(spark: SparkSession, source: Source) -> DataFrame:
+    """Crashes, and the fatal, alcohol and speeding ones, by weekday (Monday is 1) and hour."""
+    weekday = F.weekday(F.col("crash_ts").cast("date")) + 1
+    return _crashes_per(spark, source, weekday.alias("weekday"), F.hour("crash_ts").alias("hour"))
+
+
+def monthly_crash_trend(spark: SparkSession, source: Source) -> DataFrame:
+    """Crashes per month, the fatal, alcohol and speeding ones, and the ratio to the last month."""
+    months = _crashes_per(spark, source, month_of("crash_ts").alias("month"))
     # Each month is also handed to the next one, so a gap in the calendar leaves the ratio null.
     own = F.col("month") == F.col("crash_month")
     return (
@@ -114,9 +126,8 @@ def top_alcohol_zips_per_state(spark: SparkSession, source: Source, k: int = 5)
     ranking = Window.partitionBy("drvr_lic_state_id").orderBy(rank_order("alcohol_crashes", "zip5"))
     return (
         open_table(spark, source, "primary_person")
-        .dropna(subset=["crash_id", "drvr_lic_state_id"])
-        .where(F.col("drvr_zip").rlike(r"\A[0-9]{5}"))
-        .withColumn("zip5", F.substring("drvr_zip", 1, 5))
+        .withColumn("zip5", five_digit_zip("drvr_zip"))
+        .dropna(subset=["crash_id", *place])
         .groupBy(*place, "crash_id")
         .agg(any_row(row.alcohol_positive()).alias("alcohol"))
         .groupBy(place)

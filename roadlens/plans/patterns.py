@@ -91,7 +91,8 @@ def charge_pairs(spark: SparkSession, source: Source) -> DataFrame:
     )
     sizes = materialize(held.groupBy("basket").count())
     wordings = materialize(held.groupBy("item").count().where(F.col("count") >= 2))
-    pairs = materialize(recurring_pairs(held, sizes).toDF("wording_a", "wording_b", "vehicles_both"))
+    pairs = materialize(recurring_pairs(held, sizes))
+    pairs = pairs.toDF("wording_a", "wording_b", "vehicles_both")
     for side in "ab":
         counts = wordings.toDF(f"wording_{side}", f"vehicles_{side}")
         pairs = lookup_in_small(pairs, counts, [f"wording_{side}"])

@@ -7,10 +7,11 @@ from roadlens.functions import conditions as row
 from roadlens.functions.aggregates import total
 from roadlens.functions.numbers import read_count
 from roadlens.functions.text import plain_label
+from roadlens.functions.times import month_of
 from roadlens.operators.frames import local_table, stack
 from roadlens.operators.joins import lookup
 from roadlens.operators.ranking import rank_order
-from roadlens.sources.schemas import PERSON_KEY, TABLES, VEHICLE_KEY
+from roadlens.sources.schemas import INTENDED_KEYS, TABLES, VEHICLE_KEY
 from roadlens.sources.tables import Source, open_table, open_tables, text_columns
 
 # Words that stand in for a missing value.
@@ -29,9 +30,6 @@ REPORT_LABELS = {
     ],
 }
 
-# Tables that should hold one row per key.
-_INTENDED_KEYS = {"unit": VEHICLE_KEY, "primary_person": PERSON_KEY}
-
 
 def _cells(table: DataFrame, columns: list[str], first_number: int) -> DataFrame:
     """One row per value of the columns, which are numbered to keep the shuffle narrow."""
@@ -160,7 +158,7 @@ def _repeats(name: str, table: DataFrame) -> DataFrame:
     Comparing wide rows is the costly part, and a row whose key is unique cannot be a repeat, so
     such rows are left out first.
     """
-    key = _INTENDED_KEYS.get(name)
+    key = INTENDED_KEYS.get(name)
     columns = [f"`{column}`" for column in table.columns]
     groups = (
         (_rows_of_repeated_keys(table, key) if key else table)
@@ -213,3 +211,21 @@ def death_count_reconciliation(spark: SparkSession, source: Source) -> DataFrame
         )
         .where(F.least(*figures) != F.greatest(*figures))
     )
+
+
+def report_arrival_by_month(spark: SparkSession, source: Source) -> DataFrame:
+    """Per crash month, the vehicle rows arriving 0, 1, 2... months on, and the share in by then.
+
+    Older months show how much a recent one is still missing. A negative lag is a mistyped time.
+    """
+    crash_month = month_of("crash_ts")
+    lag = F.months_between(month_of("received_ts"), crash_month).cast("int")
+    month = Window.partitionBy("crash_month")
+    arrived = F.sum("report_count").over(month.orderBy("months_later"))
+    return (
+        open_table(spark, source, "unit")
+        .dropna(subset=["crash_ts", "received_ts"])
+        .groupBy(crash_month.alias("crash_month"), lag.alias("months_later"))
+        .agg(F.count("*").alias("report_count"))
+        .withColumn("share_arrived", arrived / F.sum("report_count").over(month))
+    )

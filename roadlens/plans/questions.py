@@ -188,7 +188,8 @@ def speeding_makes_by_vehicle(
     offences = count_matches(
         "crash_id", persons.select("crash_id", state).dropna(), charges.select("crash_id")
     )
-    from_top_state = persons.join(top_values(offences, states, "matches", state), state, "left_semi")
+    top_states = top_values(offences, states, "matches", state)
+    from_top_state = persons.join(top_states, state, "left_semi")
     crashes = keys_where(from_top_state, row.has_valid_licence(), "crash_id").join(
         keys_where(charges, row.mentions_speed(), "crash_id"), "crash_id"
     )

@@ -4,12 +4,12 @@ import re
 from collections import defaultdict
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from roadlens.concurrency import map_concurrently
 from roadlens.operators.frames import local_table, stack
-from roadlens.sources.filesystem import find, first_line
+from roadlens.sources.filesystem import find, first_line, qualified
 from roadlens.sources.scratch import scratch_folder
 
 _MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -54,18 +54,32 @@ def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     return list(layouts.values())
 
 
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces a folder, unless ``rows`` is read from there.
+
+    Spark empties the folder before it reads anything, so that would destroy the input.
+    """
+    spark = rows.sparkSession
+    if find(spark, f"{path}/*"):
+        target = f"{qualified(spark, path)}/"
+        folders = {unquote(uri).rpartition("/")[0] for uri in rows.inputFiles()}
+        if any(f"{qualified(spark, folder)}/".startswith(target) for folder in folders):
+            raise ValueError(f"Cannot replace {path}, because it holds input of the same job")
+    return rows.write.mode("overwrite")
+
+
 def write_csv(rows: DataFrame, path: str, single_file: bool = False, trim: bool = True) -> None:
     """Replace the content of a folder with CSV files that each start with a header.
 
     ``trim`` drops spaces and control characters around each value. ``single_file`` runs the last
     stage of ``rows`` as one task, so it suits small or already computed results.
     """
-    (rows.coalesce(1) if single_file else rows).write.options(
+    _replacing(rows.coalesce(1) if single_file else rows, path).options(
         header=True,
         ignoreLeadingWhiteSpace=trim,
         ignoreTrailingWhiteSpace=trim,
         timestampNTZFormat=_MICROSECONDS,
-    ).csv(path, mode="overwrite")
+    ).csv(path)
 
 
 def read_files(
@@ -86,10 +100,10 @@ def write_files(rows: DataFrame, path: str, file_format: str) -> None:
     if file_format == "csv":
         write_csv(rows, path, trim=False)
     elif file_format == "json":
-        writer = rows.write.options(ignoreNullFields=False, timestampNTZFormat=_MICROSECONDS)
-        writer.json(path, mode="overwrite")
+        writer = _replacing(rows, path).option("timestampNTZFormat", _MICROSECONDS)
+        writer.json(path, ignoreNullFields=False)
     else:
-        rows.write.save(path, format=file_format, mode="overwrite")
+        _replacing(rows, path).save(path, format=file_format)
 
 
 def replace_table(rows: DataFrame, path: str | None) -> DataFrame:

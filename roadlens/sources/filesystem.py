@@ -16,6 +16,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in the one absolute form that its file system gives it."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder in ``parent`` that goes away when the application ends."""
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"

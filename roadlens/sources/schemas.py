@@ -51,6 +51,9 @@ COLUMNS = {
 
 TABLES = list(COLUMNS)
 
+# The tables that should hold one row per key, although copies and corrections make it more.
+INTENDED_KEYS = {"unit": VEHICLE_KEY, "primary_person": PERSON_KEY}
+
 # Delivered CSV files of further charges, held unparsed: file_id, line_nbr from 1 and line_text.
 CHARGE_LINES = "charge_csv_lines"
 

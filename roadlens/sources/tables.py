@@ -12,6 +12,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.concurrency import map_concurrently
 from roadlens.sources.files import read_csv
 from roadlens.sources.filesystem import find
 from roadlens.sources.lines import read_numbered_lines
@@ -68,7 +69,7 @@ def open_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 def open_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
     """Several tables, in the order named."""
-    return [open_table(spark, source, name) for name in names]
+    return list(map_concurrently(spark, lambda name: open_table(spark, source, name), names))
 
 
 def text_columns(table: DataFrame) -> list[str]:

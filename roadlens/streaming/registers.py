@@ -51,15 +51,25 @@ def stream_licensed_hit_and_run(
     return _keep_changes(crashes, output, pace)
 
 
+def read_insured_severe_crashes(spark: SparkSession, output: str) -> DataFrame:
+    """The current row of each crash that :func:`stream_insured_severe_crashes` keeps in ``output``.
+
+    Both figures only grow, so the current row is the greatest of a crash's inserts and updates.
+    """
+    table = BatchTable(spark, f"{output}/table", "crash_id string, unit_rows bigint, max_level int")
+    latest = [F.max(figure).alias(figure) for figure in ("unit_rows", "max_level")]
+    return table.read().groupBy("crash_id").agg(*latest)
+
+
 def stream_insured_severe_crashes(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the crashes of analysis 9 up to date, with their qualifying rows and highest level.
 
     Vehicle rows are totalled per crash before they meet the stored damages table, so the join sees
-    one row per crash. A batch writes the crashes that it inserts or updates. Both figures only
-    grow, so a crash's current row is its greatest.
+    one row per crash. A batch writes the crashes that it inserts or updates.
     """
+    output = output or scratch_folder(spark, "stream")
     harmless = keys_where(open_table(spark, source, "damages"), row.nothing_damaged(), "crash_id")
     crashes = (
         arriving(spark, source, "unit", pace)
@@ -68,8 +78,5 @@ def stream_insured_severe_crashes(
         .agg(F.count("*").alias("unit_rows"), F.max(damage_level()).alias("max_level"))
         .join(harmless, "crash_id")
     )
-    return (
-        _keep_changes(crashes, output, pace)
-        .groupBy("crash_id")
-        .agg(F.max("unit_rows").alias("unit_rows"), F.max("max_level").alias("max_level"))
-    )
+    _keep_changes(crashes, output, pace)
+    return read_insured_severe_crashes(spark, output)

@@ -1,5 +1,6 @@
 """What all streaming jobs share: their file source, their trigger and their restart behaviour."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ _LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Streams that start in several threads must not see each other's settings.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -35,7 +38,8 @@ class Pace:
 def arriving(spark: SparkSession, source: Source, table: str, pace: Pace) -> DataFrame:
     """The files of a source table as a stream, read with the table's declared schema.
 
-    CSV files must have the declared columns in the declared order; any other header is an error.
+    Parquet files must hold their times as timestamps. CSV files must have the declared columns in
+    the declared order; any other header is an error.
     """
     require_tables(spark, source, [table])
     path = locate(source, table)
@@ -87,7 +91,7 @@ def run_stream(
         writer = writer.trigger(processingTime=pace.interval)
     else:
         writer = writer.trigger(availableNow=True)
-    with _default_settings(rows.sparkSession, _LARGE_STATE if large_state else {}):
+    with _STARTING, _default_settings(rows.sparkSession, _LARGE_STATE if large_state else {}):
         query = writer.start(checkpointLocation=f"{output}/checkpoint")
     try:
         query.awaitTermination()

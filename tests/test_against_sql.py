@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from roadlens.catalog import all_queries
+from roadlens.concurrency import map_concurrently
 from roadlens.plain_sql import sql_for
 from tests.tables import assert_matches_sql
 
@@ -13,8 +14,11 @@ QUERIES = {name: query for name, query in all_queries().items() if sql_for(query
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_statement(spark, name, tables):
-    assert_matches_sql(QUERIES[name](spark, tables), tables, sql_for(QUERIES[name]))
+def test_query_matches_its_statement(spark, sample, awkward, empty, name):
+    def compare(folder: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), folder, sql_for(QUERIES[name]))
+
+    list(map_concurrently(spark, compare, [sample, awkward, empty]))
 
 
 def test_every_statement_belongs_to_a_query():

@@ -36,6 +36,12 @@ def test_load_then_report_then_query(spark, tmp_path):
     assert spark.read.json(str(result)).collect() == [("Ohio", 5)]
 
 
+def test_a_parameter_can_be_set(tmp_path, capsys):
+    persons = write_inputs(tmp_path)["primary_person"]
+    cli.main(["run", "male_death_count", f"--csv=primary_person={persons}", "--set=more_than=0"])
+    assert "|6 " in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
@@ -43,6 +49,7 @@ def test_load_then_report_then_query(spark, tmp_path):
         "report --tables t",
         "run no_such_query --tables t",
         "run table_sizes --csv unit",
+        "run table_sizes --tables t --set k=3",
     ],
 )
 def test_bad_arguments_are_refused(arguments):

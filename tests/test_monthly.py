@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from roadlens.functions.times import month_of
 from roadlens.jobs import monthly
 from roadlens.jobs.monthly import current_units_upsert, incremental_make_casualties
 from roadlens.plain_sql import sql_for
@@ -48,6 +49,13 @@ def test_a_month_that_has_grown_is_applied_again(spark, tmp_path, job):
         assert_matches_sql(job(spark, tmp_path, f"{tmp_path}/output"), tmp_path, sql_for(job))
 
 
+@JOBS
+def test_deliveries_can_be_partitions_of_the_table(spark, awkward, tmp_path, job):
+    units = open_table(spark, awkward, "unit").withColumn("received_month", month_of("received_ts"))
+    units.write.parquet(f"{tmp_path}/unit.parquet", partitionBy="received_month")
+    assert_matches_sql(job(spark, tmp_path, months_per_step=4), awkward, sql_for(job))
+
+
 def test_the_order_of_merges_does_not_matter(spark, awkward, tmp_path):
     units = open_table(spark, awkward, "unit")
     for part in ("month(received_ts) > 3", "received_ts IS NULL", "month(received_ts) <= 3"):

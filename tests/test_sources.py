@@ -46,6 +46,18 @@ def test_csv_export_trims_and_replaces(spark, texts, tmp_path):
     assert bag(read_csv(spark, str(tmp_path), multiline=True)) == bag(trimmed)
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
+def test_a_folder_that_holds_the_input_is_not_replaced(spark, tmp_path, file_format):
+    write_files(spark.range(3), f"{tmp_path}/my tables/unit", "parquet")
+    table = read_files(spark, f"{tmp_path}/my tables/unit", "parquet")
+    for target in ("my tables/unit", "my tables/", "my tables/other/.."):
+        with pytest.raises(ValueError, match="holds input"):
+            write_files(table, f"{tmp_path}/{target}", file_format)
+    for _ in range(2):
+        write_files(table, f"{tmp_path}/my tables/un", file_format)
+    assert table.count() == 3
+
+
 def test_short_and_long_lines_with_and_without_header(spark, tmp_path):
     file = tmp_path / "people.csv"
     file.write_text("Name,Age\nAda,029\nBo\nCy,25,extra\n")

@@ -1,7 +1,9 @@
 """Streams fed file by file, with a failure in the middle and a restart."""
 
 import os
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -22,6 +24,7 @@ JOBS = [
     registers.stream_insured_severe_crashes,
 ]
 FILE_BY_FILE = Pace(files_per_batch=1)
+EVERY_SECOND = Pace(interval="1 second")
 
 
 def run_until_second_batch(rows, write_batch: Callable, *arguments, **options) -> None:
@@ -75,6 +78,17 @@ def test_a_late_female_withdraws_the_crash_for_good(spark, tmp_path, fold_every)
         assert bag(spark.read.parquet(f"{output}/table")) == bag(expected)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_state_is_kept_when_no_damages_entry_matches(spark, setting, tmp_path, broadcast_limit):
+    """A join stops reading once its other side runs out, which must not cut a batch short."""
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    job, tables = registers.stream_insured_severe_crashes, awkward_tables()
+    for damages in ([], tables["damages"][:30], tables["damages"][30:]):
+        add_file(tmp_path, "damages", damages)
+        add_file(tmp_path, "unit", tables["unit"])
+        assert_matches_sql(job(spark, tmp_path, f"{tmp_path}/output"), tmp_path, sql_for(job))
+
+
 def test_a_file_that_arrives_with_an_old_date_still_counts(spark, tmp_path):
     add_file(tmp_path, "unit", [{"veh_make_id": "A"}])
     totals.stream_make_casualties(spark, tmp_path, f"{tmp_path}/output")
@@ -83,6 +97,23 @@ def test_a_file_that_arrives_with_an_old_date_still_counts(spark, tmp_path):
     assert result.collect() == [("A", 2, None)]
 
 
+def test_with_an_interval_the_stream_waits_for_more_files(spark, tmp_path):
+    add_file(tmp_path, "unit", [{"veh_make_id": "A"}])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(totals.stream_make_casualties, spark, tmp_path, None, EVERY_SECOND)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                written = add_file(tmp_path / "elsewhere", "unit", [{"veh_make_id": "A"}])
+                written.rename(tmp_path / "unit.parquet" / "later.parquet")
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert job.result().collect() == [("A", 2, None)]
+
+
 def test_reports_can_arrive_as_csv(spark, awkward, tmp_path):
     write_files(open_table(spark, awkward, "primary_person"), str(tmp_path), "csv")
     result = totals.stream_daily_deaths(spark, {"primary_person": tmp_path})
