@@ -11,7 +11,7 @@ def wording(column: str) -> Column:
 
 def plain_label(column: str) -> Column:
     """A label in upper case with runs of spaces, tabs and no-break spaces as one inner space."""
-    return F.trim(F.regexp_replace(F.upper(column), "[ \t ]+", " "))
+    return F.trim(F.regexp_replace(F.upper(column), "[ \t\xa0]+", " "))
 
 
 def five_digit_zip(column: str) -> Column:

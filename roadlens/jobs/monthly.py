@@ -27,6 +27,7 @@ from roadlens.sources.tables import Source, open_table
 
 # The month of a delivery as its first day; None for the rows that have no arrival time.
 Month = date | None
+_UNDATED = "undated"
 
 # Of two reports on a vehicle, the greater in these columns is the current one. Null is lowest.
 PRECEDENCE = ["received_ts", "death_cnt", "tot_injry_cnt", "veh_dmag_scl_1_id", "veh_make_id"]
@@ -43,23 +44,32 @@ _TOTALS = "veh_make_id string, unit_count bigint, casualties bigint, received_mo
 
 
 class _Deliveries:
-    """The monthly deliveries in a table, and a folder of markers for the finished ones.
+    """The monthly deliveries, in a table or finished earlier, and a folder of markers for those.
 
-    A marker holds the delivery's number of rows in its name, so a month that has grown since,
-    such as the running one, is unfinished again.
+    A marker is named after its month and number of rows, so a month that has grown since, such as
+    the running one, is unfinished again. If ``cumulative``, the name also has the number of rows
+    before the month, which makes all months after a grown one unfinished too.
     """
 
-    def __init__(self, units: DataFrame, folder: str):
+    def __init__(self, units: DataFrame, folder: str, cumulative: bool = False):
         if "received_month" not in units.columns:
             units = units.withColumn("received_month", month_of("received_ts"))
         self._spark, self._units, self._folder = units.sparkSession, units, folder
-        sizes = units.groupBy("received_month").count().collect()
-        self._markers = {month: f"{month or 'undated'}.rows-{rows}" for month, rows in sizes}
-        self.months = sorted(self._markers, key=lambda month: month or date.min)
-
-    def unfinished(self) -> list[Month]:
-        finished = {path.rpartition("/")[2] for path in find(self._spark, f"{self._folder}/*")}
-        return [month for month in self.months if self._markers[month] not in finished]
+        noted = {path.rpartition("/")[2] for path in find(self._spark, f"{folder}/*_rows=*")}
+        sizes = dict(sorted(map(self._parse, noted), key=lambda marker: marker[1]))
+        sizes.update(units.groupBy("received_month").count().collect())
+        self.months = sorted(sizes, key=lambda month: month or date.min)
+        self._markers, rows_before = {}, 0
+        for month in self.months:
+            suffix = f"_before={rows_before}" if cumulative else ""
+            self._markers[month] = f"{month or _UNDATED}_rows={sizes[month]}{suffix}"
+            rows_before += sizes[month]
+        self.unfinished = [month for month in self.months if self._markers[month] not in noted]
+
+    @staticmethod
+    def _parse(marker: str) -> tuple[Month, int]:
+        month, rows = marker.split("_")[:2]
+        return None if month == _UNDATED else date.fromisoformat(month), int(rows.split("=")[1])
 
     def finish(self, months: list[Month]) -> None:
         for month in months:
@@ -112,10 +122,10 @@ def current_units_upsert(
     """
     output = output or scratch_folder(spark, "current-units")
     deliveries = _Deliveries(open_table(spark, source, "unit"), f"{output}/merged")
-    if pending := deliveries.unfinished():
-        keyless = deliveries.rows(pending).where(F.concat(*VEHICLE_KEY).isNull())
+    if deliveries.unfinished:
+        keyless = deliveries.rows(deliveries.unfinished).where(F.concat(*VEHICLE_KEY).isNull())
         replace_partitions(keyless, f"{output}/set_aside", "received_month")
-    for months in _steps(pending, months_per_step):
+    for months in _steps(deliveries.unfinished, months_per_step):
         merge_reports(deliveries.rows(months), output)
         deliveries.finish(months)
     return read_current_units(spark, output)
@@ -171,9 +181,8 @@ def incremental_make_casualties(
     output = output or scratch_folder(spark, "make-casualties")
     versions_path, totals_path = f"{output}/versions", f"{output}/totals"
     units = open_table(spark, source, "unit").dropna(subset=[*VEHICLE_KEY, "received_ts"])
-    deliveries = _Deliveries(units, f"{output}/applied")
-    first = min(deliveries.unfinished(), default=date.max)
-    for months in _steps([month for month in deliveries.months if month >= first], months_per_step):
+    deliveries = _Deliveries(units, f"{output}/applied", cumulative=True)
+    for months in _steps(deliveries.unfinished, months_per_step):
         versions = _latest_reports(deliveries.rows(months), "received_month").select(
             *VEHICLE_KEY,
             "veh_make_id",

@@ -37,7 +37,8 @@ OFFENCE_CUES = {
 }
 
 _CLAUSE_BREAK = r"\s[-–]\s|[;\r\n]"
-_FIGURES = r"\b(RULE|SECTION|COUNT)\s*[0-9]+|[0-9]+\s*(MPH\s*)?IN\s+AN?\s+[0-9]+(\s*MPH)?(\s*ZONE)?"
+# Figures with their words, as in 'RULE 4.1', '(COUNT 2)' and '70 IN A 45 ZONE'.
+_FIGURES = r"\b((RULE|SECTION|COUNT)\s*\d+|\d++\s*(MPH\s*)?IN\s+AN?\s+\d+(\s*MPH)?(\s*ZONE)?)"
 _ACCENTED, _UNACCENTED = "ÁÀÂÄÇÉÈÊËÍÎÏÑÓÔÖÚÙÛÜ", "AAAACEEEEIIINOOOUUUU"
 # A spelling names its group's offence only with this share of the rows of the most used spelling.
 _TELLING_SHARE = 0.1
@@ -50,6 +51,7 @@ def _phrase(clause: Column) -> Column:
 
 
 def _letters(phrase: str) -> Column:
+    """A phrase without its spaces, so that a missing or misplaced space changes nothing."""
     return F.replace(phrase, F.lit(" "))
 
 

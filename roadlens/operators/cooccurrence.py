@@ -1,16 +1,33 @@
-"""Exact counts of the item pairs that at least two baskets share."""
+"""Exact counts of the item pairs that at least two baskets share.
+
+Expanding a basket into its pairs is quadratic, so baskets are handled by size. Small ones are
+expanded. A large one pairs up only the items that another large one holds too. The largest is
+never expanded: a pair that recurs is also in another basket, so it is merely checked for the pairs
+that the others yield.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.operators.frames import stack
 from roadlens.operators.joins import join_many_to_many, lookup, lookup_in_small
+from roadlens.operators.ranking import top_values
 from roadlens.sources.scratch import materialize
 
 SMALL_BASKET_ITEMS = 64
 _PAIR = ["item_a", "item_b"]
 
 
+def _summed(*counts: DataFrame) -> DataFrame:
+    """Pair counts added up; a row without ``baskets`` stands for one basket."""
+    return stack(*counts).fillna(1, "baskets").groupBy(_PAIR).agg(F.sum("baskets").alias("baskets"))
+
+
+def _by_item(pairs: DataFrame) -> DataFrame:
+    """Each pair twice, with one of its two items as ``item``."""
+    return pairs.select(*_PAIR, F.explode(F.array(*_PAIR)).alias("item"))
+
+
 def _pairs_in_small(held: DataFrame) -> DataFrame:
     """Pair counts over baskets of bounded size. Equal baskets are expanded once."""
     contents = (
@@ -18,26 +35,19 @@ def _pairs_in_small(held: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .where(F.size("items") > 1)
         .groupBy("items")
-        .count()
+        .agg(F.count("*").alias("baskets"))
     )
     later_items = F.slice("items", F.col("index") + 2, F.size("items"))
-    return (
-        contents.select("*", F.posexplode("items").alias("index", "item_a"))
-        .withColumn("item_b", F.explode(later_items))
-        .groupBy(_PAIR)
-        .agg(F.sum("count").alias("baskets"))
-    )
+    firsts = contents.select("*", F.posexplode("items").alias("index", "item_a"))
+    return _summed(firsts.withColumn("item_b", F.explode(later_items)))
 
 
-def _pairs_in_large(held: DataFrame, known_pairs: DataFrame) -> DataFrame:
+def _pairs_in_large(held: DataFrame, holders: DataFrame, small_pairs: DataFrame) -> DataFrame:
     """One row per large basket and pair in it that can be in a second basket as well.
 
-    Only items that several large baskets hold are paired. An item that just one holds can recur
-    with a partner only in a small basket, so for those the ``known_pairs`` are checked instead.
+    ``holders`` has each item's number of large baskets and one of them. An item with just one can
+    recur with a partner only in a small basket, so for those the ``small_pairs`` are checked.
     """
-    holders = materialize(
-        held.groupBy("item").agg(F.count("*").alias("holders"), F.min("basket").alias("basket"))
-    )
     shared = materialize(lookup(held, holders.where("holders > 1"), ["item"], "left_semi"))
     among_shared = join_many_to_many(
         shared.withColumnRenamed("item", "item_a"),
@@ -45,14 +55,19 @@ def _pairs_in_large(held: DataFrame, known_pairs: DataFrame) -> DataFrame:
         ["basket"],
     ).where(F.col("item_a") < F.col("item_b"))
 
-    ends = known_pairs.select(*_PAIR, F.explode(F.array(*_PAIR)).alias("item"))
     partner = F.when(F.col("item") == F.col("item_a"), F.col("item_b")).otherwise(F.col("item_a"))
-    to_check = lookup(ends, holders.where("holders = 1"), ["item"], "inner")
+    to_check = lookup(_by_item(small_pairs), holders.where("holders = 1"), ["item"], "inner")
     to_check = materialize(to_check.withColumn("item", partner))
     confirmed = lookup(to_check, held, ["basket", "item"], "left_semi")
     return stack(among_shared.select(_PAIR), confirmed.select(_PAIR).distinct())
 
 
+def _pairs_within(items: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the distinct ``pairs`` whose two items are both among the ``items``."""
+    found = lookup(_by_item(pairs), items, ["item"], "left_semi").groupBy(_PAIR).count()
+    return found.where(F.col("count") == 2).drop("count")
+
+
 def recurring_pairs(
     held: DataFrame, sizes: DataFrame, small_basket_items: int = SMALL_BASKET_ITEMS
 ) -> DataFrame:
@@ -60,19 +75,20 @@ def recurring_pairs(
 
     ``held`` is a materialized table of distinct ``basket`` and ``item``, and ``sizes`` has the
     ``count`` of items per ``basket``. Returns ``item_a``, the greater ``item_b`` and ``baskets``.
-    ``small_basket_items`` only chooses the method: a larger basket is never gathered in a task
-    or expanded into all its pairs, yet counts in full.
+    ``small_basket_items`` only chooses the method; every basket counts in full.
     """
-    large = sizes.where(F.col("count") > small_basket_items).select("basket")
+    recurs = F.col("baskets") >= 2
+    large = sizes.where(F.col("count") > small_basket_items)
     if large.isEmpty():
-        return _pairs_in_small(held).where(F.col("baskets") >= 2)
+        return _pairs_in_small(held).where(recurs)
+
     in_small = materialize(_pairs_in_small(lookup_in_small(held, large, ["basket"], "left_anti")))
-    in_large = _pairs_in_large(
-        materialize(lookup_in_small(held, large, ["basket"], "left_semi")), in_small
-    )
-    return (
-        stack(in_small, in_large.withColumn("baskets", F.lit(1)))
-        .groupBy(_PAIR)
-        .agg(F.sum("baskets").alias("baskets"))
-        .where(F.col("baskets") >= 2)
+    held = materialize(lookup_in_small(held, large, ["basket"], "left_semi"))
+    holders = materialize(
+        held.groupBy("item").agg(F.count("*").alias("holders"), F.min("basket").alias("basket"))
     )
+    largest = top_values(large, 1, "count", "basket")
+    in_large = _pairs_in_large(held.join(largest, "basket", "left_anti"), holders, in_small)
+    elsewhere = materialize(_summed(in_small, in_large))
+    in_largest = _pairs_within(held.join(largest, "basket", "left_semi"), elsewhere)
+    return _summed(elsewhere, in_largest).where(recurs)

@@ -53,6 +53,14 @@ def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal keys of different types hash differently, so only one side would see a key as hot."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"Cannot join {key} of type {left_types[key]} to {right_types[key]}")
+
+
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], piece_rows: int = LOOKUP_PIECE_ROWS
 ) -> HotKeys:
@@ -84,6 +92,7 @@ def lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how!r} join")
+    _require_same_key_types(rows, table, keys)
     hot = hot or find_hot_keys(rows, keys)
     if not hot.pieces:
         return rows.join(table, list(keys), how)
@@ -119,6 +128,7 @@ def join_many_to_many(
     A hot key's pairs form a grid: each side's rows are cut into pieces and copied once per piece
     of the other side, so every pair meets in exactly one cell and the cells run in parallel.
     """
+    _require_same_key_types(left, right, keys)
     cell = list(keys)
     left, right = left.dropna(subset=cell), right.dropna(subset=cell)
     across, down = find_hot_keys(left, keys, piece_rows), find_hot_keys(right, keys, piece_rows)

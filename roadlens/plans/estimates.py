@@ -1,13 +1,12 @@
 """Overviews from sketches: one pass over a table, and only fixed-size summaries are shuffled."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import conditions as row
 from roadlens.functions.text import wording
 from roadlens.functions.times import month_of, report_delay
+from roadlens.operators.sketches import frequent_values
 from roadlens.sources.tables import Source, open_table
 
 # 2**14 registers give a standard error of 0.8%, which puts a 5% error six deviations out.
@@ -59,20 +58,9 @@ def approx_frequent_charges(
     No reported wording has less than ``share - tolerance`` of the charges, and each estimate is
     within ``tolerance`` times their number.
     """
-    # A sketch that tracks n items errs by under 3/n of the rows. Half the tolerance is allowed,
-    # so that a cut in the middle of the band is right for every wording outside it.
-    tracked = math.ceil(6 / tolerance)
-    cut = share - tolerance / 2
-    reported = min(math.ceil(1 / (share - tolerance)), tracked)
-    sketch = F.call_function("approx_top_k", wording("charge"), F.lit(reported), F.lit(tracked))
-    return (
-        open_table(spark, source, "charges")
-        .dropna(subset="charge")
-        .agg(F.count("*").alias("charges"), sketch.alias("top"))
-        .select("charges", F.inline("top").alias("wording", "row_estimate"))
-        .where(F.col("row_estimate") >= cut * F.col("charges"))
-        .drop("charges")
-    )
+    charges = open_table(spark, source, "charges")
+    frequent = frequent_values(charges, wording("charge"), share, tolerance)
+    return frequent.toDF("wording", "row_estimate")
 
 
 def approx_report_delay_quantiles(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each job keeps its totals in the Parquet table ``output/table``, resumes from ``output/checkpoint``
 and returns the table when the stream stops. There is no watermark, since a report counts however
-late it is.
+late it is. The table is replaced after each batch, and is briefly absent while that happens.
 """
 
 from pyspark.sql import DataFrame, SparkSession

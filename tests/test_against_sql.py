@@ -8,7 +8,7 @@ import pytest
 from roadlens.catalog import all_queries
 from roadlens.concurrency import map_concurrently
 from roadlens.plain_sql import sql_for
-from tests.tables import assert_matches_sql
+from tests.tables import assert_matches_sql, write_tables
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_for(query)}
 
@@ -24,3 +24,13 @@ def test_query_matches_its_statement(spark, sample, awkward, empty, name):
 def test_every_statement_belongs_to_a_query():
     statements = {path.stem for path in Path(str(files("roadlens"))).rglob("*.sql")}
     assert statements == set(QUERIES)
+
+
+def test_charge_pairs_of_vehicles_with_very_many_charges(spark, tmp_path):
+    charges = [
+        {"crash_id": "1", "unit_nbr": str(step), "charge": f"RULE {number}"}
+        for step in (1, 2, 3, 50, 70)
+        for number in range(0, 240, step)
+    ]
+    folder, query = write_tables(tmp_path, charges=charges), QUERIES["charge_pairs"]
+    assert_matches_sql(query(spark, folder), folder, sql_for(query))

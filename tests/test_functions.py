@@ -22,6 +22,7 @@ def quoted(value: str) -> str:
 
 def test_counts(spark):
     readable = {"7": 7, "10": 10, " 03 ": 3, "+4": 4, "-1": -1, "2.9": 2, "-0.9": 0, "3.": 3}
+    # Made-up texts that come close to being a count.
     unreadable = [None, "", " ", "x", "NA", "1e1", ".5", "1 2", "3\n", "\t3", "٣", "1234567890"]
     expected = readable | dict.fromkeys(unreadable)
     assert evaluate(spark, read_count("text"), expected) == expected

@@ -49,6 +49,28 @@ def test_a_month_that_has_grown_is_applied_again(spark, tmp_path, job):
         assert_matches_sql(job(spark, tmp_path, f"{tmp_path}/output"), tmp_path, sql_for(job))
 
 
+def test_later_months_are_redone_even_if_that_is_interrupted(spark, tmp_path, monkeypatch):
+    job, output = incremental_make_casualties, f"{tmp_path}/output"
+    columns = "crash_id unit_nbr veh_make_id received_ts"
+    rows = [(str(n), "1", "A", datetime(2022, month, 1)) for n, month in enumerate([1, 2, 1])]
+    add_file(tmp_path, "unit", records(columns, *rows[:2]))
+    job(spark, tmp_path, output)
+    add_file(tmp_path, "unit", records(columns, rows[2]))
+    with monkeypatch.context() as patch:
+        patch.setattr(monthly, "_steps", lambda months, _size: [months[:1]])
+        job(spark, tmp_path, output)
+    assert_matches_sql(job(spark, tmp_path, output), tmp_path, sql_for(job))
+
+
+@JOBS
+def test_the_source_need_not_keep_finished_deliveries(spark, awkward, tmp_path, job):
+    units = open_table(spark, awkward, "unit")
+    for arrived in ("IS NOT TRUE", "IS TRUE"):
+        delivered = units.where(f"(received_ts >= '2022-04-01') {arrived}")
+        result = job(spark, {"unit": delivered}, str(tmp_path))
+    assert_matches_sql(result, awkward, sql_for(job))
+
+
 @JOBS
 def test_deliveries_can_be_partitions_of_the_table(spark, awkward, tmp_path, job):
     units = open_table(spark, awkward, "unit").withColumn("received_month", month_of("received_ts"))

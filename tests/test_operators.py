@@ -130,6 +130,12 @@ def test_lookup_spreads_exact_copies(spark, as_if_large):
     assert largest_task_share(joined) < 0.25
 
 
+@pytest.mark.parametrize("join", [lookup, join_many_to_many])
+def test_keys_of_different_types_are_refused(spark, join):
+    with pytest.raises(TypeError, match="bigint to int"):
+        join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
 @pytest.mark.parametrize(("max_bytes", "fits"), [(10**6, True), (100, False)])
 def test_small_tables_are_broadcast_only_if_they_fit(spark, as_if_large, capsys, max_bytes, fits):
     joined = lookup_in_small(spark.range(90), spark.range(50), ["id"], "inner", max_bytes)
@@ -170,10 +176,11 @@ def test_pairs_are_exact_whichever_baskets_count_as_large(spark, small_basket_it
     assert bag(pairs) == bag((*pair, count) for pair, count in counts.items() if count >= 2)
 
 
-def test_a_huge_basket_is_not_expanded(spark):
-    huge = spark.range(200_000).selectExpr("0 AS basket", "id AS item")
-    held = huge.union(local_table(spark, [(1, 5), (1, 6), (1, -1)], "basket int, item bigint"))
-    assert recurring_pairs(held, held.groupBy("basket").count()).collect() == [(5, 6, 2)]
+def test_a_huge_basket_is_not_expanded_though_large_ones_share_all_its_items(spark):
+    items = spark.range(200_000)
+    held = items.selectExpr("explode(array(-1, id DIV 4)) AS basket", "id AS item")
+    pairs = recurring_pairs(held, held.groupBy("basket").count(), small_basket_items=3)
+    assert pairs.groupBy("baskets").count().collect() == [(2, 50_000 * 6)]
 
 
 def test_itemsets_equal_brute_force(spark):
