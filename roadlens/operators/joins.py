@@ -2,8 +2,7 @@
 
 Hot keys are found with a frequent-items sketch: one pass over the key columns and no shuffle of
 rows. The sketch only steers how the work is divided; the result is always that of the plain join.
-Because of that pass, the inputs should be scans or materialized tables. Keys too rare for the
-sketch are left to Spark's adaptive skew handling.
+Because of that pass, the inputs should be scans or materialized tables.
 """
 
 import math
@@ -13,14 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.operators.ranking import top_k
+from roadlens.operators.sketches import sketch_counts
+
 # No key with fewer rows than this is worth splitting in a lookup.
 LOOKUP_PIECE_ROWS = 20_000
 # Rows per side that one task pairs up. The output is quadratic in this number.
 PAIRING_PIECE_ROWS = 1_000
 BROADCAST_BYTES = 32 * 2**20
-
-_HOT_KEYS = 100
-_SKETCH_KEYS = 700
+# Any further key has under a thousandth of the rows and is joined unsplit.
+_MOST_HOT_KEYS = 1_000
 
 
 @dataclass(frozen=True)
@@ -64,15 +65,19 @@ def _require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[st
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], piece_rows: int = LOOKUP_PIECE_ROWS
 ) -> HotKeys:
-    """Plan to cut the largest keys into pieces of ``piece_rows``, or into a few per task."""
-    sketch = F.call_function(
-        "approx_top_k", F.xxhash64(*keys), F.lit(_HOT_KEYS), F.lit(_SKETCH_KEYS)
-    )
-    row_count, largest = rows.agg(F.count("*"), sketch).first()
-    most_pieces = 4 * _shuffle_tasks(rows)
+    """Plan to cut the largest keys into pieces of ``piece_rows``, or into a few per task.
+
+    The sketch grows with the number of shuffle tasks, so that it sees any key with more than a
+    couple of tasks' worth of rows.
+    """
+    tasks = _shuffle_tasks(rows)
+    tracked = min(max(3 * tasks, 700), 100_000)
+    sketched = sketch_counts(rows, F.xxhash64(*keys), tracked)
+    counts = dict(top_k(sketched, _MOST_HOT_KEYS + 1, "count", "item").collect())
+    row_count = counts.pop(None, 0)
     pieces = {
-        fingerprint: min(math.ceil(count / piece_rows), most_pieces)
-        for fingerprint, count in largest
+        fingerprint: min(math.ceil(count / piece_rows), 4 * tasks)
+        for fingerprint, count in counts.items()
         if count > piece_rows
     }
     return HotKeys(row_count, pieces)

@@ -8,20 +8,16 @@ from pyspark.sql import functions as F
 _MERGE_GROUPS = 512
 
 
-def frequent_values(rows: DataFrame, value: Column, share: float, tolerance: float) -> DataFrame:
-    """Each ``item`` that is at least ``share`` of the non-null values, with an estimated ``count``.
+def sketch_counts(rows: DataFrame, value: Column, tracked: int) -> DataFrame:
+    """Each frequent ``item`` with its ``count``; the null item counts all non-null values.
 
-    No item below ``share - tolerance`` is returned, and no count is off by more than ``tolerance``
-    of the values. A scan can have a million tasks, too many sketches for one task to merge, so
-    they are merged in groups and the groups' counts are added up.
+    That total is exact. Any other count errs by under ``3 / tracked`` of it, and items with less
+    than twice that may be missing. A scan can have a million tasks, too many sketches for one task
+    to merge, so they are merged in groups and the groups' counts are added up.
     """
-    # A sketch that tracks n items errs by under 3/n of its rows and omits items below twice that.
-    # Keeping this within half the tolerance makes a cut in the middle of the band safe.
-    tracked = F.lit(math.ceil(12 / tolerance))
-    sketch = F.call_function("approx_top_k", F.col("item"), tracked, tracked)
-    # The null item carries the exact number of values.
+    sketch = F.call_function("approx_top_k", F.col("item"), F.lit(tracked), F.lit(tracked))
     all_values = F.struct(F.lit(None).alias("item"), F.count("*").alias("count"))
-    counts = (
+    return (
         rows.select(value.alias("item"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .dropna()
         .groupBy("group")
@@ -30,5 +26,14 @@ def frequent_values(rows: DataFrame, value: Column, share: float, tolerance: flo
         .groupBy("item")
         .agg(F.sum("count").alias("count"))
     )
+
+
+def frequent_values(rows: DataFrame, value: Column, share: float, tolerance: float) -> DataFrame:
+    """Each ``item`` that is at least ``share`` of the non-null values, with an estimated ``count``.
+
+    No item below ``share - tolerance`` is returned, and no count is off by more than ``tolerance``
+    of the values. The sketch is sized for half that, so a cut in the middle of the band is safe.
+    """
+    counts = sketch_counts(rows, value, tracked=math.ceil(12 / tolerance))
     value_count = counts.where(F.col("item").isNull()).select("count").scalar()
     return counts.dropna().where(F.col("count") >= (share - tolerance / 2) * value_count)

@@ -115,8 +115,12 @@ def replace_table(rows: DataFrame, path: str | None) -> DataFrame:
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
-    """Replace just those partitions of a Parquet table for which ``rows`` has a value."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    """Replace just those partitions of a Parquet table for which ``rows`` has a value.
+
+    Rebalancing keeps every task from writing a small file into every partition, and still splits
+    a large partition between tasks.
+    """
+    writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=column)
 
 

@@ -122,6 +122,13 @@ def test_lookup_spreads_hot_keys_and_loses_nothing(spark, as_if_large, how):
     assert largest_task_share(joined) < 0.2
 
 
+def test_a_key_that_is_hot_only_for_a_large_cluster_is_found(spark, setting):
+    setting("spark.sql.shuffle.partitions", 4000)
+    rows = spark.range(400_000).selectExpr("if(id % 1000 = 0, -1, id) AS key")
+    hot = find_hot_keys(rows, ["key"], piece_rows=300)
+    assert (hot.row_count, list(hot.pieces.values())) == (400_000, [2])
+
+
 def test_lookup_spreads_exact_copies(spark, as_if_large):
     copies = spark.range(0, 4000, numPartitions=40).selectExpr("id DIV 4000 AS key")
     hot = find_hot_keys(copies, ["key"], piece_rows=20)
