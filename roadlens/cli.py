@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from roadlens.catalog import Query, all_queries, keeps_output
 from roadlens.jobs.report import ANALYSES, run_analyses, run_report
 from roadlens.sources.files import write_files
+from roadlens.sources.filesystem import find
 from roadlens.sources.tables import Source
 
 # Settings that the command line starts Spark with; --conf overrides them.
@@ -107,13 +108,15 @@ def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None
     except (TypeError, ValueError) as error:
         parser.error(f"--set: {error}")
     source, _ = _inputs(arguments)
+    spark = _start_session(arguments.conf)
     if keeps_output(query):
-        parameters["output"] = arguments.output
-    result = query(_start_session(arguments.conf), source, **parameters)
-    if arguments.output and not keeps_output(query):
-        write_files(result, arguments.output, arguments.format)
+        query(spark, source, **parameters | {"output": arguments.output}).show(truncate=False)
+    elif not arguments.output:
+        query(spark, source, **parameters).show(truncate=False)
+    elif find(spark, arguments.output):
+        parser.error(f"{arguments.output} exists; a query's result needs a new folder")
     else:
-        result.show(truncate=False)
+        write_files(query(spark, source, **parameters), arguments.output, arguments.format)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -32,11 +32,11 @@ _UNDATED = "undated"
 # Of two reports on a vehicle, the greater in these columns is the current one. Null is lowest.
 PRECEDENCE = ["received_ts", "death_cnt", "tot_injry_cnt", "veh_dmag_scl_1_id", "veh_make_id"]
 
-_REPORT_COLUMNS = [*VEHICLE_KEY, *reversed(PRECEDENCE)]
 _REPORTS = (
     "crash_id string, unit_nbr string, veh_make_id string, veh_dmag_scl_1_id string, "
     "tot_injry_cnt string, death_cnt string, received_ts timestamp_ntz"
 )
+_REPORT_COLUMNS = [field.split()[0] for field in _REPORTS.split(",")]
 _VERSIONS = (
     "crash_id string, unit_nbr string, veh_make_id string, casualties bigint, received_month date"
 )
@@ -56,6 +56,7 @@ class _Deliveries:
             units = units.withColumn("received_month", month_of("received_ts"))
         self._spark, self._units, self._folder = units.sparkSession, units, folder
         noted = {path.rpartition("/")[2] for path in find(self._spark, f"{folder}/*_rows=*")}
+        # A month that has left the table keeps the largest size noted for it.
         sizes = dict(sorted(map(self._parse, noted), key=lambda marker: marker[1]))
         sizes.update(units.groupBy("received_month").count().collect())
         self.months = sorted(sizes, key=lambda month: month or date.min)
@@ -77,8 +78,10 @@ class _Deliveries:
 
     def rows(self, months: list[Month]) -> DataFrame:
         month = F.col("received_month")
-        dated = month.isin([value for value in months if value])
-        return self._units.where(dated | month.isNull() if None in months else dated)
+        wanted = month.isin([value for value in months if value])
+        if None in months:
+            wanted |= month.isNull()
+        return self._units.where(wanted)
 
 
 def _steps(months: list[Month], size: int) -> Iterator[list[Month]]:

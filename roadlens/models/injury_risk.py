@@ -14,6 +14,7 @@ from roadlens.functions.numbers import first_digit, read_count
 from roadlens.models.holdout import TRAINING_END, crashed_before
 from roadlens.operators.frames import local_table, stack
 from roadlens.operators.joins import lookup
+from roadlens.sources.filesystem import find
 from roadlens.sources.schemas import PERSON_KEY, VEHICLE_KEY
 from roadlens.sources.scratch import checkpoint, materialize, scratch_folder
 from roadlens.sources.tables import Source, open_tables
@@ -97,11 +98,15 @@ def injury_severity_prediction(
 ) -> DataFrame:
     """Learn from earlier crashes and give the risk for everyone else, injury known or not.
 
-    The model is saved at ``output``. To score later reports, pass ``PipelineModel.load(output)``
-    and their :func:`injury_examples` to :func:`score_injury_risk`.
+    The model is saved as ``output/model``; an earlier one there is never replaced. To score later
+    reports, load it with ``PipelineModel.load`` and pass it and their :func:`injury_examples` to
+    :func:`score_injury_risk`.
     """
+    path = f"{output or scratch_folder(spark, 'injury')}/model"
+    if find(spark, path):
+        raise FileExistsError(f"There is already a model at {path}")
     examples = materialize(injury_examples(spark, source))
     training = F.col("severe").isNotNull() & crashed_before(training_end)
     model = train_injury_model(examples.where(training))
-    model.write().overwrite().save(output or scratch_folder(spark, "injury-model"))
+    model.save(path)
     return score_injury_risk(model, examples.where(~training))

@@ -38,7 +38,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a text file, compressed or not; ``None`` if the file is empty."""
+    """The first non-blank line of a text file, compressed or not; ``None`` if it has none."""
     filesystem, location = _resolve(spark, path)
     jvm = spark._jvm
     codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(filesystem.getConf())
@@ -47,6 +47,7 @@ def first_line(spark: SparkSession, path: str) -> str | None:
     try:
         if codec is not None:
             stream = codec.createInputStream(stream)
-        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return next((line for line in iter(reader.readLine, None) if line.strip()), None)
     finally:
         stream.close()

@@ -36,6 +36,13 @@ def test_load_then_report_then_query(spark, tmp_path):
     assert spark.read.json(str(result)).collect() == [("Ohio", 5)]
 
 
+def test_a_query_does_not_write_over_an_existing_folder(awkward, tmp_path):
+    inputs = write_inputs(tmp_path)
+    with pytest.raises(SystemExit):
+        cli.main(["run", "largest_state", f"--tables={awkward}", f"--output={tmp_path}"])
+    assert set(tmp_path.iterdir()) == set(inputs.values())
+
+
 def test_a_parameter_can_be_set(tmp_path, capsys):
     persons = write_inputs(tmp_path)["primary_person"]
     cli.main(["run", "male_death_count", f"--csv=primary_person={persons}", "--set=more_than=0"])

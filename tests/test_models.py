@@ -114,8 +114,10 @@ def test_injury_risk_of_the_held_out_people(spark, tables, sample, tmp_path):
         by_damage_alone = area_under_curve([row[3:] for row in held_out])
         assert area_under_curve([row[3:] for row in found]) > by_damage_alone
         examples = injury_risk.injury_examples(spark, tables)
-        rescored = injury_risk.score_injury_risk(PipelineModel.load(str(tmp_path)), examples)
+        rescored = injury_risk.score_injury_risk(PipelineModel.load(f"{tmp_path}/model"), examples)
         assert bag(found) < bag(rescored)
+    with pytest.raises(FileExistsError):
+        injury_risk.injury_severity_prediction(spark, tables, str(tmp_path))
 
 
 def test_injury_risk_ignores_later_outcomes_and_death_counts(spark, tmp_path):

@@ -68,8 +68,8 @@ def test_short_and_long_lines_with_and_without_header(spark, tmp_path):
 
 
 def test_each_file_binds_by_its_own_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("ID,CHARGE\n1,A\n")
-    (tmp_path / "b [new] 100%.csv").write_text("charge,id\nB,2\n")
+    (tmp_path / "a.csv").write_text("\nID,CHARGE\n1,A\n")
+    (tmp_path / "b [new] 100%.csv").write_text("\ncharge,id\nB,2\n")
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"DESK,ID\nNORTH,3\n"))
     (tmp_path / "nothing.csv").write_text("")
     assert bag(read_csv(spark, str(tmp_path)).select("id", "charge", "desk")) == bag(
