@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions import conditions as row
-from roadlens.operators.joins import lookup
+from roadlens.operators.joins import lookup, lookup_in_small
 from roadlens.operators.typos import group_misspellings
 from roadlens.sources.scratch import materialize
 from roadlens.sources.tables import Source, open_table
@@ -130,3 +130,12 @@ def charge_wording_groups(
         (F.col("offence") == SPEEDING).alias("speeding"),
         row.mentions_speed().alias("found_by_keyword"),
     )
+
+
+def charges_with_offence(
+    spark: SparkSession, source: Source, cues: Mapping[str, Sequence[str]] = OFFENCE_CUES
+) -> DataFrame:
+    """Every charge row with its offence, so that charges can be counted by what they mean."""
+    offences = materialize(charge_wording_groups(spark, source, cues).select("charge", "offence"))
+    charges = open_table(spark, source, "charges")
+    return lookup_in_small(charges, offences, ["charge"]).select(*charges.columns, "offence")

@@ -1,7 +1,5 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,14 +37,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     each over a smaller graph. Every pass is stored, so a lost executor costs only that pass.
     """
     edges = _simple_edges(edges.toDF("a", "b"))
-    passes = []
-    for number in itertools.count():
+    passes, hubs = [], None
+    while not edges.isEmpty():
         edge_ends = edges.withColumn("node", F.explode(F.array("a", "b")))
-        hubs = find_hot_keys(edge_ends, ["node"])
-        if not hubs.row_count:
-            break
+        # The graph only shrinks, so once it is too small to have a hub it stays without.
+        if hubs is None or hubs.row_count > LOOKUP_PIECE_ROWS:
+            hubs = find_hot_keys(edge_ends, ["node"])
         # Keeping an order for two passes lets a hub take in all its neighbours, not half of them.
-        leaders = _choose_leaders(edge_ends, hubs, seed=number // 2)
+        leaders = _choose_leaders(edge_ends, hubs, seed=len(passes) // 2)
         passes.append((leaders, hubs))
         edges = _simple_edges(_rename(_rename(edges, "a", leaders, hubs), "b", leaders, hubs))
     if not passes:

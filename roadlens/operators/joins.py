@@ -125,6 +125,16 @@ def lookup_in_small(
     return lookup(rows, table, keys, how)
 
 
+def _cut(rows: DataFrame, keys: Sequence[str], hot: HotKeys, name: str) -> DataFrame:
+    """Add each row's piece, separating even the exact copies within one partition.
+
+    The rows are numbered after a local sort, so a task that is run again numbers them alike.
+    """
+    in_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+    numbered = in_order.withColumn("_number", F.monotonically_increasing_id())
+    return numbered.withColumn(name, hot.one_piece(numbered, keys)).drop("_number")
+
+
 def join_many_to_many(
     left: DataFrame, right: DataFrame, keys: Sequence[str], piece_rows: int = PAIRING_PIECE_ROWS
 ) -> DataFrame:
@@ -140,9 +150,9 @@ def join_many_to_many(
     if not across.pieces and not down.pieces:
         return left.join(right, cell)
     if across.pieces:
-        left = left.withColumn("_across", across.one_piece(left, keys))
+        left = _cut(left, keys, across, "_across")
     if down.pieces:
-        right = right.withColumn("_down", down.one_piece(right, keys))
+        right = _cut(right, keys, down, "_down")
         left = left.withColumn("_down", down.every_piece(keys))
         cell.append("_down")
     if across.pieces:

@@ -22,18 +22,20 @@ def read_csv(
     header: bool = True,
     multiline: bool = False,
     mixed_headers: bool = True,
+    **options: str,
 ) -> DataFrame:
     """Read a CSV file, folder or glob with every column as text.
 
     Empty fields and fields missing from a short line are null; extra fields are dropped. Without
     a ``header`` the columns are ``_c0``, ``_c1`` and so on. ``multiline`` allows line breaks
-    inside quotes, at the price that Spark can no longer split one file between tasks.
+    inside quotes, at the price that Spark can no longer split one file between tasks. Other
+    ``options`` go to Spark's reader, such as ``escape='"'`` for files that double their quotes.
 
     Spark binds every file by position to the header of one of them. With ``mixed_headers`` the
     first line of each file is looked up, so that each binds by its own header. Turning that off
     saves one small read per file; a file with a different header then fails the job.
     """
-    reader = spark.read.options(header=header, multiLine=multiline)
+    reader = spark.read.options(header=header, multiLine=multiline, **options)
     if not header:
         return reader.csv(path)
     if not mixed_headers:

@@ -12,7 +12,7 @@ from roadlens.models import injury_risk
 from roadlens.models.body_styles import body_style_imputation
 from roadlens.models.damage_strength import make_damage_strength
 from roadlens.models.fatality_odds import TERMS, fatality_odds_model
-from roadlens.models.offences import charge_wording_groups
+from roadlens.models.offences import charge_wording_groups, charges_with_offence
 from roadlens.models.zip_profiles import zip_risk_clusters
 from tests.tables import bag, fetch, records, write_tables
 
@@ -215,6 +215,15 @@ def test_charges_are_grouped_into_offences(spark, tmp_path):
     )
 
 
+def test_charge_rows_get_their_offence_from_the_given_cues(spark, tmp_path):
+    # Made-up charges, one with a deliberate typo.
+    rows = [("1", "LAMP OUT", "DEFECT")] * 3 + [(None, "LMAP OUT", "DEFECT"), ("2", None, None)]
+    rows += [("3", "Bald tires.", "DEFECT"), ("3", "TOO FAST", "TOO FAST")]
+    folder = write_tables(tmp_path, charges=records("crash_id charge", *(row[:2] for row in rows)))
+    found = charges_with_offence(spark, folder, cues={"DEFECT": ["LAMP", "TIRES?"]})
+    assert bag(found.select("crash_id", "charge", "offence")) == bag(rows)
+
+
 def test_every_charge_text_gets_one_offence(spark, tables, sample):
     found = charge_wording_groups(spark, tables).collect()
     texts = fetch(tables, "SELECT charge, count(*) FROM charges WHERE charge NOTNULL GROUP BY 1")

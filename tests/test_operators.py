@@ -161,6 +161,15 @@ def test_many_to_many_join_spreads_hot_keys(spark, as_if_large, left_rows, right
     assert largest_task_share(joined) < 0.3
 
 
+def test_many_to_many_join_spreads_copies_from_one_partition(spark, as_if_large, capsys):
+    copies = spark.range(0, 150, numPartitions=1).selectExpr("id DIV 150 AS key")
+    joined = join_many_to_many(copies, copies, ["key"], piece_rows=10)
+    assert joined.count() == 150 * 150
+    assert largest_task_share(joined) < 0.2
+    joined.explain()
+    assert "Sort [xxhash64" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("rays", [9, 50_000])
 def test_components_of_chains_stars_and_rings(spark, rays):
     chain = [(n, n + 1) for n in range(150)]

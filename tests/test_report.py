@@ -8,8 +8,9 @@ from pyspark.errors import AnalysisException
 
 from roadlens.jobs import report
 from roadlens.plain_sql import sql_for
+from roadlens.plans import drilldown, questions
 from tests.seven_crashes import CSV, REPORT, read_report, write_inputs
-from tests.tables import assert_matches_sql, bag
+from tests.tables import assert_matches_sql, bag, fetch
 
 
 @pytest.fixture
@@ -35,6 +36,22 @@ def test_the_answers_worked_out_by_hand(spark, setting, inputs, root, caplog, an
     assert bag(some_rows) < combined
 
 
+def test_the_literal_answers_worked_out_by_hand(spark, inputs):
+    states = questions.states_by_crashes_without_females(spark, inputs)
+    assert states.where("position = 1").collect() == [("Ohio", 2, 1)]
+    zips = questions.alcohol_zips_by_crashes(spark, inputs)
+    assert zips.collect() == [("07001", 1), ("75004", 1)]
+    crashes = questions.severe_crashes_without_property_damage(spark, inputs)
+    assert bag(crashes) == bag([("1", 6), ("4", 6)])
+    makes = questions.speeding_makes_by_vehicle(spark, inputs)
+    assert makes.collect() == [("FORD", 2), ("NA", 1), ("TOYOTA", 1), (None, 1)]
+
+
+def test_the_whole_ranking_comes_in_order(spark, sample):
+    ranking = drilldown.fatal_no_airbag_ranking
+    assert ranking(spark, sample).collect() == fetch(sample, sql_for(ranking))
+
+
 def test_results_from_stored_tables(spark, awkward, root):
     for number, result in report.run_report(spark, awkward, str(root)).items():
         assert_matches_sql(result, awkward, sql_for(report.ANALYSES[number].compute))

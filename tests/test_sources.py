@@ -67,6 +67,11 @@ def test_short_and_long_lines_with_and_without_header(spark, tmp_path):
     assert (headerless.columns, headerless.collect()) == (["_c0", "_c1"], [("Name", "Age"), *rows])
 
 
+def test_another_csv_dialect(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('ID;PROPERTY\n1;"6"" PIPE; BENT"\n')
+    assert read_csv(spark, str(tmp_path), sep=";", escape='"').collect() == [("1", '6" PIPE; BENT')]
+
+
 def test_each_file_binds_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\nID,CHARGE\n1,A\n")
     (tmp_path / "b [new] 100%.csv").write_text("\ncharge,id\nB,2\n")
