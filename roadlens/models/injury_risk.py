@@ -70,18 +70,20 @@ def injury_examples(spark: SparkSession, source: Source) -> DataFrame:
 def train_injury_model(examples: DataFrame) -> PipelineModel:
     """Fit a logistic regression to labelled examples.
 
-    The features are digits and flags, so equal examples collapse into one weighted row and the
-    iterations run over a table whose size does not depend on the data's. Half an example of each
-    outcome is added, so that there is a model even if an outcome never occurs.
+    Copies of a report count once, or one mass-copied row could decide the model. The features are
+    digits and flags, so like people then collapse into one weighted row, and the iterations run
+    over a table whose size does not depend on the data's. Half an example of each outcome is added,
+    so that there is a model even if an outcome never occurs.
     """
     features = _feature_names()
     prior = local_table(examples.sparkSession, [(0, 0.5), (1, 0.5)], "label int, count double")
-    distinct = examples.groupBy(*features, F.col("severe").cast("int").alias("label")).count()
+    label = F.col("severe").cast("int").alias("label")
+    weighted = examples.distinct().groupBy(*features, label).count()
     stages = [
         VectorAssembler(inputCols=features, outputCol="features"),
         LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5),
     ]
-    return Pipeline(stages=stages).fit(checkpoint(stack(distinct, prior).fillna(0)))
+    return Pipeline(stages=stages).fit(checkpoint(stack(weighted, prior).fillna(0)))
 
 
 def score_injury_risk(model: PipelineModel, examples: DataFrame) -> DataFrame:

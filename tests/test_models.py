@@ -122,7 +122,8 @@ def test_injury_risk_of_the_held_out_people(spark, tables, sample, tmp_path):
 
 def test_injury_risk_ignores_later_outcomes_and_death_counts(spark, tmp_path):
     columns = "prsn_nbr prsn_rest_id prsn_injry_sev_id death_cnt crash_ts"
-    earlier = [("0", "NONE", "KILLED", "1", EARLY), ("0", "BELT", "NOT INJURED", "0", EARLY)] * 10
+    outcomes = [("NONE", "KILLED", "1"), ("BELT", "NOT INJURED", "0")] * 10
+    earlier = [(f"early {n}", *outcome, EARLY) for n, outcome in enumerate(outcomes)]
     later = [("1", "NONE", "NOT INJURED", "0", LATE), ("2", "BELT", "KILLED", "1", None)] * 100
     folder = write_tables(tmp_path, primary_person=records(columns, *earlier, *later))
     scored = injury_risk.injury_severity_prediction(spark, folder)
@@ -130,6 +131,18 @@ def test_injury_risk_ignores_later_outcomes_and_death_counts(spark, tmp_path):
     assert risk["1"] > 0.9 and risk["2"] < 0.1
 
 
+def test_copies_of_one_odd_report_do_not_turn_the_injury_model_around(spark, tmp_path):
+    usual = [("NONE", "KILLED"), ("NONE", "NOT INJURED"), *[("BELT", "NOT INJURED")] * 2] * 10
+    rows = [(str(crash), *person, EARLY) for crash, person in enumerate(usual)]
+    rows += [("COPIED", "BELT", "KILLED", EARLY)] * 200
+    rows += [(restraint, restraint, None, LATE) for restraint in ("NONE", "BELT")]
+    persons = records("crash_id prsn_rest_id prsn_injry_sev_id crash_ts", *rows)
+    folder = write_tables(tmp_path, primary_person=persons)
+    scored = injury_risk.injury_severity_prediction(spark, folder)
+    risk = dict(scored.select("crash_id", "risk").collect())
+    assert risk["NONE"] > risk["BELT"]
+
+
 def test_body_styles_of_the_held_out_vehicles(spark, tables, sample):
     learnt = "veh_body_styl_id NOT IN ('NA', 'UNKNOWN') AND crash_ts < '2023-07-01'"
     select = "SELECT crash_id, unit_nbr, veh_make_id, veh_body_styl_id FROM unit"
