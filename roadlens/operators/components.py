@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.operators.joins import LOOKUP_PIECE_ROWS, HotKeys, find_hot_keys, lookup
-from roadlens.sources.scratch import materialize
+from roadlens.sources.scratch import ScratchTable, materialize
 
 
-def _simple_edges(edges: DataFrame) -> DataFrame:
+def _simple_edges(edges: DataFrame) -> ScratchTable:
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return materialize(edges.where(F.col("a") != F.col("b")).select(ends).distinct())
+    return ScratchTable(edges.where(F.col("a") != F.col("b")).select(ends).distinct())
 
 
 def _rename(rows: DataFrame, column: str, leaders: DataFrame, hot: HotKeys | None) -> DataFrame:
@@ -36,19 +36,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     share of the nodes on average. Chains of any length thus take a logarithmic number of passes,
     each over a smaller graph. Every pass is stored, so a lost executor costs only that pass.
     """
-    edges = _simple_edges(edges.toDF("a", "b"))
-    passes, hubs = [], None
-    while not edges.isEmpty():
-        edge_ends = edges.withColumn("node", F.explode(F.array("a", "b")))
-        # The graph only shrinks, so once it is too small to have a hub it stays without.
-        if hubs is None or hubs.row_count > LOOKUP_PIECE_ROWS:
+    graph, passes = _simple_edges(edges.toDF("a", "b")), []
+    while graph.row_count:
+        edge_ends = graph.rows.withColumn("node", F.explode(F.array("a", "b")))
+        hubs = HotKeys(2 * graph.row_count, {})
+        if graph.row_count > LOOKUP_PIECE_ROWS:
             hubs = find_hot_keys(edge_ends, ["node"])
         # Keeping an order for two passes lets a hub take in all its neighbours, not half of them.
         leaders = _choose_leaders(edge_ends, hubs, seed=len(passes) // 2)
         passes.append((leaders, hubs))
-        edges = _simple_edges(_rename(_rename(edges, "a", leaders, hubs), "b", leaders, hubs))
+        renamed = _rename(_rename(graph.rows, "a", leaders, hubs), "b", leaders, hubs)
+        graph, previous = _simple_edges(renamed), graph
+        previous.release()
     if not passes:
-        return edges.toDF("node", "component")
+        return graph.rows.toDF("node", "component")
 
     components, _ = passes.pop()
     for leaders, hubs in reversed(passes):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.operators.frames import stack
-from roadlens.operators.joins import join_many_to_many, lookup, lookup_in_small
+from roadlens.operators.joins import lookup, lookup_in_small, unordered_pairs
 from roadlens.operators.ranking import top_values
 from roadlens.sources.scratch import materialize
 
@@ -49,11 +49,7 @@ def _pairs_in_large(held: DataFrame, holders: DataFrame, small_pairs: DataFrame)
     recur with a partner only in a small basket, so for those the ``small_pairs`` are checked.
     """
     shared = materialize(lookup(held, holders.where("holders > 1"), ["item"], "left_semi"))
-    among_shared = join_many_to_many(
-        shared.withColumnRenamed("item", "item_a"),
-        shared.withColumnRenamed("item", "item_b"),
-        ["basket"],
-    ).where(F.col("item_a") < F.col("item_b"))
+    among_shared = unordered_pairs(shared, "basket", "item")
 
     partner = F.when(F.col("item") == F.col("item_a"), F.col("item_b")).otherwise(F.col("item_a"))
     to_check = lookup(_by_item(small_pairs), holders.where("holders = 1"), ["item"], "inner")

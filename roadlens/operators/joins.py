@@ -1,8 +1,9 @@
 """Row-level joins that spread hot keys over many tasks.
 
-Hot keys are found with a frequent-items sketch: one pass over the key columns and no shuffle of
-rows. The sketch only steers how the work is divided; the result is always that of the plain join.
-Because of that pass, the inputs should be scans or materialized tables.
+A lookup costs one step per row, so only a key with a large share of the rows hurts it, and a
+frequent-items sketch finds those without a shuffle. Pairing costs the product of two counts, so
+there every key is counted exactly. Either way the counts only steer how the work is divided; the
+result is that of the plain join. Because of that pass, inputs should be scans or stored tables.
 """
 
 import math
@@ -12,16 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.operators.frames import local_table, stack
 from roadlens.operators.ranking import top_k
 from roadlens.operators.sketches import sketch_counts
+from roadlens.sources.scratch import ScratchTable
 
 # No key with fewer rows than this is worth splitting in a lookup.
 LOOKUP_PIECE_ROWS = 20_000
 # Rows per side that one task pairs up. The output is quadratic in this number.
 PAIRING_PIECE_ROWS = 1_000
 BROADCAST_BYTES = 32 * 2**20
-# Any further key has under a thousandth of the rows and is joined unsplit.
-_MOST_HOT_KEYS = 1_000
 
 
 @dataclass(frozen=True)
@@ -31,23 +32,25 @@ class HotKeys:
     row_count: int
     pieces: dict[int, int]
 
-    def one_piece(self, rows: DataFrame, keys: Sequence[str]) -> Column:
-        """The piece of each row.
+    def attach(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the number of ``_pieces`` of each row's key. At most a few keys per task are hot."""
+        hot = local_table(rows.sparkSession, list(self.pieces.items()), "_hot bigint, _pieces int")
+        sized = rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot"), "left")
+        return sized.fillna(1, "_pieces").drop("_hot")
 
-        The partition id separates exact copies. Unlike a random number it does not depend on the
-        order of rows, so a task that is run again sends each row to the same piece.
-        """
-        return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), self._piece_count(keys))
 
-    def every_piece(self, keys: Sequence[str]) -> Column:
-        """One copy of a row of the other table for each piece of its key."""
-        return F.explode(F.sequence(F.lit(0), self._piece_count(keys) - 1))
+def _one_piece(columns: Sequence[Column | str], pieces: str) -> Column:
+    """The piece of each row.
 
-    def _piece_count(self, keys: Sequence[str]) -> Column:
-        fingerprint = F.xxhash64(*keys)
-        entries = [F.lit(part).cast("bigint") for entry in self.pieces.items() for part in entry]
-        hot = fingerprint.isin(list(self.pieces))
-        return F.when(hot, F.create_map(*entries)[fingerprint]).otherwise(1)
+    The partition id separates exact copies. Unlike a random number it does not depend on the order
+    of rows, so a task that is run again sends each row to the same piece.
+    """
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *columns), F.col(pieces)).cast("int")
+
+
+def _every_piece(pieces: str) -> Column:
+    """One copy of a row of the other table for each piece of its key."""
+    return F.explode(F.sequence(F.lit(0), F.col(pieces) - 1))
 
 
 def _shuffle_tasks(rows: DataFrame) -> int:
@@ -67,19 +70,16 @@ def find_hot_keys(
 ) -> HotKeys:
     """Plan to cut the largest keys into pieces of ``piece_rows``, or into a few per task.
 
-    The sketch grows with the number of shuffle tasks, so that it sees any key with more than a
+    The sketch grows with the number of shuffle tasks, so that it sees every key with more than a
     couple of tasks' worth of rows.
     """
     tasks = _shuffle_tasks(rows)
-    tracked = min(max(3 * tasks, 700), 100_000)
+    tracked = min(max(3 * tasks, 700), 1_000_000)
     sketched = sketch_counts(rows, F.xxhash64(*keys), tracked)
-    counts = dict(top_k(sketched, _MOST_HOT_KEYS + 1, "count", "item").collect())
+    large = sketched.where(F.col("item").isNull() | (F.col("count") > piece_rows))
+    counts = dict(top_k(large, tracked + 1, "count", "item").collect())
     row_count = counts.pop(None, 0)
-    pieces = {
-        fingerprint: min(math.ceil(count / piece_rows), 4 * tasks)
-        for fingerprint, count in counts.items()
-        if count > piece_rows
-    }
+    pieces = {key: min(math.ceil(count / piece_rows), 4 * tasks) for key, count in counts.items()}
     return HotKeys(row_count, pieces)
 
 
@@ -101,11 +101,9 @@ def lookup(
     hot = hot or find_hot_keys(rows, keys)
     if not hot.pieces:
         return rows.join(table, list(keys), how)
-    return (
-        rows.withColumn("_piece", hot.one_piece(rows, keys))
-        .join(table.withColumn("_piece", hot.every_piece(keys)), [*keys, "_piece"], how)
-        .drop("_piece")
-    )
+    cut = hot.attach(rows, keys).withColumn("_piece", _one_piece(rows.columns, "_pieces"))
+    copied = hot.attach(table, keys).withColumn("_piece", _every_piece("_pieces"))
+    return cut.join(copied, [*keys, "_piece"], how).drop("_piece", "_pieces")
 
 
 def lookup_in_small(
@@ -125,40 +123,88 @@ def lookup_in_small(
     return lookup(rows, table, keys, how)
 
 
-def _cut(rows: DataFrame, keys: Sequence[str], hot: HotKeys, name: str) -> DataFrame:
+def _large_keys(keys: Sequence[str], piece_rows: int, **sides: DataFrame) -> ScratchTable:
+    """The keys with over ``piece_rows`` rows on a side, and their number of pieces on each side."""
+    marked = stack(*(rows.select(*keys, F.lit(1).alias(name)) for name, rows in sides.items()))
+    most = F.lit(4 * _shuffle_tasks(marked))
+    pieces = [F.least(F.ceil(F.count(name) / piece_rows), most).cast("int") for name in sides]
+    counted = marked.groupBy(*keys).agg(*pieces).toDF(*keys, *sides)
+    return ScratchTable(counted.where(F.array_max(F.array(*sides)) > 1))
+
+
+def _cut(rows: DataFrame, pieces: str, name: str) -> DataFrame:
     """Add each row's piece, separating even the exact copies within one partition.
 
     The rows are numbered after a local sort, so a task that is run again numbers them alike.
     """
     in_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
     numbered = in_order.withColumn("_number", F.monotonically_increasing_id())
-    return numbered.withColumn(name, hot.one_piece(numbered, keys)).drop("_number")
+    return numbered.withColumn(name, _one_piece(numbered.columns, pieces)).drop("_number")
+
+
+def _join_cells(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Small inputs can give a huge output, so Spark must not merge the cells by their size."""
+    cell, tasks = [*keys, "_across", "_down"], _shuffle_tasks(left)
+    return left.repartition(tasks, *cell).join(right.repartition(tasks, *cell), cell)
 
 
 def join_many_to_many(
     left: DataFrame, right: DataFrame, keys: Sequence[str], piece_rows: int = PAIRING_PIECE_ROWS
 ) -> DataFrame:
-    """Inner-join two tables in which the same key may be hot on either side or on both.
+    """Inner-join two tables in which the same key may be large on either side or on both.
 
-    A hot key's pairs form a grid: each side's rows are cut into pieces and copied once per piece
+    A large key's pairs form a grid: each side's rows are cut into pieces and copied once per piece
     of the other side, so every pair meets in exactly one cell and the cells run in parallel.
     """
     _require_same_key_types(left, right, keys)
-    cell = list(keys)
-    left, right = left.dropna(subset=cell), right.dropna(subset=cell)
-    across, down = find_hot_keys(left, keys, piece_rows), find_hot_keys(right, keys, piece_rows)
-    if not across.pieces and not down.pieces:
-        return left.join(right, cell)
-    if across.pieces:
-        left = _cut(left, keys, across, "_across")
-    if down.pieces:
-        right = _cut(right, keys, down, "_down")
-        left = left.withColumn("_down", down.every_piece(keys))
-        cell.append("_down")
-    if across.pieces:
-        right = right.withColumn("_across", across.every_piece(keys))
-        cell.append("_across")
-    # Small inputs can give a huge output, so Spark must not merge the cells by their input size.
-    tasks = _shuffle_tasks(left)
-    joined = left.repartition(tasks, *cell).join(right.repartition(tasks, *cell), cell)
-    return joined.drop("_across", "_down")
+    left, right = left.dropna(subset=list(keys)), right.dropna(subset=list(keys))
+    large = _large_keys(keys, piece_rows, _lefts=left, _rights=right)
+    if not large.row_count:
+        return left.join(right, list(keys))
+
+    def sized(rows: DataFrame) -> DataFrame:
+        rows = lookup_in_small(rows, large.rows, keys).fillna(1, ["_lefts", "_rights"])
+        return rows.where("_lefts > 0 AND _rights > 0")
+
+    left = _cut(sized(left), "_lefts", "_across").withColumn("_down", _every_piece("_rights"))
+    right = _cut(sized(right), "_rights", "_down").withColumn("_across", _every_piece("_lefts"))
+    return _join_cells(left, right, keys).drop("_across", "_down", "_lefts", "_rights")
+
+
+def join_on(
+    left: DataFrame,
+    right: DataFrame,
+    equal: Sequence[tuple[Column, Column]],
+    piece_rows: int = PAIRING_PIECE_ROWS,
+) -> DataFrame:
+    """Like :func:`join_many_to_many`, on pairs of a left and a right expression that are ``equal``.
+
+    All columns of both sides survive, those behind the keys too, so their names must differ.
+    """
+    if shared := set(left.columns) & set(right.columns):
+        raise ValueError(f"Both sides have the columns {sorted(shared)}")
+    keys = [f"_key_{index}" for index in range(len(equal))]
+    sides = [
+        rows.withColumns(dict(zip(keys, expressions, strict=True)))
+        for rows, expressions in zip((left, right), zip(*equal), strict=True)
+    ]
+    return join_many_to_many(*sides, keys, piece_rows).drop(*keys)
+
+
+def unordered_pairs(
+    rows: DataFrame, key: str, item: str, piece_rows: int = PAIRING_PIECE_ROWS
+) -> DataFrame:
+    """Each pair of the distinct items of a key once, as ``<item>_a`` and the greater ``<item>_b``.
+
+    A large key's items are cut into pieces, and only the upper triangle of their grid is joined.
+    """
+    rows = rows.select(key, item).dropna()
+    large = _large_keys([key], piece_rows, _pieces=rows)
+    sized = lookup_in_small(rows, large.rows, [key]).fillna(1, "_pieces")
+    own = F.pmod(F.xxhash64(item), F.col("_pieces")).cast("int")
+    onwards, up_to = F.sequence(own, F.col("_pieces") - 1), F.sequence(F.lit(0), own)
+    left = sized.select(key, item, own, F.explode(onwards)).toDF(key, "_a", "_across", "_down")
+    right = sized.select(key, item, F.explode(up_to), own).toDF(key, "_b", "_across", "_down")
+    pairs = _join_cells(left, right, [key]).where("_across < _down OR _a < _b")
+    ends = F.least("_a", "_b").alias(f"{item}_a"), F.greatest("_a", "_b").alias(f"{item}_b")
+    return pairs.select(key, *ends)

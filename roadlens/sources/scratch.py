@@ -6,9 +6,10 @@ Everything lies in the folder that the cluster names in ``spark.checkpoint.dir``
 import tempfile
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from roadlens.sources.filesystem import make_temporary_folder
+from roadlens.sources.filesystem import TemporaryFolder
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -23,7 +24,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts until the application ends."""
-    return make_temporary_folder(spark, _shared_root(spark), f"roadlens-{purpose}")
+    return TemporaryFolder(spark, _shared_root(spark), f"roadlens-{purpose}").path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,6 +38,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class ScratchTable:
+    """As :func:`materialize`, but the write also counts the ``rows``, and they can be released."""
+
+    def __init__(self, rows: DataFrame):
+        spark, written = rows.sparkSession, Observation()
+        self._folder = TemporaryFolder(spark, _shared_root(spark), "roadlens-table")
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(self._folder.path, mode="append")
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+        self.row_count: int = written.get["rows"]
+
+    def release(self) -> None:
+        """Free the table's space. Nothing may read ``rows`` afterwards."""
+        self._folder.remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which keeps partitions and row order."""
     spark = rows.sparkSession

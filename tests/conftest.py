@@ -49,6 +49,8 @@ def setting(spark):
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder of the medium-sized sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -16,7 +16,14 @@ from roadlens.operators.counting import count_matches, product_of_counts
 from roadlens.operators.exact_sum import truncated_sum
 from roadlens.operators.frames import local_table
 from roadlens.operators.itemsets import frequent_itemsets
-from roadlens.operators.joins import find_hot_keys, join_many_to_many, lookup, lookup_in_small
+from roadlens.operators.joins import (
+    find_hot_keys,
+    join_many_to_many,
+    join_on,
+    lookup,
+    lookup_in_small,
+    unordered_pairs,
+)
 from roadlens.operators.ranking import most_frequent, number_rows, rank_slice, top_k, top_per_group
 from roadlens.operators.typos import group_misspellings
 from tests.tables import bag
@@ -170,6 +177,41 @@ def test_many_to_many_join_spreads_copies_from_one_partition(spark, as_if_large,
     assert "Sort [xxhash64" in capsys.readouterr().out
 
 
+def test_all_of_very_many_hot_keys_are_split(spark, setting):
+    setting("spark.sql.shuffle.partitions", 4000)
+    rows = spark.range(1500 * 40).selectExpr("id % 1500 AS key")
+    assert list(find_hot_keys(rows, ["key"], piece_rows=20).pieces.values()) == [2] * 1500
+
+
+def test_a_large_key_with_a_tiny_share_of_the_rows_is_split_for_pairing(spark, as_if_large):
+    left = spark.range(2_000_000).selectExpr("if(id % 400 = 0, -1, id) AS key")
+    joined = join_many_to_many(left, spark.range(-1, 0).toDF("key"), ["key"])
+    tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) >= 3 and sum(rows for _, rows in tasks) == 5000
+
+
+def test_a_join_on_expressions_keeps_both_key_columns(spark, as_if_large):
+    texts = [("7",), (" 7",), ("07",)] * 20 + [("8",), ("9",), ("x",), (None,)]
+    numbers = [(6,)] * 40 + [(7,), (7,), (0,), (None,)]
+    left, right = local_table(spark, texts, "text string"), local_table(spark, numbers, "n int")
+    joined = join_on(left, right, [(F.col("text").try_cast("int"), F.col("n") + 1)], piece_rows=8)
+    assert joined.columns == ["text", "n"]
+    assert bag(joined) == {("7", 6): 800, (" 7", 6): 800, ("07", 6): 800, ("8", 7): 2}
+    assert largest_task_share(joined) < 0.3
+    with pytest.raises(ValueError, match="text"):
+        join_on(left, left, [(F.col("text"), F.col("text"))])
+
+
+def test_unordered_pairs_come_once_and_spread(spark, as_if_large):
+    baskets = {1: range(90), 2: range(3), 3: range(1)}
+    rows = [(key, item) for key, items in baskets.items() for item in items]
+    pairs = unordered_pairs(local_table(spark, rows, "key int, item int"), "key", "item", 10)
+    assert bag(pairs) == bag(
+        (key, *pair) for key, items in baskets.items() for pair in itertools.combinations(items, 2)
+    )
+    assert largest_task_share(pairs) < 0.3
+
+
 @pytest.mark.parametrize("rays", [9, 50_000])
 def test_components_of_chains_stars_and_rings(spark, rays):
     chain = [(n, n + 1) for n in range(150)]
