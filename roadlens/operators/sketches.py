@@ -16,7 +16,8 @@ def sketch_counts(rows: DataFrame, value: Column, tracked: int) -> DataFrame:
     to merge, so they are merged in groups and the groups' counts are added up.
     """
     sketch = F.call_function("approx_top_k", F.col("item"), F.lit(tracked), F.lit(tracked))
-    all_values = F.struct(F.lit(None).alias("item"), F.count("*").alias("count"))
+    no_item = F.lit(None).cast(rows.select(value).schema[0].dataType)
+    all_values = F.struct(no_item.alias("item"), F.count("*").alias("count"))
     return (
         rows.select(value.alias("item"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .dropna()
