@@ -3,25 +3,27 @@
 A make of strength s takes less damage than one of strength t with probability s / (s + t). Every
 make also gets one win and one loss against strength 1, which fixes the scale and keeps the rating
 of a make that always won or always lost finite.
+
+One solver serves any number of makes: Newton's method with conjugate gradients. The results per
+pair of makes stay in Spark, and each pass over them exchanges a few numbers per make.
 """
 
+import json
+
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from roadlens.functions import conditions as row
 from roadlens.functions.numbers import read_level
-from roadlens.models.newton import minimise_logistic_loss, sigmoid
+from roadlens.models.newton import LinearMap, conjugate_gradients, minimise_logistic_loss, sigmoid
 from roadlens.operators.frames import local_table
 from roadlens.operators.ranking import number_rows
-from roadlens.sources.scratch import checkpoint
+from roadlens.sources.scratch import materialize
 from roadlens.sources.tables import Source, open_table
 
-# Up to this many makes, the matrix of wins has at most a million cells and is solved in memory.
-DENSE_MAKES = 1_000
+# The share by which a make's expected wins may differ from its wins.
+_TOLERANCE = 1e-9
 
 
 def contest_results(units: DataFrame) -> DataFrame:
@@ -43,84 +45,54 @@ def contest_results(units: DataFrame) -> DataFrame:
     )
 
 
-def _solve_dense(results: DataFrame) -> DataFrame:
-    """Strengths by Newton's method on the matrix of wins."""
-    counts = results.collect()
-    makes = sorted({make for winner, loser, _ in counts for make in (winner, loser)})
-    index = {make: position for position, make in enumerate(makes)}
-    wins = np.zeros((len(makes), len(makes)))
-    for winner, loser, count in counts:
-        wins[index[winner], index[loser]] = count
-
-    def derivatives(rating: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        beats = sigmoid(rating[:, None] - rating[None, :])
-        beats_anchor = sigmoid(rating)
-        gradient = (wins.T * beats - wins * beats.T).sum(axis=1) + 2 * beats_anchor - 1
-        curvature = (wins + wins.T) * beats * beats.T
-        own_curvature = curvature.sum(axis=1) + 2 * beats_anchor * (1 - beats_anchor)
-        return gradient, np.diag(own_curvature) - curvature
-
-    strengths = np.exp(minimise_logistic_loss(derivatives, len(makes))).tolist()
-    rated = list(zip(makes, strengths, strict=True))
-    return local_table(results.sparkSession, rated, "veh_make_id string, strength double")
-
-
-def _sparse_vector(size: int, entries: Column) -> Column:
-    """An MLlib vector from (index, value) structs. JSON is how SQL can build one in the JVM."""
-    ordered = F.sort_array(entries)
-    stored = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        ordered["index"].alias("indices"),
-        ordered["value"].alias("values"),
-    )
-    wrapper = StructType().add("vector", VectorUDT())
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), wrapper)["vector"]
+def _lead(values: np.ndarray) -> Column:
+    """In a row of meetings, the own make's value less the opponent's."""
+    constant = F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")
+    return F.element_at(constant, F.col("own")) - F.element_at(constant, F.col("other"))
 
 
-def _solve_distributed(results: DataFrame, makes: DataFrame, size: int) -> DataFrame:
-    """Strengths by MLlib's logistic regression, with +1 for the winner and -1 for the loser."""
-    indexed = number_rows(makes, ["veh_make_id"], "number").select(
-        "veh_make_id", (F.col("number") - 1).alias("index")
-    )
+def _sums_per_make(meetings: DataFrame, *terms: Column) -> list[np.ndarray]:
+    sums = meetings.groupBy("own").agg(*(F.sum(t).alias(f"sum_{n}") for n, t in enumerate(terms)))
+    return list(np.array(sorted(sums.collect())).T[1:])
 
-    def side(role: str, value: float) -> DataFrame:
-        entry = F.struct("index", F.lit(value).alias("value"))
-        return indexed.select(F.col("veh_make_id").alias(role), entry.alias(f"{role}_entry"))
 
-    contests = (
-        results.join(side("winner", 1.0), "winner")
-        .join(side("loser", -1.0), "loser")
-        .select(F.array("winner_entry", "loser_entry"), F.lit(1), "count")
-    )
-    against_anchor = side("winner", 1.0).select(
-        F.array("winner_entry"), F.explode(F.lit([0, 1])), F.lit(1)
-    )
-    examples = (
-        contests.union(against_anchor)
-        .toDF("entries", "label", "count")
-        .withColumn("features", _sparse_vector(size, F.col("entries")))
-    )
-    regression = LogisticRegression(fitIntercept=False, weightCol="count", tol=1e-14, maxIter=2000)
-    strengths = enumerate(np.exp(regression.fit(examples).coefficients.toArray()).tolist())
-    rated = local_table(makes.sparkSession, list(strengths), "index int, strength double")
-    return indexed.join(rated, "index").drop("index")
+def _solve(meetings: DataFrame) -> np.ndarray:
+    """The strengths at which every make is expected to win as often as it did."""
+    (wins,) = _sums_per_make(meetings, F.col("wins"))
 
+    def derivatives(rating: np.ndarray) -> tuple[np.ndarray, tuple[LinearMap, LinearMap]]:
+        rated = meetings.withColumn("lead", _lead(rating))
+        chance, risk = F.expr("1 / (1 + exp(-lead))"), F.expr("1 / (1 + exp(lead))")
+        variance = F.col("contests") * chance * risk
+        excess = (F.col("contests") - F.col("wins")) * chance - F.col("wins") * risk
+        gradient, diagonal = _sums_per_make(rated, excess, variance)
+        anchoring = 2 * sigmoid(rating) * sigmoid(-rating)
 
-def make_damage_strength(
-    spark: SparkSession, source: Source, dense_makes: int = DENSE_MAKES
-) -> DataFrame:
+        def multiply(vector: np.ndarray) -> np.ndarray:
+            return _sums_per_make(rated, variance * _lead(vector))[0] + anchoring * vector
+
+        def roughly_divide(vector: np.ndarray) -> np.ndarray:
+            # Only the extra contests resist moving all ratings together.
+            return vector / (diagonal + anchoring) + vector.sum() / anchoring.sum()
+
+        return gradient + 2 * sigmoid(rating) - 1, (multiply, roughly_divide)
+
+    rating = minimise_logistic_loss(derivatives, len(wins), conjugate_gradients)
+    error = np.abs(derivatives(rating)[0] / (wins + 1)).max()
+    if not error <= _TOLERANCE:
+        raise ArithmeticError(f"The strengths miss their equations by {error:.1e}")
+    return np.exp(rating)
+
+
+def make_damage_strength(spark: SparkSession, source: Source) -> DataFrame:
     """Each make's contests, wins and strength, which allows for the makes that it met."""
-    results = checkpoint(contest_results(open_table(spark, source, "unit")))
-    records = (
-        results.withColumn("veh_make_id", F.explode(F.array("winner", "loser")))
-        .withColumn("won", (F.col("veh_make_id") == F.col("winner")).cast("int"))
-        .groupBy("veh_make_id")
-        .agg(F.sum("count").alias("contests"), F.sum(F.col("count") * F.col("won")).alias("wins"))
-    )
-    make_count = records.count()
-    if make_count <= dense_makes:
-        strengths = _solve_dense(results)
-    else:
-        strengths = _solve_distributed(results, records.select("veh_make_id"), make_count)
-    return records.join(strengths, "veh_make_id")
+    both_views = "stack(2, winner, loser, count, loser, winner, 0L) AS (veh_make_id, met, wins)"
+    results = contest_results(open_table(spark, source, "unit"))
+    meetings = materialize(results.selectExpr(both_views, "count AS contests"))
+    totals = [F.sum(figure).alias(figure) for figure in ("contests", "wins")]
+    makes = number_rows(meetings.groupBy("veh_make_id").agg(*totals), ["veh_make_id"], "own")
+    numbers = makes.select("veh_make_id", "own")
+    numbered = meetings.join(numbers, "veh_make_id").join(numbers.toDF("met", "other"), "met")
+    strengths = [] if makes.isEmpty() else _solve(materialize(numbered)).tolist()
+    rated = local_table(spark, list(enumerate(strengths, start=1)), "own int, strength double")
+    return makes.join(rated, "own").drop("own")

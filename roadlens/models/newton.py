@@ -1,10 +1,12 @@
-"""Newton's method for the small convex problems left once Spark has reduced the data to counts."""
+"""Newton's method for logistic losses, with a Hessian that is stored or only multiplied by."""
 
 from collections.abc import Callable
+from typing import TypeVar
 
 import numpy as np
 
-Derivatives = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+Hessian = TypeVar("Hessian")
+LinearMap = Callable[[np.ndarray], np.ndarray]
 
 _MAX_STEPS = 500
 _TOLERANCE = 1e-9
@@ -14,7 +16,31 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def minimise_logistic_loss(derivatives: Derivatives, size: int) -> np.ndarray:
+def conjugate_gradients(hessian: tuple[LinearMap, LinearMap], target: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system to about a hundredth, which is enough for a Newton step.
+
+    The matrix is given as multiplication by it and by a rough inverse of it.
+    """
+    multiply, roughly_divide = hessian
+    solution, residual, direction = np.zeros(len(target)), target, roughly_divide(target)
+    error = first_error = residual @ direction
+    for _ in range(2 * len(target)):
+        if error <= 1e-4 * first_error:
+            break
+        product = multiply(direction)
+        length = error / (direction @ product)
+        solution, residual = solution + length * direction, residual - length * product
+        scaled = roughly_divide(residual)
+        error, previous_error = residual @ scaled, error
+        direction = scaled + error / previous_error * direction
+    return solution
+
+
+def minimise_logistic_loss(
+    derivatives: Callable[[np.ndarray], tuple[np.ndarray, Hessian]],
+    size: int,
+    solve: Callable[[Hessian, np.ndarray], np.ndarray] = np.linalg.solve,
+) -> np.ndarray:
     """The minimum of a strictly convex logistic loss, given its gradient and Hessian at a point.
 
     Long steps are shortened logarithmically, because the curvature of such a loss changes
@@ -24,7 +50,7 @@ def minimise_logistic_loss(derivatives: Derivatives, size: int) -> np.ndarray:
     previous = np.inf
     for _ in range(_MAX_STEPS):
         gradient, hessian = derivatives(point)
-        step = np.linalg.solve(hessian, gradient)
+        step = solve(hessian, gradient)
         length = np.abs(step).max(initial=0)
         at_float_precision = previous <= length < np.sqrt(_TOLERANCE)
         if length < _TOLERANCE or at_float_precision:
