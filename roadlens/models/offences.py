@@ -1,47 +1,37 @@
 """Grouping free-text charges into offences across typos, abbreviations and paraphrases.
 
-Rule numbers, speeds and an officer's remarks are set apart from the phrase that names the offence.
-Phrases are then grouped with their misspellings, from the data alone. Last, cue words put groups
-that say the same in other words under one offence; a group without a cue is an offence of its own.
+A text is cut into clauses, and an officer's remarks are told from the clauses that bring a charge.
+Their phrases are grouped with their misspellings, from the data alone. Cue words then name some of
+the groups, and a group without a cue joins the offence whose groups use most of its words. What is
+left is an offence of its own. A speed above a stated limit is speeding in any words.
 """
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import conditions as row
+from roadlens.models.offence_cues import OFFENCE_CUES, SPEEDING, Cues, offence_by_cue, ruled_out
 from roadlens.operators.joins import lookup, lookup_in_small
 from roadlens.operators.typos import group_misspellings
-from roadlens.sources.scratch import materialize
+from roadlens.sources.scratch import ScratchTable, materialize
 from roadlens.sources.tables import Source, open_table
 
-SPEEDING = "SPEEDING"
-
-# Offences with the words and usual abbreviations that signal them, as patterns for whole words of
-# an upper-case phrase without accents. The first offence with a matching cue wins.
-OFFENCE_CUES = {
-    SPEEDING: ["SPEED(ING)?", "SPDG?", "TOO FAST", "RACING", "VELOCIDAD"],
-    "DRINK DRIVING": ["DRINKING", "DRUNK", "INTOXICAT.*", "DUI", "DWI", "BREATH TEST", "INFLUENCE"],
-    "OPEN CONTAINER": ["OPEN (BOTTLE|CONTAINER)"],
-    "NO INSURANCE": ["INSURANCE", "UNINSURED", "INS", "OF COVER", "FINANCIAL RESP.*", "SEGURO"],
-    "REGISTRATION": ["PLATES?", "REGISTRATION", "UNREGISTERED", "REG"],
-    "NO VALID LICENCE": ["(UN)?LICEN[CS]ED?", "LIC", "DL", "BARRED", "SUSPENDED", "LICENCIA"],
-    "LEAVING THE SCENE": ["SCENE", "HIT AND RUN", "STOP AND (HELP|RENDER)"],
-    "FAILURE TO GIVE WAY": ["GIVE WAY", "YIELD", "RIGHT OF WAY"],
-    "SIGNAL OR SIGN IGNORED": ["RED (SIGNAL|LIGHT)", "STOP (LINE|SIGN)", "SENAL"],
-    "FOLLOWING TOO CLOSELY": ["TAILGATING", "TOO CLOSE(LY)?", "GAP", "DISTANCE"],
-    "LANE VIOLATION": ["LANES?", "WRONG (SIDE|WAY)"],
-    "PHONE USE": ["PHONE", "TEXTING", "TYPING"],
-    "CARELESS DRIVING": ["DUE CARE", "CARELESS", "RECKLESS"],
-}
-
-_CLAUSE_BREAK = r"\s[-–]\s|[;\r\n]"
-# Figures with their words, as in 'RULE 4.1', '(COUNT 2)' and '70 IN A 45 ZONE'.
-_FIGURES = r"\b((RULE|SECTION|COUNT)\s*\d+|\d++\s*(MPH\s*)?IN\s+AN?\s+\d+(\s*MPH)?(\s*ZONE)?)"
+_NEXT_CHARGE = r"[;\r\n]"
+_ASIDE = r"\s[-–]\s"
+# Words of someone telling what happened, which a charge does without.
+_NARRATIVE = r"\b(I|HE|SHE|THEY|WAS|WERE|SAID|SAYS|STATED|TOLD|SAW|CLAIM\w+|DENIE[SD]|WITNESS\w*)\b"
+# A speed and its limit, as in '70 MPH IN A 45 ZONE' or '70/45 MPH'.
+_SPEED_AND_LIMIT = (
+    r"\b(\d{1,3})\s*(?:[MK]PH\s*)?(?:IN\s+(?:AN?\s+)?|/\s*(?=\d+\s*(?:[MK]PH|ZONE)))"
+    r"(\d{1,2}[05])(?:\s*[MK]PH)?(?:\s*ZONE)?\b"
+)
+_FIGURES = rf"\b(?:RULE|SECTION|COUNT)\s*\d+|{_SPEED_AND_LIMIT}"
+_ENDING = r"(?<=\w{3})(ING|IVE|ED|ES|LY|S|E)\b"
 _ACCENTED, _UNACCENTED = "ÁÀÂÄÇÉÈÊËÍÎÏÑÓÔÖÚÙÛÜ", "AAAACEEEEIIINOOOUUUU"
 # A spelling names its group's offence only with this share of the rows of the most used spelling.
 _TELLING_SHARE = 0.1
+# A group without a cue joins an offence that accounts for this share of its words' weight.
+_SIMILAR_SHARE = 0.55
 
 
 def _phrase(clause: Column) -> Column:
@@ -55,87 +45,133 @@ def _letters(phrase: str) -> Column:
     return F.replace(phrase, F.lit(" "))
 
 
-def _offence_phrases(texts: DataFrame) -> DataFrame:
-    """Add to each charge text the ``phrase`` that names its offence, and that phrase's ``id``.
+def _over_the_limit(clause: str) -> Column:
+    figures = (F.regexp_extract_all(F.upper(clause), F.lit(_SPEED_AND_LIMIT), n) for n in (1, 2))
+    speeds, limits = (numbers.cast("array<int>") for numbers in figures)
+    return F.array_contains(F.zip_with(speeds, limits, lambda speed, limit: speed > limit), True)
+
+
+def _charging_clauses(texts: DataFrame) -> DataFrame:
+    """Every clause of every text that brings a charge, with its ``phrase`` and that one's ``id``.
 
-    Of all clauses in the text, it is the one most often charged on its own, or else the first.
+    Semicolons and line breaks separate charges, unless what follows is narrative. Of clauses set
+    apart by dashes, the one most often charged on its own counts, or else the first, and so does
+    any other that is charged on its own elsewhere or states a speed above a limit.
     """
     clauses = materialize(
         texts.select(
             F.xxhash64("charge").alias("text_id"),
             "row_count",
-            F.col("charge").rlike(_CLAUSE_BREAK).alias("has_remarks"),
-            F.posexplode(F.split("charge", _CLAUSE_BREAK)).alias("position", "phrase"),
+            F.col("charge").rlike(f"{_NEXT_CHARGE}|{_ASIDE}").alias("has_more"),
+            F.posexplode(F.split("charge", _NEXT_CHARGE)).alias("part", "clauses"),
         )
+        .select("*", F.posexplode(F.split("clauses", _ASIDE)).alias("position", "phrase"))
+        .withColumn("over_limit", _over_the_limit("phrase"))
         .withColumn("phrase", _phrase(F.col("phrase")))
         .withColumn("id", F.xxhash64(_letters("phrase")))
+        .drop("clauses")
     )
-    whole_charges = clauses.where(~F.col("has_remarks"))
+    whole_charges = clauses.where(~F.col("has_more"))
     alone = whole_charges.groupBy("id").agg(F.sum("row_count").alias("alone"))
-    preference = F.struct(F.col("phrase") != "", "alone", -F.col("position"), "phrase", "id")
-    chosen = (
-        lookup(clauses, alone, ["id"])
-        .groupBy("text_id")
-        .agg(F.max(preference).alias("best"))
-        .select("text_id", "best.phrase", "best.id")
-    )
-    return texts.join(chosen, F.xxhash64("charge") == chosen["text_id"]).drop("text_id")
+    says_something = (F.col("phrase") != "") | F.col("over_limit")
+    could_charge = says_something & ~F.col("phrase").rlike(_NARRATIVE)
+    preference = [~says_something, ~could_charge, F.desc_nulls_last("alone"), "part", "position"]
 
+    def is_best_of(*scope: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*scope).orderBy(preference)) == 1
 
-def _offence_by_cue(cues: Mapping[str, Sequence[str]]) -> Column:
-    matches = (
-        F.when(F.col("phrase").rlike(rf"\b({'|'.join(words)})\b"), offence)
-        for offence, words in cues.items()
-    )
-    return F.coalesce(*matches, F.lit(None).cast("string"))
+    stands_alone = is_best_of("text_id", "part") | F.col("alone").isNotNull() | F.col("over_limit")
+    charging = is_best_of("text_id") | (could_charge & stands_alone)
+    return lookup(clauses, alone, ["id"]).withColumn("charging", charging).where("charging")
 
 
-def _name_groups(phrases: DataFrame, cues: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per group of spellings, its most used phrase and its offence."""
+def _name_by_cues(phrases: DataFrame, cues: Cues) -> DataFrame:
+    """Per group of spellings, its most used phrase and the offence that a ``cue`` gives it."""
     usual = F.max(F.struct("rows", "phrase"))
     cued = F.max(F.when(F.col("cue").isNotNull(), F.struct("rows", "cue")))
     telling = cued["rows"] >= _TELLING_SHARE * usual["rows"]
     return (
-        phrases.withColumn("cue", _offence_by_cue(cues))
+        phrases.withColumn("cue", offence_by_cue("phrase", cues))
         .groupBy("group")
+        .agg(usual["phrase"].alias("usual_wording"), F.when(telling, cued["cue"]).alias("cue"))
+    )
+
+
+def _name_by_similarity(groups: ScratchTable, cues: Cues) -> DataFrame:
+    """Give every group its ``offence``: by cue, else by shared words, else its own wording.
+
+    A word stem weighs by its rarity among groups, and divides that weight between the offences of
+    the cued groups that use it. No two groups are ever compared.
+    """
+    stems = F.array_distinct(F.split(F.regexp_replace("usual_wording", _ENDING, ""), " "))
+    uses = groups.rows.withColumn("barred", ruled_out("usual_wording", cues))
+    uses = materialize(uses.select("group", "cue", "barred", F.explode(stems).alias("stem")))
+    cued = F.col("cue").isNotNull()
+    meanings = (
+        uses.groupBy("stem", "cue")
+        .count()
+        .groupBy("stem")
         .agg(
-            usual["phrase"].alias("usual_wording"),
-            F.when(telling, cued["cue"]).otherwise(usual["phrase"]).alias("offence"),
+            F.log1p(groups.row_count / F.sum("count")).alias("weight"),
+            F.sum(F.when(cued, F.col("count"))).alias("cued_uses"),
+            F.collect_list(F.when(cued, F.struct("cue", "count"))).alias("votes"),
         )
     )
+    share = F.sum(F.expr("weight / all_weight * count / cued_uses")).alias("share")
+    similar = (
+        lookup(uses.where(~cued).drop("cue"), meanings, ["stem"])
+        .withColumn("all_weight", F.sum("weight").over(Window.partitionBy("group")))
+        .select("*", F.inline("votes"))
+        .where(~F.array_contains("barred", F.col("cue")))
+        .groupBy("group", F.col("cue").alias("similar"))
+        .agg(share)
+        .where(F.col("share") >= _SIMILAR_SHARE)
+    )
+    offence = F.coalesce("cue", "similar", "usual_wording").alias("offence")
+    named = groups.rows.join(similar, "group", "left")
+    return named.select("group", "usual_wording", "cue", offence)
 
 
 def charge_wording_groups(
-    spark: SparkSession, source: Source, cues: Mapping[str, Sequence[str]] = OFFENCE_CUES
+    spark: SparkSession, source: Source, cues: Cues = OFFENCE_CUES
 ) -> DataFrame:
-    """Each distinct charge text with its rows, its usual wording and the offence that it means.
+    """Each distinct charge text with its rows, its usual wording and the offences that it means.
 
-    ``speeding`` marks the speeding offence, and ``found_by_keyword`` the texts that the report's
-    test for the word SPEED takes for it. Where the two differ, the report miscounts.
+    ``usual_wording`` and ``offence`` are those of its first charge, and ``all_offences`` lists all
+    with semicolons. ``speeding`` says that one is speeding, and ``found_by_keyword`` that the
+    report's test for the word SPEED takes the text for it. Where they differ, the report miscounts.
     """
     charges = open_table(spark, source, "charges").dropna(subset="charge")
     texts = materialize(charges.groupBy("charge").agg(F.count("*").alias("row_count")))
-    texts = materialize(_offence_phrases(texts))
-    phrases = texts.groupBy("id", "phrase").agg(F.sum("row_count").alias("rows"))
-    spellings = texts.groupBy("id", _letters("phrase").alias("text")).agg(
+    clauses = materialize(_charging_clauses(texts))
+    phrases = clauses.groupBy("id", "phrase").agg(F.sum("row_count").alias("rows"))
+    spellings = clauses.groupBy("id", _letters("phrase").alias("text")).agg(
         F.sum("row_count").alias("weight")
     )
     groups = materialize(group_misspellings(spellings).select("id", "group"))
-    names = groups.join(_name_groups(phrases.join(groups, "id"), cues), "group").drop("group")
-    return lookup(texts, names, ["id"]).select(
+    names = _name_by_similarity(ScratchTable(_name_by_cues(phrases.join(groups, "id"), cues)), cues)
+    by_figures = F.array_compact(F.array("cue", F.lit(SPEEDING)))
+    meant = F.when(F.col("over_limit"), by_figures).otherwise(F.array("offence")).alias("meant")
+    in_order = F.sort_array(F.collect_list(F.struct("part", "position", "usual_wording", meant)))
+    named = lookup(clauses, groups.join(names, "group"), ["id"])
+    per_text = named.groupBy("text_id").agg(in_order.alias("clauses"))
+    offences = F.array_distinct(F.flatten("clauses.meant"))
+    return texts.join(per_text, F.xxhash64("charge") == F.col("text_id")).select(
         "charge",
         "row_count",
-        "usual_wording",
-        "offence",
-        (F.col("offence") == SPEEDING).alias("speeding"),
+        F.col("clauses.usual_wording")[0].alias("usual_wording"),
+        offences[0].alias("offence"),
+        F.array_contains(offences, SPEEDING).alias("speeding"),
         row.mentions_speed().alias("found_by_keyword"),
+        F.array_join(offences, "; ").alias("all_offences"),
     )
 
 
 def charges_with_offence(
-    spark: SparkSession, source: Source, cues: Mapping[str, Sequence[str]] = OFFENCE_CUES
+    spark: SparkSession, source: Source, cues: Cues = OFFENCE_CUES
 ) -> DataFrame:
-    """Every charge row with its offence, so that charges can be counted by what they mean."""
-    offences = materialize(charge_wording_groups(spark, source, cues).select("charge", "offence"))
+    """Every charge row with its offences, so that charges can be counted by what they mean."""
+    added = ["offence", "all_offences", "speeding"]
+    offences = materialize(charge_wording_groups(spark, source, cues).select("charge", *added))
     charges = open_table(spark, source, "charges")
-    return lookup_in_small(charges, offences, ["charge"]).select(*charges.columns, "offence")
+    return lookup_in_small(charges, offences, ["charge"]).select(*charges.columns, *added)

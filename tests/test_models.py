@@ -47,17 +47,34 @@ def test_damage_strength(spark, tables):
     assert_strengths_solve_their_equations(tables, found, tolerance=1e-10)
 
 
-@pytest.mark.parametrize(("dense_makes", "tolerance"), [(10, 1e-10), (2, 1e-5)])
-def test_damage_strength_of_lopsided_makes_by_both_solvers(spark, tmp_path, dense_makes, tolerance):
-    contests = ["AB"] * 2000 + ["BC"] * 300 + ["CD"] * 5 + ["DC"] * 3 + ["XY"]
+def write_contests(folder, contests: list) -> str:
     rows = [
-        (str(crash), make, level)
+        (str(crash), str(make), level)
         for crash, makes in enumerate(contests)
         for make, level in zip(makes, ["NO DAMAGE", "DAMAGED 2"])
     ]
-    folder = write_tables(tmp_path, unit=records("crash_id veh_make_id veh_dmag_scl_1_id", *rows))
-    found = make_damage_strength(spark, folder, dense_makes).collect()
-    assert_strengths_solve_their_equations(folder, found, tolerance)
+    return write_tables(folder, unit=records("crash_id veh_make_id veh_dmag_scl_1_id", *rows))
+
+
+def test_damage_strength_of_lopsided_makes(spark, tmp_path):
+    contests = ["AB"] * 2000 + ["BC"] * 300 + ["CD"] * 5 + ["DC"] * 3 + ["XY"]
+    folder = write_contests(tmp_path, contests)
+    found = make_damage_strength(spark, folder).collect()
+    assert_strengths_solve_their_equations(folder, found, tolerance=1e-10)
+
+
+def test_damage_strength_of_over_a_thousand_makes(spark, tmp_path):
+    folder = write_contests(tmp_path, np.random.default_rng(0).integers(1200, size=(12_000, 2)))
+    found = make_damage_strength(spark, folder).collect()
+    assert len(found) == 1200
+    assert_strengths_solve_their_equations(folder, found, tolerance=1e-10)
+
+
+def test_strengths_that_miss_their_equations_are_not_returned(spark, tmp_path, monkeypatch):
+    solver = f"{make_damage_strength.__module__}.minimise_logistic_loss"
+    monkeypatch.setattr(solver, lambda *_: np.zeros(2))
+    with pytest.raises(ArithmeticError):
+        make_damage_strength(spark, write_contests(tmp_path, ["AB"]))
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"], indirect=True)
@@ -222,12 +239,55 @@ def test_charges_are_grouped_into_offences(spark, tmp_path):
     folder = write_tables(tmp_path, charges=[{"charge": text} for text in [*texts, None]])
     found = charge_wording_groups(spark, folder).drop("usual_wording")
     assert bag(found) == bag(
-        (text, texts.count(text), offence, offence == "SPEEDING", "SPEED" in text)
+        (text, texts.count(text), offence, offence == "SPEEDING", "SPEED" in text, offence)
         for offence, wordings in offences.items()
         for text in wordings
     )
 
 
+def test_every_charge_in_a_text_counts_but_no_remark(spark, tmp_path):
+    # Made-up charges.
+    meanings = {
+        "NO INSURANCE; SPEEDING": "NO INSURANCE; SPEEDING",
+        "85 IN A 55": "SPEEDING",
+        "RECKLESS DRIVING 90 MPH IN A 45 ZONE": "CARELESS DRIVING; SPEEDING",
+        "HELD UP TRAFFIC 20 IN A 65": "HELD UP TRAFFIC",
+        "TAILGATING": "FOLLOWING TOO CLOSELY",
+        "DUI": "DRINK DRIVING",
+        "DUI - TAILGATING - FLED AT HIGH SPEED": "DRINK DRIVING; FOLLOWING TOO CLOSELY",
+        "UNINSURED; DRIVER STATED NOBODY WAS SPEEDING\nRULE 4": "NO INSURANCE",
+        "SUSPENDED LOAD NOT SECURED": "SUSPENDED LOAD NOT SECURED",
+        "SPEEDING, CLOCKED BY RADAR": "SPEEDING",
+        "RADAR CLOCKING": "SPEEDING",
+        "RADAR DETECTOR FITTED": "RADAR DETECTOR FITTED",
+    }
+    folder = write_tables(tmp_path, charges=[{"charge": text} for text in meanings])
+    found = charges_with_offence(spark, folder).select("charge", "all_offences", "speeding")
+    assert bag(found) == bag((text, meant, "SPEEDING" in meant) for text, meant in meanings.items())
+
+
+def test_speeding_is_found_in_wordings_that_no_cue_was_fitted_to(spark, sample, tmp_path):
+    # Made-up charges. Keep the cues independent of these lists; some are meant to be missed.
+    speeding = """EXCEEDING MAXIMUM LAWFUL SPEED, DROVE ABOVE THE SIGNED LIMIT, 47 IN 30,
+        82/60 MPH, FAIL TO REDUCE SPEED AT CURVE, SPEED GREATER THAN PRUDENT, 15 MPH OVER,
+        TRAVELLING FASTER THAN CONDITIONS ALLOW, DRAG RACING ON HIGHWAY, EXCESO DE VELOCIDAD,
+        UNSAFE SPD FOR FOG, SCHOOL ZONE LIMIT EXCEEDED, VIOLATION OF BASIC SPEED LAW, OVER POSTED,
+        TOO HIGH FOR WEATHER, WENT 120 KPH IN AN 80, LEAD FOOT, CAUGHT BY SPEED CAMERA,
+        UNREASONABLE PACE IN TOWN, DID NOT SLOW FOR ROADWORKS"""
+    other = """DAMAGED A SPEED HUMP, STOLE A SPEED SIGN, SPEED LIMITER NOT FITTED,
+        TOO SLOW FOR HIGH SPEED LANE, OVER POSTED LIMIT FOR WEIGHT, ALCOHOL ABOVE THE LIMIT,
+        EXCESSIVE NOISE, EXCEEDED HOURS OF SERVICE, 30 IN A 70 ZONE, 9 RIDERS IN A 5 SEAT CAR,
+        BROKEN SPEEDOMETER, SEAT BELT NOT FASTENED, LOAD TOO HIGH FOR BRIDGE, STOPPED IN FAST LANE,
+        UNSAFE U TURN, NO LAMP ON TEN SPEED BICYCLE, OBSCURED A SPEED LIMIT SIGN, LOST CONTROL,
+        ENTERED CLOSED WORK ZONE, TAG EXPIRED 11/10"""
+    speeding, other = ({text.strip() for text in texts.split(",")} for texts in (speeding, other))
+    texts = [*speeding, *other, *(text for (text,) in fetch(sample, "SELECT charge FROM charges"))]
+    folder = write_tables(tmp_path, charges=[{"charge": text} for text in texts])
+    flagged = {row.charge for row in charge_wording_groups(spark, folder).collect() if row.speeding}
+    assert len(flagged & speeding) >= 0.75 * len(speeding)
+    assert len(flagged & speeding) >= 0.85 * len(flagged & (speeding | other))
+
+
 def test_charge_rows_get_their_offence_from_the_given_cues(spark, tmp_path):
     # Made-up charges, one with a deliberate typo.
     rows = [("1", "LAMP OUT", "DEFECT")] * 3 + [(None, "LMAP OUT", "DEFECT"), ("2", None, None)]
