@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="name and describe every query and job")
     report = commands.add_parser("report", parents=[shared], help="publish the crash report")
     report.add_argument("--analysis", type=int, choices=ANALYSES, help="run only this analysis")
-    report.add_argument("--multiline", action="store_true", help="CSV values hold line breaks")
+    report.add_argument("--many-files", action="store_true", help="write results in parallel")
     run = commands.add_parser("run", parents=[shared], help="run one query or job")
     run.add_argument("name", help="a name that 'list' prints")
     run.add_argument("--format", default="parquet", help="file format of a query's --output")
@@ -94,9 +94,9 @@ def _report(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> N
         parser.error("report needs --output, or an output_path in the configuration")
     spark = _start_session(arguments.conf)
     if arguments.analysis is None:
-        run_report(spark, source, root, multiline=arguments.multiline)
+        run_report(spark, source, root, single_file=not arguments.many_files)
     else:
-        run_analyses(spark, source, root, [arguments.analysis], multiline=arguments.multiline)
+        run_analyses(spark, source, root, [arguments.analysis], single_file=not arguments.many_files)
 
 
 def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:

@@ -4,13 +4,31 @@
 quote was left open. Checking deliveries needs all three, so these expressions work on the text.
 """
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep the matching linear and off the stack however long a field is.
-_INSIDE_QUOTES = r'(?:[^"\\]++|\\["\\]?+)*+'
+
+@dataclass(frozen=True)
+class Dialect:
+    """The characters of a CSV format, named and preset as in Spark's reader."""
+
+    sep: str = ","
+    quote: str = '"'
+    escape: str = "\\"
+
+    @property
+    def inside_quotes(self) -> str:
+        """A pattern for quoted text. Being possessive keeps it linear and off the stack."""
+        quote, escape = re.escape(self.quote), re.escape(self.escape)
+        escaped = quote * 2 if quote == escape else f"{escape}[{quote}{escape}]?+"
+        return f"(?:[^{quote}{escape}]++|{escaped})*+"
+
+
+_INSIDE_QUOTES = Dialect().inside_quotes
 _NEXT_FIELD = rf',((?:"{_INSIDE_QUOTES})?+[^,]*+)'
-_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 
 
 def _unquoted(field: Column) -> Column:
@@ -34,9 +52,19 @@ def field_at(fields: Column, index: Column | int) -> Column:
     return F.nullif(F.get(fields, index), F.lit(""))
 
 
-def has_open_quote(line: Column) -> Column:
+def has_open_quote(line: Column, dialect: Dialect = Dialect()) -> Column:
     """Whether the line ends inside a quoted field."""
-    return line.contains('"') & line.rlike(rf'\A(?:{_CLOSED_FIELD},)*+"{_INSIDE_QUOTES}\z')
+    sep, quote = re.escape(dialect.sep), re.escape(dialect.quote)
+    opened = quote + dialect.inside_quotes
+    closed_field = f"(?>(?:{opened}{quote}|(?!{quote})).*?{sep})"
+    return line.contains(dialect.quote) & line.rlike(rf"(?s)\A{closed_field}*+{opened}\z")
+
+
+def can_close_quote(line: Column, dialect: Dialect = Dialect()) -> Column:
+    """Whether the line could hold the end of a quoted field that an earlier line left open."""
+    sep, quote = re.escape(dialect.sep), re.escape(dialect.quote)
+    closing = rf"\A{dialect.inside_quotes}{quote} *(?:{sep}|\z)"
+    return line.contains(dialect.quote) & line.rlike(closing)
 
 
 def is_blank(line: Column) -> Column:

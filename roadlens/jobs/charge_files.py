@@ -14,7 +14,7 @@ from roadlens.operators.frames import stack
 from roadlens.operators.joins import lookup_in_small
 from roadlens.sources.files import replace_table
 from roadlens.sources.schemas import CHARGE_FIELDS, CHARGE_LINES
-from roadlens.sources.scratch import scratch_folder
+from roadlens.sources.scratch import materialize, scratch_folder
 from roadlens.sources.tables import Source, open_table
 
 
@@ -89,9 +89,14 @@ def csv_delivery_check(spark: SparkSession, source: Source, output: str | None =
     output = output or scratch_folder(spark, "delivery")
     lines = _data_lines(open_table(spark, source, CHARGE_LINES))
     accepted = F.col("verdict") == "accepted"
-    judged = lines.withColumn("verdict", _verdict())
+    judged = lines.withColumn("verdict", _verdict()).select(
+        *("file_id", "line_nbr", "verdict"),
+        F.when(accepted, F.struct(*_charge_fields())).alias("parsed"),
+        F.when(~accepted, F.col("line_text")).alias("line_text"),
+    )
+    judged = materialize(judged)
     tables = {
-        "accepted": judged.where(accepted).select("file_id", "line_nbr", *_charge_fields()),
+        "accepted": judged.where(accepted).select("file_id", "line_nbr", "parsed.*"),
         "quarantine": judged.where(~accepted).select("file_id", "line_nbr", "line_text", "verdict"),
     }
     stored = map_concurrently(

@@ -28,9 +28,7 @@ def control_totals(name: str, table: DataFrame) -> DataFrame:
     )
 
 
-def load_tables(
-    spark: SparkSession, source: Source, output: str | None = None, multiline: bool = False
-) -> DataFrame:
+def load_tables(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the six CSV inputs as Parquet tables and return the control totals of what was stored.
 
     Columns bind by header name and stay text. Nothing is written unless all inputs exist. The
@@ -40,7 +38,7 @@ def load_tables(
     output = output or scratch_folder(spark, "tables")
 
     def load(name: str) -> DataFrame:
-        stored = replace_table(open_raw(spark, source, name, multiline), f"{output}/{name}.parquet")
+        stored = replace_table(open_raw(spark, source, name), f"{output}/{name}.parquet")
         return control_totals(name, stored)
 
     return stack(*map_concurrently(spark, load, TABLES))
@@ -49,7 +47,7 @@ def load_tables(
 def export_csv(table: DataFrame, folder: str, single_file: bool = False) -> DataFrame:
     """Replace a folder with a table as CSV, values trimmed, and return what a recipient reads."""
     write_csv(table, folder, single_file)
-    return read_csv(table.sparkSession, folder, multiline=True, mixed_headers=False)
+    return read_csv(table.sparkSession, folder, mixed_headers=False)
 
 
 def compare_copies(

@@ -23,6 +23,9 @@ from roadlens.operators.ranking import most_frequent, rank_slice, top_k, top_per
 from roadlens.sources.scratch import checkpoint
 from roadlens.sources.tables import Source, open_table, open_tables
 
+# How many colours and licence states analysis 10 admits.
+TOP_COLORS, TOP_STATES = 10, 25
+
 
 def male_death_count(spark: SparkSession, source: Source, more_than: int = 2) -> DataFrame:
     """Analysis 1: the number of male person rows whose own death count exceeds two."""
@@ -47,10 +50,15 @@ def fatal_no_airbag_pairs(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def leading_fatal_makes(pairs: DataFrame, k: int = 5) -> DataFrame:
+    """The result of analysis 3, from the ``matches`` per make."""
+    top = top_k(pairs, k, "matches", "veh_make_id")
+    return top.select(F.col("veh_make_id").alias("VEH_MAKE_ID"))
+
+
 def fatal_no_airbag_makes(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
     """Analysis 3: the makes most often in a crash where someone died and no airbag deployed."""
-    top = top_k(fatal_no_airbag_pairs(spark, source), k, "matches", "veh_make_id")
-    return top.select(F.col("veh_make_id").alias("VEH_MAKE_ID"))
+    return leading_fatal_makes(fatal_no_airbag_pairs(spark, source), k)
 
 
 def licensed_hit_and_run_count(spark: SparkSession, source: Source) -> DataFrame:
@@ -72,10 +80,15 @@ def states_without_females(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def leading_state(people: DataFrame) -> DataFrame:
+    """The result of analysis 5, from the ``person_count`` per state."""
+    top = top_k(people, 1, "person_count", "drvr_lic_state_id")
+    return top.toDF("DRVR_LIC_STATE_ID", "accident_count")
+
+
 def top_state_without_females(spark: SparkSession, source: Source) -> DataFrame:
     """Analysis 5: the licence state with the most people in crashes that involve no female."""
-    top = top_k(states_without_females(spark, source), 1, "person_count", "drvr_lic_state_id")
-    return top.toDF("DRVR_LIC_STATE_ID", "accident_count")
+    return leading_state(states_without_females(spark, source))
 
 
 def casualties_by_make(spark: SparkSession, source: Source) -> DataFrame:
@@ -112,10 +125,22 @@ def style_ethnicity_pairs(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def leading_ethnicities(pairs: DataFrame) -> DataFrame:
+    """The result of analysis 7, from the ``matches`` per body style and ethnic group."""
+    top = top_per_group(pairs, "veh_body_styl_id", "matches")
+    return top.drop("matches").toDF("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
+
+
 def top_ethnicity_by_body_style(spark: SparkSession, source: Source) -> DataFrame:
     """Analysis 7: the most frequent ethnic group in the crashes of each body style, ties kept."""
-    top = top_per_group(style_ethnicity_pairs(spark, source), "veh_body_styl_id", "matches")
-    return top.drop("matches").toDF("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
+    return leading_ethnicities(style_ethnicity_pairs(spark, source))
+
+
+def leading_zips(pairs: DataFrame, k: int = 5) -> DataFrame:
+    """The result of analysis 8, from the ``matches`` per ZIP code."""
+    return top_k(pairs, k, "matches", "drvr_zip").select(
+        F.col("drvr_zip").alias("DRVR_ZIP"), F.col("matches").cast("bigint").alias("CRASH_COUNT")
+    )
 
 
 def alcohol_crash_zips(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
@@ -126,9 +151,7 @@ def alcohol_crash_zips(spark: SparkSession, source: Source, k: int = 5) -> DataF
         units.where(row.is_listed_car()).select("crash_id"),
         persons.where(row.alcohol_positive()).select("crash_id", "drvr_zip").dropna(),
     )
-    return top_k(pairs, k, "matches", "drvr_zip").select(
-        F.col("drvr_zip").alias("DRVR_ZIP"), F.col("matches").cast("bigint").alias("CRASH_COUNT")
-    )
+    return leading_zips(pairs, k)
 
 
 def insured_severe_crashes(spark: SparkSession, source: Source) -> DataFrame:
@@ -139,8 +162,24 @@ def insured_severe_crashes(spark: SparkSession, source: Source) -> DataFrame:
     return severe.join(harmless, "crash_id").toDF("CRASH_ID")
 
 
+def leading_speeding_makes(cells: DataFrame, k: int = 5, colors: int = TOP_COLORS) -> DataFrame:
+    """The result of analysis 10, from the ``pairs`` and ``triples`` per make and colour."""
+    color_pairs = cells.groupBy("veh_color_id").agg(F.sum("pairs").alias("pairs"))
+    makes = (
+        cells.where(F.col("triples") > 0)
+        .join(top_values(color_pairs, colors, "pairs", "veh_color_id"), "veh_color_id", "left_semi")
+        .groupBy("veh_make_id")
+        .agg(F.sum("triples").cast("bigint").alias("count"))
+    )
+    return top_k(makes, k, "count", "veh_make_id").toDF("VEH_MAKE_ID", "count")
+
+
 def speeding_makes(
-    spark: SparkSession, source: Source, k: int = 5, colors: int = 10, states: int = 25
+    spark: SparkSession,
+    source: Source,
+    k: int = 5,
+    colors: int = TOP_COLORS,
+    states: int = TOP_STATES,
 ) -> DataFrame:
     """Analysis 10: the makes with the most (speeding charge, licensed person, vehicle) triples.
 
@@ -173,11 +212,4 @@ def speeding_makes(
             F.sum(F.when(F.col("speeding") > 0, triples)).alias("triples"),
         )
     )
-    color_pairs = cells.groupBy("veh_color_id").agg(F.sum("pairs").alias("pairs"))
-    makes = (
-        cells.where(F.col("triples") > 0)
-        .join(top_values(color_pairs, colors, "pairs", "veh_color_id"), "veh_color_id", "left_semi")
-        .groupBy("veh_make_id")
-        .agg(F.sum("triples").cast("bigint").alias("count"))
-    )
-    return top_k(makes, k, "count", "veh_make_id").toDF("VEH_MAKE_ID", "count")
+    return leading_speeding_makes(cells, k, colors)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators.frames import local_table
-from roadlens.sources.filesystem import find
+from roadlens.sources.filesystem import find, stored_bytes
 
 
 @dataclass(frozen=True)
@@ -13,12 +13,13 @@ class BatchTable:
     """A folder with one ``batch=<number>`` partition per write.
 
     A batch counts only once Spark has marked it with ``_SUCCESS``, so readers never see a write
-    that stopped halfway, and the job simply writes that batch again.
+    that stopped halfway, and the job simply writes that batch again. Without a ``schema`` the table
+    can be read only once it has a batch.
     """
 
     spark: SparkSession
     path: str
-    schema: str
+    schema: str | None
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, in order."""
@@ -37,9 +38,19 @@ class BatchTable:
     def read(self, batches: list[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all that are complete now."""
         batches = self.batches() if batches is None else batches
-        if not batches:
-            return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
+        if batches:
+            return self.spark.read.load(list(map(self._folder, batches)), "parquet", self.schema)
+        if self.schema is None:
+            raise FileNotFoundError(f"Nothing has been stored in {self.path} yet")
+        return local_table(self.spark, [], self.schema)
+
+    def read_last(self) -> DataFrame:
+        """The rows of the last complete batch, for a table whose batches are whole versions."""
+        return self.read(self.batches()[-1:])
+
+    def size(self, batches: list[int]) -> int:
+        """The bytes that the given batches take up."""
+        return sum(stored_bytes(self.spark, self._folder(batch)) for batch in batches)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"

@@ -5,11 +5,12 @@ from collections import defaultdict
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadlens.concurrency import map_concurrently
+from roadlens.functions.csv_lines import Dialect, can_close_quote, has_open_quote, is_blank
 from roadlens.operators.frames import local_table, stack
-from roadlens.sources.filesystem import find, first_line, qualified
+from roadlens.sources.filesystem import find, qualified
 from roadlens.sources.scratch import scratch_folder
 
 _MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -20,40 +21,62 @@ def read_csv(
     spark: SparkSession,
     path: str,
     header: bool = True,
-    multiline: bool = False,
+    multiline: bool | None = None,
     mixed_headers: bool = True,
     **options: str,
 ) -> DataFrame:
     """Read a CSV file, folder or glob with every column as text.
 
     Empty fields and fields missing from a short line are null; extra fields are dropped. Without
-    a ``header`` the columns are ``_c0``, ``_c1`` and so on. ``multiline`` allows line breaks
-    inside quotes, at the price that Spark can no longer split one file between tasks. Other
-    ``options`` go to Spark's reader, such as ``escape='"'`` for files that double their quotes.
+    a ``header`` the columns are ``_c0``, ``_c1`` and so on. Other ``options`` go to Spark's reader,
+    such as ``escape='"'`` for files that double their quotes.
 
-    Spark binds every file by position to the header of one of them. With ``mixed_headers`` the
-    first line of each file is looked up, so that each binds by its own header. Turning that off
-    saves one small read per file; a file with a different header then fails the job.
+    The executors first look the files over as plain text. Each file then binds by its own header,
+    and only files with a line break inside quotes are parsed as ``multiline``, which keeps Spark
+    from splitting them between tasks. Stating ``multiline`` and turning ``mixed_headers`` off saves
+    that pass; a file with a different header then fails the job.
     """
-    reader = spark.read.options(header=header, multiLine=multiline, **options)
-    if not header:
-        return reader.csv(path)
-    if not mixed_headers:
-        return reader.csv(path, enforceSchema=False)
-    layouts = _files_by_header(spark, path)
-    if len(layouts) <= 1:
-        return reader.csv(path)
-    return stack(*(reader.csv(files) for files in layouts))
+    mixed_headers = header and mixed_headers
 
+    def read(files: str | list[str], has_breaks: bool) -> DataFrame:
+        whole_files = has_breaks if multiline is None else multiline
+        reader = spark.read.options(header=header, multiLine=whole_files, **options)
+        return reader.csv(files, enforceSchema=mixed_headers or not header)
 
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    files = sorted(unquote(uri) for uri in spark.read.text(path).inputFiles())
-    headers = map_concurrently(spark, lambda file: first_line(spark, file), files, threads=32)
     layouts = defaultdict(list)
-    for header, file in zip(headers, files):
-        if header is not None:
-            layouts[header].append(_GLOB_CHARACTER.sub(r"\\\1", file))
-    return list(layouts.values())
+    if multiline is None or mixed_headers:
+        stated = {name: options[name] for name in ("sep", "quote", "escape") if options.get(name)}
+        for file, first_line, has_breaks in _look_over(spark, path, Dialect(**stated)):
+            layouts[mixed_headers and first_line, has_breaks].append(file)
+    if len(layouts) <= 1:
+        return read(path, any(has_breaks for _, has_breaks in layouts))
+    return stack(*(read(files, has_breaks) for (_, has_breaks), files in layouts.items()))
+
+
+def _look_over(spark: SparkSession, path: str, dialect: Dialect) -> list[tuple[str, int, bool]]:
+    """Per file with content: its path, a hash of its first line, and whether records span lines.
+
+    A record that spans lines has one that closes its quote for every one or two that look open.
+    Lines that were merely cut short have none, and must not swallow the lines after them.
+    """
+    line = F.col("value")
+    in_first_block = F.col("_metadata.file_block_start") == 0
+    lines = spark.read.text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.when(in_first_block, F.monotonically_increasing_id()).alias("position"),
+    )
+    opening = F.count_if(has_open_quote(line, dialect))
+    closing = F.count_if(can_close_quote(line, dialect))
+    files = (
+        lines.where(~is_blank(line))
+        .groupBy("file")
+        .agg(F.min_by(F.xxhash64(line), "position"), opening.between(1, 2 * closing))
+    )
+    return [
+        (_GLOB_CHARACTER.sub(r"\\\1", unquote(uri)), first_line, has_breaks)
+        for uri, first_line, has_breaks in sorted(files.collect())
+    ]
 
 
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
@@ -93,7 +116,7 @@ def read_files(
     always read as text, named by its header.
     """
     if file_format == "csv":
-        return read_csv(spark, path, multiline=True)
+        return read_csv(spark, path)
     return spark.read.load(path, format=file_format, schema=schema)
 
 
@@ -126,6 +149,18 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     writer.parquet(path, mode="overwrite", partitionBy=column)
 
 
+def append_partitioned(rows: DataFrame, path: str, column: str) -> None:
+    """Add ``rows`` to a Parquet table that is partitioned by a column, keeping what it holds."""
+    rows.hint("rebalance", column).write.parquet(path, mode="append", partitionBy=column)
+
+
+def replace_partitioned_table(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Store ``rows`` as the whole Parquet table at ``path``, a folder per value, and open it."""
+    writer = _replacing(rows.hint("rebalance", column), path)
+    writer.option("partitionOverwriteMode", "static").parquet(path, partitionBy=column)
+    return read_files(rows.sparkSession, path, "parquet", rows.schema)
+
+
 def open_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table that a job keeps, empty if nothing has been written to it yet."""
     if not find(spark, path):

@@ -37,6 +37,12 @@ class TemporaryFolder:
         self._filesystem.cancelDeleteOnExit(self._location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     filesystem, location = _resolve(spark, path)

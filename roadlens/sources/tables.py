@@ -38,11 +38,8 @@ def require_tables(spark: SparkSession, source: Source, names: Iterable[str]) ->
             raise FileNotFoundError(f"The input for the table {name!r} is missing: {location}")
 
 
-def open_raw(spark: SparkSession, source: Source, name: str, multiline: bool = False) -> DataFrame:
-    """A table with lower-case column names and its values as stored.
-
-    ``multiline`` allows line breaks inside quoted CSV values.
-    """
+def open_raw(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """A table with lower-case column names and its values as stored."""
     location = locate(source, name)
     if isinstance(location, DataFrame):
         table = location
@@ -51,7 +48,7 @@ def open_raw(spark: SparkSession, source: Source, name: str, multiline: bool = F
     elif name == CHARGE_LINES:
         table = read_numbered_lines(spark, location)
     else:
-        table = read_csv(spark, location, multiline=multiline)
+        table = read_csv(spark, location)
     names = [column.lower() for column in table.columns]
     return table if names == table.columns else table.toDF(*names)
 

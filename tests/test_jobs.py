@@ -21,7 +21,7 @@ def test_loading_loses_nothing_and_replaces_earlier_tables(spark, awkward, tmp_p
     inputs = {name: str(tmp_path / name) for name in TABLES}
     for name, table in originals.items():
         write_files(table.select([c.upper() for c in sorted(table.columns)]), inputs[name], "csv")
-    totals = storage.load_tables(spark, inputs, output, multiline=True).collect()
+    totals = storage.load_tables(spark, inputs, output).collect()
     for name, table in originals.items():
         expected = [[value or None for value in row] for row in table.collect()]
         assert bag(open_table(spark, output, name).select(table.columns)) == bag(expected)

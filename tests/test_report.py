@@ -2,13 +2,14 @@
 
 import logging
 import re
+from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from roadlens.jobs import report
 from roadlens.plain_sql import sql_for
-from roadlens.plans import drilldown, questions
+from roadlens.plans import drilldown, questions, tallies
 from tests.seven_crashes import CSV, REPORT, read_report, write_inputs
 from tests.tables import assert_matches_sql, bag, fetch
 
@@ -57,6 +58,24 @@ def test_results_from_stored_tables(spark, awkward, root):
         assert_matches_sql(result, awkward, sql_for(report.ANALYSES[number].compute))
 
 
+def test_the_shared_tallies_with_a_hot_crash_that_is_merged_first(spark, awkward, monkeypatch):
+    monkeypatch.setattr(tallies, "find_hot_keys", partial(tallies.find_hot_keys, piece_rows=50))
+    for number, result in report.run_report(spark, awkward, None).items():
+        assert_matches_sql(result, awkward, sql_for(report.ANALYSES[number].compute))
+
+
+def test_a_long_answer_is_reported_whole(spark):
+    answer = report.answer(7, spark.range(300).selectExpr("id", "'GROUP A'"))
+    assert answer.split("; ") == [f"{style} = GROUP A" for style in range(300)]
+
+
+def test_a_line_break_inside_a_value_changes_no_answer(spark, inputs, root):
+    inputs["unit"].write_text(CSV["unit"].replace(",RED,", ',"DARK\nRED",'))
+    inputs["charges"].write_text(CSV["charges"].replace("UNSAFE SPEED", '"UNSAFE\nSPEED"'))
+    report.crash_report(spark, inputs, str(root))
+    assert read_report(root) == REPORT
+
+
 def test_empty_results_keep_their_header(spark, empty, root):
     report.run_report(spark, empty, str(root))
     assert read_report(root) == {

@@ -43,7 +43,7 @@ def test_csv_export_trims_and_replaces(spark, texts, tmp_path):
     write_csv(texts, str(tmp_path), single_file=True)
     assert len(list(tmp_path.glob("*.csv"))) == 1
     trimmed = [[(text or "").strip(" \r\n") or None] * 2 for text in TEXTS]
-    assert bag(read_csv(spark, str(tmp_path), multiline=True)) == bag(trimmed)
+    assert bag(read_csv(spark, str(tmp_path))) == bag(trimmed)
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
@@ -72,6 +72,24 @@ def test_another_csv_dialect(spark, tmp_path):
     assert read_csv(spark, str(tmp_path), sep=";", escape='"').collect() == [("1", '6" PIPE; BENT')]
 
 
+def test_only_files_with_quoted_line_breaks_are_read_whole(spark, setting, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", 2000)
+    (tmp_path / "large.csv").write_text("ID,PROPERTY\n" + '1,"POLE, \\"BENT\\""\n' * 1000)
+    (tmp_path / "breaks.csv").write_text('ID,PROPERTY\n2,"FENCE\nAND GATE"\n')
+    # A made-up line that was cut short, which must not swallow the next one.
+    (tmp_path / "cut.csv").write_text('ID,PROPERTY\n3,"WALL, CR\n4,"SIGN, POST"\n')
+    rows = read_csv(spark, str(tmp_path))
+    others = [("2", "FENCE\nAND GATE"), ("3", "WALL, CR"), ("4", "SIGN, POST")]
+    assert bag(rows) == bag([("1", 'POLE, "BENT"')] * 1000 + others)
+    assert len(bag(rows.where("id = '1'").selectExpr("spark_partition_id()"))) >= 8
+
+
+def test_line_breaks_are_found_in_another_dialect(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('ID;PROPERTY;NOTE\n1;"6""\nPIPE\\";x\n')
+    rows = read_csv(spark, str(tmp_path), sep=";", escape='"')
+    assert rows.collect() == [("1", '6"\nPIPE\\', "x")]
+
+
 def test_each_file_binds_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\nID,CHARGE\n1,A\n")
     (tmp_path / "b [new] 100%.csv").write_text("\ncharge,id\nB,2\n")
