@@ -1,15 +1,19 @@
 """Tables kept up to date from monthly deliveries of new and corrected vehicle reports.
 
-A delivery is the rows of ``unit`` received in one calendar month. If the table is partitioned by
-that month's first day, as ``received_month``, a step reads only its own deliveries' folders.
+A delivery is the rows of ``unit`` received in one calendar month. A step filters on that range of
+times, or reads only its own folders if the table is partitioned by the month's first day, as
+``received_month``.
 
-Each job notes under its ``output`` folder which deliveries it has finished, and a later run takes
-up only the others. Deliveries are applied several at a time, which bounds the work that a stop can
-undo without paying for one pass over the stored table per month when there is a backlog.
+Each job notes under its ``output`` folder a checksum of every delivery that it has taken in, and a
+later run takes up the months whose rows differ from all noted ones. Stored rows are only ever added
+to, so the source may drop finished deliveries and still send late rows for their months.
 """
 
+import hashlib
+import operator
 from collections.abc import Iterator
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +23,7 @@ from roadlens.functions.numbers import casualties
 from roadlens.functions.times import month_of
 from roadlens.operators.frames import stack
 from roadlens.sources.batch_table import BatchTable
-from roadlens.sources.files import open_stored, replace_partitions
+from roadlens.sources.files import append_partitioned, open_stored, replace_partitions
 from roadlens.sources.filesystem import find, touch
 from roadlens.sources.schemas import VEHICLE_KEY
 from roadlens.sources.scratch import scratch_folder
@@ -37,51 +41,57 @@ _REPORTS = (
     "tot_injry_cnt string, death_cnt string, received_ts timestamp_ntz"
 )
 _REPORT_COLUMNS = [field.split()[0] for field in _REPORTS.split(",")]
-_VERSIONS = (
-    "crash_id string, unit_nbr string, veh_make_id string, casualties bigint, received_month date"
-)
+_VERSIONS = f"{_REPORTS}, received_month date"
 _TOTALS = "veh_make_id string, unit_count bigint, casualties bigint, received_month date"
 
 
+def _noted(spark: SparkSession, folder: str) -> set[str]:
+    """The names of the markers in a folder, each ``<month>_<checksum>``."""
+    return {path.rpartition("/")[2] for path in find(spark, f"{folder}/*_*")}
+
+
+def _arrived_in(months: list[Month]) -> Column:
+    """A test of ``received_ts`` by ranges, which the scan can use, unlike a test of its month."""
+    numbers = {12 * month.year + month.month - 1 for month in months if month}
+    turns = sorted(numbers ^ {number + 1 for number in numbers})
+    edges = [F.lit(f"{turn // 12:04}-{turn % 12 + 1:02}").cast("timestamp_ntz") for turn in turns]
+    time = F.col("received_ts")
+    ranges = [(time >= start) & (time < end) for start, end in zip(edges[::2], edges[1::2])]
+    return reduce(operator.or_, ranges + [time.isNull()] * (None in months))
+
+
+def _filed_under(months: list[Month]) -> Column:
+    month = F.col("received_month")
+    return month.isin(list(filter(None, months))) | (month.isNull() & F.lit(None in months))
+
+
 class _Deliveries:
-    """The monthly deliveries, in a table or finished earlier, and a folder of markers for those.
+    """The monthly deliveries in a table, and a folder of markers for those that are finished.
 
-    A marker is named after its month and number of rows, so a month that has grown since, such as
-    the running one, is unfinished again. If ``cumulative``, the name also has the number of rows
-    before the month, which makes all months after a grown one unfinished too.
+    A marker holds a checksum of the month's rows that ignores their order. Any row added or changed
+    since, as in the running month, makes the month unfinished again.
     """
 
-    def __init__(self, units: DataFrame, folder: str, cumulative: bool = False):
-        if "received_month" not in units.columns:
+    def __init__(self, units: DataFrame, folder: str):
+        self._partitioned = "received_month" in units.columns
+        if not self._partitioned:
             units = units.withColumn("received_month", month_of("received_ts"))
         self._spark, self._units, self._folder = units.sparkSession, units, folder
-        noted = {path.rpartition("/")[2] for path in find(self._spark, f"{folder}/*_rows=*")}
-        # A month that has left the table keeps the largest size noted for it.
-        sizes = dict(sorted(map(self._parse, noted), key=lambda marker: marker[1]))
-        sizes.update(units.groupBy("received_month").count().collect())
-        self.months = sorted(sizes, key=lambda month: month or date.min)
-        self._markers, rows_before = {}, 0
-        for month in self.months:
-            suffix = f"_before={rows_before}" if cumulative else ""
-            self._markers[month] = f"{month or _UNDATED}_rows={sizes[month]}{suffix}"
-            rows_before += sizes[month]
-        self.unfinished = [month for month in self.months if self._markers[month] not in noted]
-
-    @staticmethod
-    def _parse(marker: str) -> tuple[Month, int]:
-        month, rows = marker.split("_")[:2]
-        return None if month == _UNDATED else date.fromisoformat(month), int(rows.split("=")[1])
+        # The hash skips nulls, so it is told which values are null.
+        cells = [F.struct(F.isnull(column), column) for column in sorted(units.columns)]
+        checksum = F.sum(F.xxhash64(*cells).cast("decimal(28,0)"))
+        sums = units.groupBy("received_month").agg(checksum).collect()
+        self._markers = {month: f"{month or _UNDATED}_{total}" for month, total in sums}
+        noted = _noted(self._spark, folder)
+        unfinished = (month for month, marker in self._markers.items() if marker not in noted)
+        self.unfinished = sorted(unfinished, key=lambda month: month or date.min)
 
     def finish(self, months: list[Month]) -> None:
         for month in months:
             touch(self._spark, f"{self._folder}/{self._markers[month]}")
 
     def rows(self, months: list[Month]) -> DataFrame:
-        month = F.col("received_month")
-        wanted = month.isin([value for value in months if value])
-        if None in months:
-            wanted |= month.isNull()
-        return self._units.where(wanted)
+        return self._units.where(_filed_under(months) if self._partitioned else _arrived_in(months))
 
 
 def _steps(months: list[Month], size: int) -> Iterator[list[Month]]:
@@ -93,27 +103,53 @@ def _latest_reports(reports: DataFrame, *per: str) -> DataFrame:
     return latest.select(*VEHICLE_KEY, *per, "latest.*").select(*_REPORT_COLUMNS, *per)
 
 
-def _report_table(spark: SparkSession, output: str) -> BatchTable:
-    return BatchTable(spark, f"{output}/reports", _REPORTS)
+def _report_tables(spark: SparkSession, output: str) -> tuple[BatchTable, BatchTable, list[int]]:
+    """The log of merges, its compactions, and the merges since the last compaction.
+
+    Compaction ``n`` holds the current reports as of merge ``n``.
+    """
+    log = BatchTable(spark, f"{output}/reports", _REPORTS)
+    compacted = BatchTable(spark, f"{output}/compacted", _REPORTS)
+    covered = max(compacted.batches(), default=-1)
+    return log, compacted, [batch for batch in log.batches() if batch > covered]
 
 
 def merge_reports(reports: DataFrame, output: str) -> None:
     """Merge vehicle reports into the table of current reports under ``output``.
 
-    Only the inserts and updates are written, as a new batch: the reports that no stored one equals
-    or beats. The table is never rewritten, and order or repetition of merges does not matter.
+    The reports are logged without reading the table, and take effect when it is read or compacted.
+    Order or repetition of merges does not matter.
     """
-    table = _report_table(reports.sparkSession, output)
-    incoming = _latest_reports(reports.dropna(subset=VEHICLE_KEY))
-    stored = table.read().select(*VEHICLE_KEY, F.struct(*PRECEDENCE).alias("stored"))
-    same_vehicle = [incoming[column] == stored[column] for column in VEHICLE_KEY]
-    not_newer = F.struct(*PRECEDENCE) <= stored["stored"]
-    table.append(incoming.join(stored, [*same_vehicle, not_newer], "left_anti"))
+    log, _, _ = _report_tables(reports.sparkSession, output)
+    log.append(_latest_reports(reports.dropna(subset=VEHICLE_KEY)))
 
 
 def read_current_units(spark: SparkSession, output: str) -> DataFrame:
     """The current report of each vehicle in the table under ``output``."""
-    return _latest_reports(_report_table(spark, output).read())
+    log, compacted, recent = _report_tables(spark, output)
+    stored, merged = compacted.read_last(), log.read(recent)
+    if not recent:
+        return stored
+    contested = stack(merged, stored.join(merged, VEHICLE_KEY, "left_semi"))
+    return stack(stored.join(merged, VEHICLE_KEY, "left_anti"), _latest_reports(contested))
+
+
+def compact_current_units(spark: SparkSession, output: str, min_growth: float = 0.25) -> None:
+    """Store the current reports whole, once recent merges add ``min_growth`` of the table's size.
+
+    Waiting for that keeps the cost of all compactions in proportion to the deliveries.
+    """
+    log, compacted, recent = _report_tables(spark, output)
+    if recent and log.size(recent) >= min_growth * compacted.size(compacted.batches()[-1:]):
+        compacted.write(read_current_units(spark, output), recent[-1])
+
+
+def _set_aside(deliveries: _Deliveries, path: str) -> None:
+    """Add the keyless rows that the table lacks, each as often as one delivery has it."""
+    keyless = deliveries.rows(deliveries.unfinished).where("crash_id IS NULL OR unit_nbr IS NULL")
+    stored = open_stored(keyless.sparkSession, path, keyless.schema.toDDL())
+    known = stored.where(_filed_under(deliveries.unfinished)).select(keyless.columns)
+    append_partitioned(keyless.exceptAll(known), path, "received_month")
 
 
 def current_units_upsert(
@@ -121,16 +157,17 @@ def current_units_upsert(
 ) -> DataFrame:
     """Merge the deliveries not yet merged and return the latest report of each vehicle.
 
-    Rows that lack a crash id or a vehicle number are kept in the table ``set_aside``.
+    Rows that lack a crash id or a vehicle number are kept in the table ``set_aside``. A stop undoes
+    at most one step of ``months_per_step`` deliveries.
     """
     output = output or scratch_folder(spark, "current-units")
     deliveries = _Deliveries(open_table(spark, source, "unit"), f"{output}/merged")
     if deliveries.unfinished:
-        keyless = deliveries.rows(deliveries.unfinished).where(F.concat(*VEHICLE_KEY).isNull())
-        replace_partitions(keyless, f"{output}/set_aside", "received_month")
+        _set_aside(deliveries, f"{output}/set_aside")
     for months in _steps(deliveries.unfinished, months_per_step):
         merge_reports(deliveries.rows(months), output)
         deliveries.finish(months)
+    compact_current_units(spark, output)
     return read_current_units(spark, output)
 
 
@@ -150,7 +187,8 @@ def _changes(versions: DataFrame, months: list[date]) -> DataFrame:
         )
 
     return (
-        stack(new, replaced)
+        _latest_reports(stack(new, replaced), "received_month")
+        .withColumn("casualties", F.coalesce(casualties(), F.lit(0)))
         .withColumn("taken_back", F.lag(entry(-1)).over(history))
         .where(month >= months[0])
         .select(month, F.inline(F.array(entry(1), "taken_back")))
@@ -172,6 +210,16 @@ def _running_totals(changes: DataFrame, months: list[date]) -> DataFrame:
     )
 
 
+def _month_states(stored_deliveries: set[str]) -> dict[date, str]:
+    """For each month in order, a marker that changes when it or an earlier month gets new rows."""
+    states, so_far = {}, hashlib.sha256()
+    for marker in sorted(stored_deliveries):
+        so_far.update(marker.encode())
+        month = date.fromisoformat(marker.partition("_")[0])
+        states[month] = f"{month}_{so_far.hexdigest()}"
+    return states
+
+
 def incremental_make_casualties(
     spark: SparkSession, source: Source, output: str | None = None, months_per_step: int = 12
 ) -> DataFrame:
@@ -179,28 +227,32 @@ def incremental_make_casualties(
 
     The job stores each vehicle's last version of each month. A month's totals are those of the
     month before, plus its versions, less the ones they replace, so earlier months are neither
-    recomputed nor changed. Returns the totals of all months for the known makes.
+    recomputed nor changed. Late rows join their month's stored versions, and the totals are then
+    redone from that month on. Returns the totals of all months for the known makes.
     """
     output = output or scratch_folder(spark, "make-casualties")
     versions_path, totals_path = f"{output}/versions", f"{output}/totals"
     units = open_table(spark, source, "unit").dropna(subset=[*VEHICLE_KEY, "received_ts"])
-    deliveries = _Deliveries(units, f"{output}/applied", cumulative=True)
+    used = [column for column in units.columns if column in (*_REPORT_COLUMNS, "received_month")]
+    deliveries = _Deliveries(units.select(used), f"{output}/stored")
     for months in _steps(deliveries.unfinished, months_per_step):
-        versions = _latest_reports(deliveries.rows(months), "received_month").select(
-            *VEHICLE_KEY,
-            "veh_make_id",
-            F.coalesce(casualties(), F.lit(0)).alias("casualties"),
-            "received_month",
-        )
-        replace_partitions(versions, versions_path, "received_month")
-        previous = max((month for month in deliveries.months if month < months[0]), default=None)
+        versions = _latest_reports(deliveries.rows(months), "received_month")
+        append_partitioned(versions, versions_path, "received_month")
+        deliveries.finish(months)
+
+    states = _month_states(_noted(spark, f"{output}/stored"))
+    applied = _noted(spark, f"{output}/applied")
+    outdated = [month for month, state in states.items() if state not in applied]
+    for months in _steps(outdated, months_per_step):
+        previous = max((month for month in states if month < months[0]), default=None)
         opening = open_stored(spark, totals_path, _TOTALS).where(
             F.col("received_month") == F.lit(previous)
         )
         changes = _changes(open_stored(spark, versions_path, _VERSIONS), months)
         totals = _running_totals(stack(opening, changes), months)
         replace_partitions(totals, totals_path, "received_month")
-        deliveries.finish(months)
+        for month in months:
+            touch(spark, f"{output}/applied/{states[month]}")
     return (
         open_stored(spark, totals_path, _TOTALS)
         .where(row.has_make() & (F.col("unit_count") > 0))

@@ -1,5 +1,6 @@
 """Monthly deliveries applied in steps, out of order, twice, and after a stop."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -81,12 +82,17 @@ def test_deliveries_can_be_partitions_of_the_table(spark, awkward, tmp_path, job
 def test_the_order_of_merges_does_not_matter(spark, awkward, tmp_path):
     units = open_table(spark, awkward, "unit")
     for part in ("month(received_ts) > 3", "received_ts IS NULL", "month(received_ts) <= 3"):
+        monthly.compact_current_units(spark, str(tmp_path), min_growth=0)
         monthly.merge_reports(units.where(part), str(tmp_path))
-    monthly.merge_reports(units, str(tmp_path))
-    assert spark.read.parquet(f"{tmp_path}/reports/batch=3").isEmpty()
     current = monthly.read_current_units(spark, str(tmp_path))
     assert_matches_sql(current, awkward, sql_for(current_units_upsert))
 
+    monthly.merge_reports(units, str(tmp_path))
+    monthly.compact_current_units(spark, str(tmp_path))
+    compacted = monthly.read_current_units(spark, str(tmp_path))
+    assert bag(compacted) == bag(current)
+    assert all("/compacted/batch=3/" in file for file in compacted.inputFiles())
+
 
 def test_rows_without_a_key_are_set_aside(spark, awkward, tmp_path):
     current_units_upsert(spark, awkward, str(tmp_path), months_per_step=4)
@@ -109,3 +115,47 @@ def test_a_correction_is_taken_back_without_touching_earlier_months(spark, tmp_p
         [(january, "A", 2, 6), (january, "B", 1, 3), (march, "A", 1, 3), (march, "C", 2, 2)]
     )
     assert january_files < data_files(output)
+
+
+def delivery(spark, folder, *rows: tuple) -> dict:
+    """A source of only these (crash, make, injuries, month, day)."""
+    columns = "crash_id unit_nbr veh_make_id tot_injry_cnt death_cnt received_ts"
+    reports = [(crash, "1", make, n, "0", datetime(2022, *day)) for crash, make, n, *day in rows]
+    return {"unit": spark.read.parquet(str(add_file(folder, "unit", records(columns, *reports))))}
+
+
+def test_another_delivery_of_the_same_size_is_merged_and_nothing_set_aside_is_lost(spark, tmp_path):
+    first = [("1", "A", "1", 1, 5), ("2", "A", "1", 1, 5), (None, "EARLY", "0", 1, 5)]
+    second = [("1", "B", "1", 1, 9), ("3", "C", "1", 1, 9), (None, "LATE", "0", 1, 9)]
+    for rows in (first, second):
+        current = current_units_upsert(spark, delivery(spark, tmp_path, *rows), f"{tmp_path}/out")
+    assert bag(current.select("crash_id", "veh_make_id")) == bag(["1B", "2A", "3C"])
+    current_units_upsert(spark, delivery(spark, tmp_path, *first, *second), f"{tmp_path}/out")
+    set_aside = spark.read.parquet(f"{tmp_path}/out/set_aside").select("veh_make_id")
+    assert bag(set_aside) == bag([("EARLY",), ("LATE",)])
+
+
+def test_late_rows_join_an_archived_month_despite_a_stop(spark, tmp_path, monkeypatch):
+    job, output = incremental_make_casualties, f"{tmp_path}/out"
+    first = [("1", "A", "1", 1, 5), ("2", "A", "1", 1, 5), ("3", "C", "7", 2, 1)]
+    job(spark, delivery(spark, tmp_path, *first), output)
+    # As many January rows as before: one that a stored row beats, and one that February replaces.
+    late = delivery(spark, tmp_path, ("1", "X", "9", 1, 2), ("3", "B", "1", 1, 9))
+
+    def stop(*_) -> None:
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(monthly, "replace_partitions", stop)
+        job(spark, late, output)
+    january, february = date(2022, 1, 1), date(2022, 2, 1)
+    assert bag(job(spark, delivery(spark, tmp_path), output)) == bag(
+        [(january, "A", 2, 2), (january, "B", 1, 1), (february, "A", 2, 2), (february, "C", 1, 7)]
+    )
+
+
+def test_a_step_pushes_its_range_of_times_into_the_scan(spark, awkward, monkeypatch, capsys):
+    monkeypatch.setattr(monthly, "merge_reports", lambda reports, _output: reports.explain())
+    current_units_upsert(spark, awkward, months_per_step=2)
+    pushed = re.findall(r"PushedFilters: \[(.*?)ReadSchema", capsys.readouterr().out)
+    assert len(pushed) == 3 and all("received_ts" in filters for filters in pushed)
