@@ -14,7 +14,7 @@ from roadlens.operators.counting import keys_where
 from roadlens.operators.frames import stack
 from roadlens.sources.batch_table import BatchTable
 from roadlens.sources.schemas import CHARGE_FIELDS
-from roadlens.sources.scratch import scratch_folder
+from roadlens.sources.scratch import materialize, scratch_folder
 from roadlens.sources.tables import Source, open_table
 from roadlens.streaming.first_seen import once_complete, once_each
 from roadlens.streaming.runner import Pace, arriving, run_stream
@@ -76,7 +76,7 @@ def stream_insured_severe_crashes(
         .where(F.col("crash_id").isNotNull() & row.is_insured() & row.severely_damaged())
         .groupBy("crash_id")
         .agg(F.count("*").alias("unit_rows"), F.max(damage_level()).alias("max_level"))
-        .join(harmless, "crash_id")
+        .join(materialize(harmless), "crash_id")
     )
     _keep_changes(crashes, output, pace)
     return read_insured_severe_crashes(spark, output)

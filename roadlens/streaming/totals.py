@@ -1,8 +1,8 @@
 """Running totals that follow the arriving reports.
 
-Each job keeps its totals in the Parquet table ``output/table``, resumes from ``output/checkpoint``
-and returns the table when the stream stops. There is no watermark, since a report counts however
-late it is. The table is replaced after each batch, and is briefly absent while that happens.
+Each job resumes from ``output/checkpoint`` and returns its totals when the stream stops. There is
+no watermark, since a report counts however late it is. Every batch stores a new version of the
+small table in ``output/versions``, so :func:`read_totals` always finds a whole one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,23 +11,29 @@ from pyspark.sql import functions as F
 from roadlens.functions import conditions as row
 from roadlens.functions.numbers import casualties
 from roadlens.functions.times import report_delay
-from roadlens.sources.files import open_stored, write_files
+from roadlens.sources.batch_table import BatchTable
 from roadlens.sources.scratch import scratch_folder
 from roadlens.sources.tables import Source
 from roadlens.streaming.runner import Pace, arriving, run_stream
 
 
+def totals_versions(spark: SparkSession, output: str, schema: str | None = None) -> BatchTable:
+    """The versions of the totals that a streaming job keeps under ``output``, one per batch."""
+    return BatchTable(spark, f"{output}/versions", schema)
+
+
+def read_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The current totals under ``output``. They stay readable while the job writes later ones."""
+    return totals_versions(spark, output).read_last()
+
+
 def _keep_totals(totals: DataFrame, output: str | None, pace: Pace) -> DataFrame:
-    """Replace the table after each batch, which suits totals with one row per make or date."""
+    """Store the whole table after each batch, which suits totals with one row per make or date."""
     spark = totals.sparkSession
     output = output or scratch_folder(spark, "stream")
-    table = f"{output}/table"
-
-    def replace(rows: DataFrame, _batch: int) -> None:
-        write_files(rows, table, "parquet")
-
-    run_stream(totals, replace, "complete", output, pace)
-    return open_stored(spark, table, totals.schema.toDDL())
+    versions = totals_versions(spark, output, totals.schema.toDDL())
+    run_stream(totals, versions.write, "complete", output, pace)
+    return versions.read_last()
 
 
 def stream_make_casualties(

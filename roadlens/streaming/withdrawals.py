@@ -1,92 +1,79 @@
 """Running counts from which a late report can withdraw a whole crash.
 
-A streaming aggregate cannot take back rows that it has counted, and custom per-key state would send
-every row of a hot crash to one task. So each batch is reduced to tallies per crash and state, which
-are stored, and the counts are corrected for just the crashes that the batch touches.
+Spark's keyed state holds each crash's people per licence state, once in total and once per batch.
+Being an aggregate, it is reduced before the shuffle, so a hot crash costs no more than another. A
+batch gets back only the crashes that it touches, and corrects the previous counts from those.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import conditions as row
-from roadlens.functions.aggregates import any_row
 from roadlens.operators.frames import stack
-from roadlens.sources.batch_table import BatchTable
-from roadlens.sources.files import open_stored, write_files
 from roadlens.sources.scratch import scratch_folder
 from roadlens.sources.tables import Source
 from roadlens.streaming.runner import Pace, arriving, run_stream
+from roadlens.streaming.totals import totals_versions
 
 _STATE = "drvr_lic_state_id"
-_TALLIES = f"crash_id string, {_STATE} string, people bigint, female boolean"
 _COUNTS = f"{_STATE} string, accident_count bigint"
+# Spark's frequent-items aggregate counts exactly up to this many distinct values. A crash with as
+# many licence states fails the batch.
+_EXACT_STATES = 1_000_000
+
+
+def _tallies(persons: DataFrame) -> DataFrame:
+    """Per crash and ``batch``, and with a null batch over all: its ``states`` and ``females``."""
+    # In a stream this is the batch's own time, which a repeated batch gets again.
+    both_tallies = F.explode(F.array(F.current_timestamp(), F.lit(None)))
+    never_null = F.coalesce(F.concat(F.lit("="), _STATE), F.lit(""))
+    states = F.call_function("approx_top_k", never_null, F.lit(_EXACT_STATES), F.lit(_EXACT_STATES))
+    return (
+        persons.dropna(subset="crash_id")
+        .withColumn("batch", both_tallies)
+        .groupBy("crash_id", "batch")
+        .agg(states.alias("states"), F.count_if(row.is_female()).alias("females"))
+    )
 
 
-def _tally(rows: DataFrame) -> DataFrame:
-    per_state = rows.groupBy("crash_id", _STATE)
-    return per_state.agg(F.sum("people").alias("people"), any_row("female").alias("female"))
-
-
-def _tallies_before(batch: int, tallies: BatchTable, folds: BatchTable, every: int) -> DataFrame:
-    """All earlier tallies, from a bounded number of folders however long the stream has run.
-
-    Fold ``n`` is the sum of the batches before ``n``, so only later ones need to be read beside it.
-    """
-    latest_fold = folds.batches()[-1:]
-    unfolded = list(range(max(latest_fold, default=0), batch))
-    earlier = stack(folds.read(latest_fold), tallies.read(unfolded))
-    if len(unfolded) < every:
-        return earlier
-    folds.write(_tally(earlier), batch)
-    return folds.read([batch])
-
-
-def _count_changes(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """How new tallies change the counts: what their crashes add now, less what they did before."""
-    touched = earlier.join(new, "crash_id", "left_semi")
-    crash, old = Window.partitionBy("crash_id"), F.col("old")
-    counts_now = ~F.bool_or("female").over(crash)
-    counted_before = old & ~F.bool_or(F.col("female") & old).over(crash)
-    change = F.col("people") * (counts_now.cast("int") - counted_before.cast("int"))
-    tallies = stack(new.withColumn("old", F.lit(False)), touched.withColumn("old", F.lit(True)))
-    return tallies.select(_STATE, change.alias("accident_count"))
+def _count_changes(tallies: DataFrame) -> DataFrame:
+    """A crash that counted so far adds its new people, and takes back all if one is female."""
+    overall, females = F.col("batch").isNull(), F.col("females")
+    sign = F.when(overall, -1).otherwise(1)
+    no_earlier_female = F.sum(sign * females).over(Window.partitionBy("crash_id")) == 0
+    too_many = F.raise_error(F.concat(F.lit("Too many licence states in the crash "), "crash_id"))
+    states = F.when(F.size("states") < _EXACT_STATES, F.col("states")).otherwise(too_many)
+    return (
+        tallies.withColumn("counted", no_earlier_female)
+        .where(F.col("counted") & (~overall | (females > 0)))
+        .select("batch", F.inline(states))
+        .select(
+            F.when(F.col("item") != "", F.substr("item", F.lit(2))).alias(_STATE),
+            (sign * F.col("count")).alias("accident_count"),
+        )
+    )
 
 
 def stream_states_without_females(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    pace: Pace = Pace(),
-    fold_every: int = 50,
+    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the people per state in crashes without females up to date, as in analysis 5.
 
-    The counts lie in the Parquet table ``output/table``, without the states that fell to zero. The
-    stored tallies are summed into one folder every ``fold_every`` batches.
+    :func:`roadlens.streaming.totals.read_totals` reads the current counts, which leave out the
+    states that fell to zero.
     """
     output = output or scratch_folder(spark, "stream")
-    table = f"{output}/table"
-    tallies = BatchTable(spark, f"{output}/tallies", _TALLIES)
-    folds = BatchTable(spark, f"{output}/folds", _TALLIES)
-    counts = BatchTable(spark, f"{output}/counts", _COUNTS)
+    versions = totals_versions(spark, output, _COUNTS)
 
-    def apply_batch(persons: DataFrame, batch: int) -> None:
-        tallies.write(_tally(persons), batch)
-        earlier = _tallies_before(batch, tallies, folds, fold_every)
-        previous = counts.read([batch - 1] if batch else [])
+    def apply_batch(tallies: DataFrame, batch: int) -> None:
         current = (
-            stack(previous, _count_changes(tallies.read([batch]), earlier))
+            stack(versions.read([batch - 1] if batch else []), _count_changes(tallies))
             .groupBy(_STATE)
             .agg(F.sum("accident_count").alias("accident_count"))
             .where(F.col("accident_count") > 0)
         )
-        counts.write(current, batch)
-        write_files(counts.read([batch]), table, "parquet")
+        versions.write(current, batch)
 
-    persons = (
-        arriving(spark, source, "primary_person", pace)
-        .dropna(subset="crash_id")
-        .select("crash_id", _STATE, F.lit(1).alias("people"), row.is_female().alias("female"))
-    )
-    run_stream(persons, apply_batch, "append", output, pace)
-    return open_stored(spark, table, _COUNTS)
+    persons = arriving(spark, source, "primary_person", pace)
+    run_stream(_tallies(persons), apply_batch, "update", output, pace, large_state=True)
+    return versions.read_last()

@@ -61,9 +61,9 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, setting, tmp_path, monk
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-@pytest.mark.parametrize("fold_every", [1, 2, 50])
-def test_a_late_female_withdraws_the_crash_for_good(spark, tmp_path, fold_every):
-    output = f"{tmp_path}/output"
+def test_a_late_female_withdraws_the_crash_for_good(spark, setting, tmp_path):
+    setting("spark.sql.shuffle.partitions", 2)
+    output, opened = f"{tmp_path}/output", []
     steps = [
         ([("1", "MALE", "A"), ("1", None, "B"), ("2", "MALE", "B")], [("A", 1), ("B", 2)]),
         ([("1", "FEMALE", "C"), (None, "FEMALE", "B")], [("B", 1)]),
@@ -71,11 +71,30 @@ def test_a_late_female_withdraws_the_crash_for_good(spark, tmp_path, fold_every)
         ([("2", "MALE", "B"), ("3", "MALE", "B")], [("B", 3), (None, 1)]),
         ([("2", "FEMALE", "B"), ("1", "FEMALE", "A")], [("B", 1)]),
     ]
-    for arrivals, expected in steps:
+    for arrivals, _ in steps:
         rows = records("crash_id prsn_gndr_id drvr_lic_state_id", *arrivals)
         add_file(tmp_path, "primary_person", rows)
-        withdrawals.stream_states_without_females(spark, tmp_path, output, fold_every=fold_every)
-        assert bag(spark.read.parquet(f"{output}/table")) == bag(expected)
+        withdrawals.stream_states_without_females(spark, tmp_path, output)
+        opened.append(totals.read_totals(spark, output))
+    # A reader keeps the version that it opened, however many batches follow.
+    assert list(map(bag, opened)) == [bag(expected) for _, expected in steps]
+
+
+def test_a_batch_sees_only_the_crashes_that_it_touches(spark, setting, tmp_path, monkeypatch):
+    setting("spark.sql.shuffle.partitions", 2)
+    touched = []
+
+    def run_and_watch(rows, _write_batch, *arguments, **options) -> None:
+        def watch(tallies, _batch: int) -> None:
+            touched.append({tally.crash_id for tally in tallies.collect()})
+
+        run_stream(rows, watch, *arguments, **options)
+
+    monkeypatch.setattr(withdrawals, "run_stream", run_and_watch)
+    for crashes in ("123456", "27"):
+        add_file(tmp_path, "primary_person", records("crash_id", *crashes))
+        withdrawals.stream_states_without_females(spark, tmp_path, f"{tmp_path}/output")
+    assert touched == [set("123456"), set("27")]
 
 
 @pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
