@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from roadlens.jobs import charge_files, cleaning, derived_tables, monthly, report, storage
+from roadlens.jobs import charge_files, cleaning, derived_tables, monthly, report, sharing, storage
 from roadlens.models import (
     body_styles,
     damage_strength,
@@ -32,7 +32,7 @@ Query = Callable[..., DataFrame]
 _MODULES = [
     *(analyses, questions, drilldown, listings, quality),
     *(outcomes, risk_factors, estimates, patterns),
-    *(report, storage, charge_files, cleaning, derived_tables, monthly),
+    *(report, storage, charge_files, cleaning, derived_tables, monthly, sharing),
     *(totals, withdrawals, registers),
     *(fatality_odds, damage_strength, injury_risk, body_styles, zip_profiles, offences),
 ]

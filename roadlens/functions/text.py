@@ -14,6 +14,17 @@ def plain_label(column: str) -> Column:
     return F.trim(F.regexp_replace(F.upper(column), "[ \t\xa0]+", " "))
 
 
+def unpadded(column: str) -> Column:
+    """An id without outer spaces, tabs and no-break spaces; null if nothing else is left."""
+    return F.nullif(F.btrim(column, F.lit(" \t\xa0")), F.lit(""))
+
+
+def repaired_zip(column: str) -> Column:
+    """A ZIP code with its leading zeros and without padding or suffix; other text is unchanged."""
+    digits = F.regexp_extract(unpadded(column), r"\A([0-9]{3,5})(-[0-9]{4})?\z", 1)
+    return F.when(digits != "", F.lpad(digits, 5, "0")).otherwise(F.col(column))
+
+
 def five_digit_zip(column: str) -> Column:
     """A ZIP code without its suffix; null unless it starts with five digits."""
     return F.when(F.col(column).rlike(r"\A[0-9]{5}"), F.substring(column, 1, 5))

@@ -4,15 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.concurrency import map_concurrently
+from roadlens.functions.text import plain_label, repaired_zip, unpadded
 from roadlens.jobs.report import crash_report
 from roadlens.operators.frames import stack
 from roadlens.operators.joins import lookup_in_small
-from roadlens.plans.quality import REPORT_LABELS, label_spelling_variants
+from roadlens.plans.quality import REPORT_LABELS, spelling_variants
 from roadlens.sources.files import replace_table
 from roadlens.sources.schemas import INTENDED_KEYS, TABLES
 from roadlens.sources.scratch import checkpoint, scratch_folder
 from roadlens.sources.tables import Source, open_table
 
+# Labels that the report compares whole or groups by. They get their most used spelling.
+RESPELT = {
+    "unit": REPORT_LABELS["unit"],
+    "primary_person": [*REPORT_LABELS["primary_person"], "prsn_ethnicity_id"],
+}
+# Columns with one right form. The report searches the first three for upper-case words.
+REPAIRS = {
+    "fin_resp_type_id": plain_label,
+    "damaged_property": plain_label,
+    "charge": plain_label,
+    "drvr_zip": repaired_zip,
+    "crash_id": unpadded,
+}
+
 
 def _respell(table: DataFrame, column: str, variants: DataFrame) -> DataFrame:
     """Replace the variants in one label column by their usual spelling."""
@@ -41,22 +56,28 @@ def _without_repeats(table: DataFrame, key: list[str] | None) -> DataFrame:
     return stack(_latest_per(table.where(keyed), key), _latest_per(table.where(~keyed), content))
 
 
+def clean_table(name: str, table: DataFrame) -> DataFrame:
+    """The rows of one source table as :func:`clean_tables` stores them."""
+    if labels := RESPELT.get(name):
+        variants = checkpoint(spelling_variants(table.select(labels)))
+        for column in labels:
+            table = _respell(table, column, variants)
+    repaired = {column: REPAIRS[column](column) for column in table.columns if column in REPAIRS}
+    return _without_repeats(table.withColumns(repaired), INTENDED_KEYS.get(name))
+
+
 def clean_tables(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store a cleaned copy of the six tables, and return each one's rows before and after.
 
-    Crash ids lose their outer spaces, the report's labels get their usual spelling, copies go, and
-    each vehicle and person keeps only the latest report. The ``output`` folder is itself a source.
+    Crash ids lose their padding and the report's labels get their usual spelling. Cover, charges
+    and damaged property become plain upper case, and ZIP codes five digits. Copies go, and each
+    vehicle and person keeps only the latest report. The ``output`` folder is itself a source.
     """
     output = output or scratch_folder(spark, "cleaned")
-    variants = checkpoint(label_spelling_variants(spark, source))
 
     def clean(name: str) -> DataFrame:
         original = open_table(spark, source, name)
-        table = original.withColumn("crash_id", F.trim("crash_id"))
-        for column in REPORT_LABELS.get(name, []):
-            table = _respell(table, column, variants)
-        table = _without_repeats(table, INTENDED_KEYS.get(name))
-        stored = replace_table(table, f"{output}/{name}.parquet")
+        stored = replace_table(clean_table(name, original), f"{output}/{name}.parquet")
         return stored.agg(F.count("*").alias("rows_after")).select(
             F.lit(name).alias("table_name"),
             original.agg(F.count("*")).scalar().alias("rows_before"),

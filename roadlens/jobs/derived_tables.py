@@ -3,7 +3,7 @@
 Each job replaces the Parquet table at ``output``, or writes to scratch space, and returns it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import conditions as row
@@ -134,3 +134,34 @@ def typed_unit_table(spark: SparkSession, source: Source, output: str | None = N
         )
     )
     return replace_table(typed, output)
+
+
+def _changes_of_state(reports: DataFrame, *within: Column | str) -> DataFrame:
+    previous = F.lag("state").over(Window.partitionBy(*within).orderBy("received_ts"))
+    changed = reports.withColumn("changed", ~F.col("state").eqNullSafe(previous))
+    return changed.where("changed").drop("changed")
+
+
+def injury_history_table(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Every version of each person's reported injury and death count, with the time that it held.
+
+    A version is valid from ``valid_from`` up to ``valid_to``, which is null for the current one. Of
+    reports that arrived together, the greatest counts. Repeats are first dropped day by day, so a
+    person with very many reports reaches a single task only with their changes.
+    """
+    state = F.max(F.struct("death_cnt", "prsn_injry_sev_id")).alias("state")
+    arrival = [*PERSON_KEY, "received_ts"]
+    persons = open_table(spark, source, "primary_person")
+    reports = persons.dropna(subset=arrival).groupBy(arrival).agg(state)
+    daily = _changes_of_state(reports, *PERSON_KEY, F.col("received_ts").cast("date"))
+    history = Window.partitionBy(PERSON_KEY).orderBy("received_ts")
+    versions = _changes_of_state(daily, *PERSON_KEY).select(
+        *PERSON_KEY,
+        F.row_number().over(history).alias("version"),
+        *("state.prsn_injry_sev_id", "state.death_cnt"),
+        F.col("received_ts").alias("valid_from"),
+        F.lead("received_ts").over(history).alias("valid_to"),
+    )
+    return replace_table(versions, output)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions import conditions as row
+from roadlens.functions.text import unpadded
 from roadlens.operators.counting import keys_where, product_of_counts
 from roadlens.operators.frames import stack
-from roadlens.operators.joins import join_many_to_many, lookup
+from roadlens.operators.joins import join_many_to_many, join_on, lookup
 from roadlens.operators.ranking import most_frequent, top_k
 from roadlens.sources.schemas import PERSON_KEY, VEHICLE_KEY
 from roadlens.sources.tables import Source, open_table, open_tables
@@ -84,3 +85,17 @@ def units_in_top_colors_and_states(
         .join(most_frequent(units, states, "veh_lic_state_id"), "veh_lic_state_id", "left_semi")
         .select(*VEHICLE_KEY, "veh_make_id", "veh_color_id", "veh_lic_state_id")
     )
+
+
+def persons_with_their_vehicles(spark: SparkSession, source: Source) -> DataFrame:
+    """Each person row with each report of its own vehicle, however either side padded the ids.
+
+    Both sides' crash id and vehicle number are shown as written.
+    """
+    persons, units = open_tables(spark, source, "primary_person", "unit")
+    vehicle_ids = {"crash_id": "unit_crash_id", "unit_nbr": "unit_unit_nbr"}
+    return join_on(
+        persons.select(*PERSON_KEY, "prsn_ethnicity_id"),
+        units.select(*vehicle_ids, "veh_body_styl_id").withColumnsRenamed(vehicle_ids),
+        [(unpadded(own), unpadded(vehicles)) for own, vehicles in vehicle_ids.items()],
+    )

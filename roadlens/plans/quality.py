@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from roadlens.functions import conditions as row
 from roadlens.functions.aggregates import total
 from roadlens.functions.numbers import read_count
-from roadlens.functions.text import plain_label
+from roadlens.functions.text import plain_label, unpadded
 from roadlens.functions.times import month_of
 from roadlens.operators.frames import local_table, stack
-from roadlens.operators.joins import lookup
+from roadlens.operators.joins import join_on, lookup, lookup_in_small
 from roadlens.operators.ranking import rank_order
 from roadlens.sources.schemas import INTENDED_KEYS, TABLES, VEHICLE_KEY
+from roadlens.sources.scratch import materialize
 from roadlens.sources.tables import Source, open_table, open_tables, text_columns
 
 # Words that stand in for a missing value.
@@ -73,15 +74,9 @@ def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def label_spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
-    """Spellings that differ from their label's most used one only in case or spacing.
-
-    The report compares labels exactly, so these rows miss its filters or form groups of their own.
-    """
-    labels = (
-        open_table(spark, source, table).unpivot([], columns, "column_name", "spelling")
-        for table, columns in REPORT_LABELS.items()
-    )
+def spelling_variants(*tables: DataFrame) -> DataFrame:
+    """In every column of the tables, the spellings that differ from a label's most used one."""
+    labels = (table.unpivot([], table.columns, "column_name", "spelling") for table in tables)
     usual_first = Window.partitionBy("column_name", plain_label("spelling")).orderBy(
         rank_order("row_count", "spelling")
     )
@@ -101,6 +96,46 @@ def label_spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def label_spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
+    """Spellings that differ from their label's most used one only in case or spacing.
+
+    The report compares labels exactly, so these rows miss its filters or form groups of their own.
+    """
+    tables = (open_table(spark, source, name).select(REPORT_LABELS[name]) for name in REPORT_LABELS)
+    return spelling_variants(*tables)
+
+
+def crash_id_mismatches(spark: SparkSession, source: Source) -> DataFrame:
+    """Crash ids that match a vehicle report's only once padding is removed, with the pairs lost.
+
+    Both ids are shown as written. ``orphaned`` says that exact matching finds no vehicle at all.
+    Rows are counted per spelling first, and only crashes with a padded spelling are paired up.
+    """
+    named = (
+        table.select(F.lit(name).alias("table_name"), "crash_id")
+        for name, table in zip(TABLES, open_tables(spark, source, *TABLES))
+    )
+    ids = stack(*named).withColumn("bare", unpadded("crash_id"))
+    padded = materialize(ids.where("crash_id != bare").select("bare").distinct())
+    spellings = materialize(
+        lookup_in_small(ids, padded, ["bare"], "left_semi")
+        .groupBy("table_name", "crash_id")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("orphaned", F.expr("every(table_name != 'unit') OVER (PARTITION BY crash_id)"))
+    )
+    of_units = spellings.where("table_name = 'unit'").select("crash_id", "row_count")
+    matched = join_on(
+        spellings.where("table_name != 'unit'"),
+        of_units.toDF("unit_crash_id", "unit_rows"),
+        [(unpadded("crash_id"), unpadded("unit_crash_id"))],
+    )
+    return matched.where("crash_id != unit_crash_id").select(
+        *("table_name", "crash_id", "unit_crash_id", "row_count", "unit_rows"),
+        (F.col("row_count") * F.col("unit_rows")).alias("lost_pairs"),
+        "orphaned",
+    )
+
+
 def _link_statuses(table: str) -> list[Column]:
     """How one crash's rows of a table divide into linked rows and rows with a broken link."""
     broken = (

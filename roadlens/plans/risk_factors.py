@@ -23,22 +23,24 @@ def fault_ratio_by_age(spark: SparkSession, source: Source, band_years: int = 10
 
     This is quasi-induced exposure. It uses two-vehicle crashes in which one vehicle has a
     contributing factor and the other has 'NONE'. The blameless drivers stand for the traffic, so
-    a ratio above 1 means more crashes than the band's share of the driving explains.
+    a ratio above 1 means more crashes than the band's share of the driving explains. A vehicle's
+    latest report decides its fault; of reports that arrived together, one that blames it does.
     """
     units, persons = open_tables(spark, source, "unit", "primary_person")
     blamed = F.when(row.is_known("contrib_factr_id"), F.col("contrib_factr_id") != "NONE")
     drivers = persons.where(row.was_driving()).withColumn("age", read_count("prsn_age"))
+    report = F.struct("received_ts", blamed.alias("at_fault")).alias("report")
     vehicles = (
         stack(
-            units.select(*VEHICLE_KEY, F.lit(True).alias("reported"), blamed.alias("at_fault")),
+            units.select(*VEHICLE_KEY, report),
             drivers.where(F.col("age").between(10, 120)).select(*VEHICLE_KEY, "age"),
         )
         .dropna(subset=VEHICLE_KEY)
         .groupBy(VEHICLE_KEY)
-        .agg(*(F.max(fact).alias(fact) for fact in ("reported", "at_fault", "age")))
-        .where("reported")
+        .agg(*(F.max(fact).alias(fact) for fact in ("report", "age")))
+        .where(F.col("report").isNotNull())
     )
-    at_fault = F.col("at_fault")
+    at_fault = F.col("report.at_fault")
     both_ages = F.array(*(F.max(F.when(side, F.col("age"))) for side in (at_fault, ~at_fault)))
     clear_cut = (F.count("*") == 2) & (F.count_if(at_fault) == 1) & (F.count_if(~at_fault) == 1)
     return (

@@ -1,11 +1,14 @@
-WITH vehicles AS (
+WITH latest AS (
     SELECT crash_id, unit_nbr,
-        bool_or(contrib_factr_id <> 'NONE') FILTER (contrib_factr_id NOT IN ('NA', 'UNKNOWN'))
+        CASE WHEN contrib_factr_id NOT IN ('NA', 'UNKNOWN') THEN contrib_factr_id <> 'NONE' END
             AS blamed
     FROM unit
     WHERE crash_id IS NOT NULL AND unit_nbr IS NOT NULL
-    GROUP BY 1, 2
-    QUALIFY count(*) OVER (PARTITION BY crash_id) = 2
+    QUALIFY row_number() OVER (
+        PARTITION BY crash_id, unit_nbr ORDER BY received_ts DESC NULLS LAST, blamed DESC NULLS LAST
+    ) = 1
+), vehicles AS (
+    FROM latest QUALIFY count(*) OVER (PARTITION BY crash_id) = 2
 ), people AS (
     SELECT *,
         try_cast(regexp_extract(prsn_age, '^ *([+-]?[0-9]{1,9})([.][0-9]*)? *$', 1) AS INT) AS age

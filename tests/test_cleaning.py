@@ -1,5 +1,7 @@
 """Cleaning against a plain Python version, and its effect on the report."""
 
+import re
+from collections import Counter
 from datetime import datetime
 
 from roadlens.jobs.cleaning import clean_tables, report_sensitivity
@@ -9,14 +11,32 @@ from roadlens.sources.schemas import COLUMNS, INTENDED_KEYS
 from tests.tables import bag, fetch, records, write_tables
 
 
+def plain(text: str) -> str:
+    return re.sub("[ \t\xa0]+", " ", text.upper()).strip(" ")
+
+
+def repaired(column: str, value):
+    if value is not None and column in ("fin_resp_type_id", "damaged_property", "charge"):
+        return plain(value)
+    if value is not None and column == "crash_id":
+        return value.strip(" \t\xa0") or None
+    if value is not None and column == "drvr_zip":
+        digits = re.fullmatch("([0-9]{3,5})(-[0-9]{4})?", plain(value))
+        return digits[1].zfill(5) if digits else value
+    return value
+
+
 def test_cleaned_tables_equal_brute_force(spark, tables, tmp_path):
     usual = {row[:2]: row[2] for row in fetch(tables, sql_for(label_spelling_variants))}
+    uses = Counter(row[0] for row in fetch(tables, "SELECT prsn_ethnicity_id FROM primary_person"))
+    ranked = sorted(uses.keys() - {None}, key=lambda spelling: (-uses[spelling], spelling))
+    for label in ranked:
+        usual["prsn_ethnicity_id", label] = next(s for s in ranked if plain(s) == plain(label))
     sizes = clean_tables(spark, tables, str(tmp_path)).collect()
     for name, columns in COLUMNS.items():
         originals, kept = fetch(tables, f"FROM {name}"), {}
         for values in originals:
-            row = {cell[0]: usual.get(cell, cell[1]) for cell in zip(columns, values)}
-            row["crash_id"] = row["crash_id"] and row["crash_id"].strip(" ")
+            row = {cell[0]: usual.get(cell, repaired(*cell)) for cell in zip(columns, values)}
             key = tuple(row[column] for column in INTENDED_KEYS.get(name, []))
             if not key or None in key:
                 key = tuple(row[column] for column in columns if column != "received_ts")
@@ -43,3 +63,33 @@ def test_sensitivity_shows_what_copies_and_spelling_change(spark, tmp_path):
             (5, "Split", None, False, True, None, 2),
         ]
     )
+
+
+def test_sensitivity_shows_what_case_and_zip_codes_hide_from_analyses_8_to_10(spark, tmp_path):
+    units = records(
+        "crash_id veh_make_id veh_body_styl_id veh_color_id fin_resp_type_id veh_dmag_scl_1_id",
+        ("1", "ALDA", "POLICE CAR", "RED", "proof of insurance", "DAMAGED 6"),
+        ("2", "ALDA", "POLICE CAR", "RED", "INSURANCE BINDER", "DAMAGED 5"),
+    )
+    persons = records(
+        "crash_id drvr_zip prsn_alc_rslt_id drvr_lic_type_id drvr_lic_state_id",
+        ("1", "7001", "Positive", "DRIVER LICENSE", "Ohio"),
+        ("2", "07001-1234", "Positive", "DRIVER LICENSE", "Ohio"),
+    )
+    folder = write_tables(
+        tmp_path,
+        unit=units,
+        primary_person=persons,
+        charges=records("crash_id charge", ("1", "SPEEDING"), ("2", "unsafe speed")),
+        damages=records("crash_id damaged_property", ("1", "NONE"), ("2", "None ")),
+    )
+    assert bag(report_sensitivity(spark, folder).where("analysis >= 8")) == bag(
+        [
+            (8, "7001", None, True, False, 1, None),
+            (8, "07001-1234", None, True, False, 1, None),
+            (8, "07001", None, False, True, None, 2),
+            (9, "1", None, False, True, None, None),
+            (9, "2", None, False, True, None, None),
+            (10, "ALDA", None, True, True, 1, 2),
+        ]
+    )
