@@ -1,8 +1,9 @@
 """Turning documents into pieces of token ids that fit into a training sequence."""
 
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import pairwise
-from os import PathLike
+from itertools import islice
+from os import PathLike, environ
 
 import numpy as np
 import pyarrow as pa
@@ -13,33 +14,43 @@ from tokenizers import Tokenizer
 from roadlens.llm.texts import text_chunks
 
 ID_BYTES = 4
-# A Python worker remembers the ids of this many words of up to this many bytes: about 80 MB.
-_REMEMBERED_WORDS = 500_000
+# A Python worker remembers the ids of this many words of up to this many bytes: about 100 MB.
+_REMEMBERED_WORDS = 650_000
 _REMEMBERED_WORD_BYTES = 40
+# A word that texts rarely hold, to mark where others end when many are encoded in one call.
+_MARK = b"\x01"
+_WORDS_PER_CALL = 200
 
 
-def _encode(tokenizer: Tokenizer, text: str) -> bytes:
-    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
+    (encoding,) = tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+    return np.array(encoding.ids, "<u4").tobytes()
 
 
-def _encode_by_word(tokenizer: Tokenizer, known: dict[bytes, bytes], text: str) -> bytes:
-    words = text.encode().split()
-    new = list(set(words).difference(known))
-    if new:
-        spelled = [word.decode() for word in new]
-        encoding = tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        cuts = (np.searchsorted(encoding.word_ids, range(len(new) + 1)) * ID_BYTES).tolist()
-        known.update((word, ids[start:end]) for word, (start, end) in zip(new, pairwise(cuts)))
-    encoded = b"".join(map(known.__getitem__, words))
-    for word in new:
+def _encode_each(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[bytes]:
+    mark = _encode(tokenizer, _MARK)
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        some = words[start : start + _WORDS_PER_CALL]
+        parts = _encode(tokenizer, (b" " + _MARK + b" ").join(some)).split(mark) if mark else []
+        unambiguous = len(parts) == len(some) and not any(len(ids) % ID_BYTES for ids in parts)
+        yield from parts if unambiguous else (_encode(tokenizer, word) for word in some)
+
+
+def _encode_by_word(tokenizer: Tokenizer, known: defaultdict, texts: list[bytes]) -> list[bytes]:
+    """Looking up an unknown word leaves an empty buffer in its place, to be filled afterwards."""
+    known_before = len(known)
+    looked_up = [list(map(known.__getitem__, text.split())) for text in texts]
+    new = list(islice(reversed(known), len(known) - known_before))
+    for word, ids in zip(new, _encode_each(tokenizer, new), strict=True):
+        known[word].extend(ids)
+        known[word] = ids
         if len(word) > _REMEMBERED_WORD_BYTES:
             del known[word]
     if len(known) > _REMEMBERED_WORDS:
         # Common words turn up early, so the latest are the ones to forget.
-        while len(known) > 0.8 * _REMEMBERED_WORDS:
+        for _ in range(len(known) - _REMEMBERED_WORDS * 9 // 10):
             known.popitem()
-    return encoded
+    return list(map(b"".join, looked_up))
 
 
 def token_pieces(
@@ -62,20 +73,27 @@ def token_pieces(
     """
     # A worker keeps a broadcast value between tasks, and with it the words that it has learned.
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast((Tokenizer.from_file(str(tokenizer_file)), {}))
+    shared = context.broadcast((Tokenizer.from_file(str(tokenizer_file)), defaultdict(bytearray)))
     end, piece_bytes = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
 
-    def cut(text: str) -> list[bytes]:
+    def encode(texts: list[bytes]) -> list[bytes]:
         tokenizer, known = shared.value
-        ids = _encode_by_word(tokenizer, known, text) if by_word else _encode(tokenizer, text)
+        if by_word:
+            return _encode_by_word(tokenizer, known, texts)
+        return [_encode(tokenizer, text) for text in texts]
+
+    def cut(ids: bytes) -> list[bytes]:
         ids += end
         return [ids[start : start + piece_bytes] for start in range(0, len(ids), piece_bytes)]
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark already runs one task per core.
+        environ["TOKENIZERS_PARALLELISM"] = "false"
         for batch in batches:
             doc_ids = batch["doc_id"]
             for texts in text_chunks(batch["text"]):
-                pieces = pa.array(map(cut, texts), pa.list_(pa.binary()))
+                encoded = encode([text.encode() for text in texts])
+                pieces = pa.array(map(cut, encoded), pa.list_(pa.binary()))
                 yield pa.record_batch({"doc_id": doc_ids[: len(texts)], "pieces": pieces})
                 doc_ids = doc_ids[len(texts) :]
 

@@ -42,7 +42,7 @@ def odd_documents() -> list[tuple]:
         (901, "", None, None, 0),
         (902, " \t\r\n\x0b\x0c", "bb", "Web", 6),
         (903, prose(903, 60_000), "aa", "books", None),
-        (904, "Ünï\xa0cödé \U0001f697 İ ẞ\x00\x1c\x85 J\u030c \ufeffit's 12", None, "é", None),
+        (904, "Ünï\xa0cödé \U0001f697 İ ẞ\x00\x1c\x85 J\u030c \ufeffit's 12 \x01 a\x01", None, "é", None),
         repeated,
         repeated,
         (905, prose(906, lang="bb"), "bb", "web", 1),
