@@ -57,14 +57,18 @@ _ARTICLE_NAMES = re.compile(
 
 
 class Setting(NamedTuple):
-    """What holds inside an open element. ``container`` is where the nearest container opened."""
+    """What holds inside an open element.
+
+    ``container`` and ``furniture`` are where the nearest element of that kind opened, and
+    ``heading`` is the level of the heading. Each is 0 outside of any.
+    """
 
     tag: str = ""
     container: int = 0
-    furniture: bool = False
+    furniture: int = 0
     article: bool = False
     header: bool = False
-    heading: bool = False
+    heading: int = 0
     link: bool = False
 
 
@@ -89,13 +93,14 @@ def _enter(outer: Setting, tag: str, source: str, position: int) -> Setting:
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
     names = "" if tag in ("html", "body") else names
     main = "main" in (tag, attributes.get("role"))
+    furniture = position if _is_furniture(tag, attributes, names) else outer.furniture
     return Setting(
         tag,
         position if tag in _CONTAINERS else outer.container,
-        not main and (outer.furniture or _is_furniture(tag, attributes, names)),
+        0 if main else furniture,
         outer.article or main or tag == "article" or bool(_ARTICLE_NAMES.search(names)),
         not main and (outer.header or tag == "header" or "header" in _NAME_PARTS.findall(names)),
-        outer.heading or tag in _HEADINGS,
+        int(tag[1]) if tag in _HEADINGS else outer.heading,
         outer.link or (tag == "a" and "href" in attributes),
     )
 
@@ -111,8 +116,8 @@ def split_blocks(html: str) -> list[Block]:
     runs: list[tuple[str, Setting]] = []
 
     def end_block() -> None:
-        shown = [run for run in runs if not run[1].furniture]
-        shown = shown if any(text.strip() for text, _ in shown) else runs
+        outermost = min((setting.furniture for text, setting in runs if text.strip()), default=0)
+        shown = [(text, setting) for text, setting in runs if setting.furniture <= outermost]
         if whole := " ".join("".join(text for text, _ in shown).split()):
             linked = sum(len(" ".join(text.split())) for text, setting in shown if setting.link)
             setting = next(setting for text, setting in shown if text.strip())

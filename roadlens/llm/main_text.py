@@ -4,7 +4,7 @@ The first pass decides the blocks that speak for themselves, by length, stop-wor
 density. The second gives each remaining block the label of its nearest decided neighbours.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -79,9 +79,7 @@ def _inherit(blocks: list[Block], labels: list[str], edge: str) -> list[bool]:
     return keep
 
 
-def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """The blocks of a page that both passes keep, joined by blank lines."""
-    blocks = split_blocks(html.removeprefix("\ufeff"))
+def _kept_text(blocks: list[Block], rules: BlockRules) -> str:
     labelled = [(block, _first_label(block, rules)) for block in blocks]
     inside = [(b, label) for b, label in labelled if b.setting.article and not b.setting.furniture]
     if any(label != "bad" for _, label in inside):
@@ -96,6 +94,27 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     return "\n\n".join(block.text for block, kept in zip(blocks, keep) if kept)
 
 
+def _unwrapped(blocks: list[Block]) -> list[Block]:
+    """The blocks beside an article's headline, no longer counted as the furniture around them."""
+    headlines = (b.setting for b in blocks if b.setting.article and b.setting.heading == 1)
+    wrapper = next((setting.furniture for setting in headlines), None)
+    return [
+        replace(block, setting=block.setting._replace(furniture=0))
+        for block in blocks
+        if block.setting.furniture == wrapper
+    ]
+
+
+def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
+    """The blocks of a page that both passes keep, joined by blank lines.
+
+    Some sites wrap the whole page in a form, or in an element named after its sidebar. If nothing
+    else is left of a page, an article with a headline is therefore taken from inside furniture.
+    """
+    blocks = split_blocks(html.removeprefix("\ufeff"))
+    return _kept_text(blocks, rules) or _kept_text(_unwrapped(blocks), rules)
+
+
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """Per row: ``page_id``, ``url``, the main ``text`` of the whole ``html``, and its ``n_chars``.
 

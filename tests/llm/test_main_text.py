@@ -68,3 +68,16 @@ def test_the_sample_pages_give_back_their_documents(spark, sample):
     texts = {" ".join(text.split()) for (text,) in fetch(sample, "SELECT text FROM documents")}
     bodies = [row.text.partition("\n\n")[2] for row in page_texts(spark, sample).collect()]
     assert bodies and all(" ".join(body.split()) in texts for body in bodies)
+
+
+@pytest.mark.parametrize("wrapper", ['form id="page"', 'div class="content-sidebar-wrap"'])
+def test_an_article_survives_a_wrapper_that_looks_like_furniture(wrapper):
+    story = "The bridge was closed for a week, and the traffic had to go by way of the old road."
+    page = (
+        f"<{wrapper}><nav><a href='/'>Home</a></nav>"
+        f"<article><h1><span>Closed</span></h1><p>{story}<button>Share</button></p>"
+        f"<div class='comments'><article><p>I say: {story}</p></article></div></article>"
+        f"<aside>Also: {story}</aside>"
+    )
+    assert main_text(page) == f"Closed\n\n{story}"
+    assert main_text(f"<div id='comments'><article><h3>A reader</h3><p>{story}</p>") == ""
