@@ -63,10 +63,14 @@ def row_key(*content: str) -> Column:
 
 
 def repeat_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """For each row of ``wanted``, ``copies`` times one document with its ``row_key``."""
+    """For each row of ``wanted``, ``copies`` times one document with its ``row_key``.
+
+    The texts are shuffled once, as the join reuses the window's partitions and order. For that the
+    keys are compared as text: stored and computed structs differ in type and would need a cast.
+    """
     plain = [name for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
     keyed = docs.select(
-        key.alias("row_key"),
+        key.cast("string").alias("row_key"),
         F.xxhash64(*(f"`{name}`" for name in plain)).alias("order"),
         F.struct("*").alias("row"),
     )
@@ -74,7 +78,7 @@ def repeat_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     return (
         keyed.withColumn("turn", turn)
         .where(F.col("turn") == 1)
-        .join(wanted, "row_key")
+        .join(wanted.withColumn("row_key", F.col("row_key").cast("string")), "row_key")
         .select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
         .select("row.*")
     )

@@ -1,7 +1,10 @@
 """The pipeline stage by stage on planted cases, and as a whole."""
 
+import re
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from roadlens.sources.scratch import materialize
 from tests.llm.corpus import odd_documents, prose, table
@@ -45,5 +48,14 @@ def test_every_stage_takes_odd_rows(spark):
     assert found["packing"] > found["secret_scan"]
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.deduplicate, corpus_pipeline.mix])
+def test_choosing_rows_shuffles_their_texts_once(spark, setting, capsys, stage):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = materialize(table(spark, [(n, prose(n), "aa", "web") for n in range(4)]))
+    stage(spark, docs, "unused").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert len([columns for columns in shuffled if re.search(r"\brow#\d+\b", columns)]) == 1
+
+
 def test_no_documents(spark):
     assert corpus_pipeline.run(spark, {"documents": table(spark, [])}).collect() == []
