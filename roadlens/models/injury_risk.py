@@ -109,6 +109,6 @@ def injury_severity_prediction(
         raise FileExistsError(f"There is already a model at {path}")
     examples = materialize(injury_examples(spark, source))
     training = F.col("severe").isNotNull() & crashed_before(training_end)
-    model = train_injury_model(examples.where(training))
-    model.save(path)
-    return score_injury_risk(model, examples.where(~training))
+    train_injury_model(examples.where(training)).save(path)
+    # Unlike the fitted model, the saved one holds no session, which tasks may be unable to receive.
+    return score_injury_risk(PipelineModel.load(path), examples.where(~training))

@@ -6,8 +6,7 @@ Everything lies in the folder that the cluster names in ``spark.checkpoint.dir``
 import tempfile
 from pathlib import Path
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.sources.filesystem import TemporaryFolder
 
@@ -39,15 +38,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class ScratchTable:
-    """As :func:`materialize`, but the write also counts the ``rows``, and they can be released."""
+    """As :func:`materialize`, but the ``rows`` are counted, and they can be released.
+
+    The count comes from the Parquet footers. An ``Observation`` of the write would save that job,
+    but in Spark 4.1 it leaves the session unable to score the MLlib models that are fitted in it.
+    """
 
     def __init__(self, rows: DataFrame):
-        spark, written = rows.sparkSession, Observation()
+        spark = rows.sparkSession
         self._folder = TemporaryFolder(spark, _shared_root(spark), "roadlens-table")
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(self._folder.path, mode="append")
+        rows.write.parquet(self._folder.path, mode="append")
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
-        self.row_count: int = written.get["rows"]
+        self.row_count = self.rows.count()
 
     def release(self) -> None:
         """Free the table's space. Nothing may read ``rows`` afterwards."""

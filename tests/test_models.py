@@ -7,6 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from roadlens.models import injury_risk
 from roadlens.models.body_styles import body_style_imputation
@@ -14,6 +16,7 @@ from roadlens.models.damage_strength import make_damage_strength
 from roadlens.models.fatality_odds import TERMS, fatality_odds_model
 from roadlens.models.offences import charge_wording_groups, charges_with_offence
 from roadlens.models.zip_profiles import zip_risk_clusters
+from roadlens.sources.scratch import ScratchTable
 from tests.tables import bag, fetch, records, write_tables
 
 EARLY, LATE = datetime(2023, 6, 30, 23, 59), datetime(2023, 7, 1)
@@ -148,6 +151,16 @@ def test_injury_risk_ignores_later_outcomes_and_death_counts(spark, tmp_path):
     assert risk["1"] > 0.9 and risk["2"] < 0.1
 
 
+def test_models_can_be_scored_whatever_ran_before_in_the_session(spark, awkward):
+    session = spark.newSession()
+    examples = ScratchTable(injury_risk.injury_examples(session, awkward))
+    model = injury_risk.train_injury_model(examples.rows.dropna(subset="severe"))
+    assert len(injury_risk.score_injury_risk(model, examples.rows).collect()) == examples.row_count
+
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    assert injury_risk.injury_severity_prediction(session, awkward).collect()
+
+
 def test_copies_of_one_odd_report_do_not_turn_the_injury_model_around(spark, tmp_path):
     usual = [("NONE", "KILLED"), ("NONE", "NOT INJURED"), *[("BELT", "NOT INJURED")] * 2] * 10
     rows = [(str(crash), *person, EARLY) for crash, person in enumerate(usual)]
