@@ -61,8 +61,11 @@ def near_duplicate_groups(
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     grouped = materialize(grouped.select("row_key.doc_id", "fingerprint", "group"))
-    smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return lookup(grouped, smallest, ["group"]).select("doc_id", "fingerprint", "component_id")
+    groups = grouped.groupBy("group").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    # A row alone in its group needs no entry. Storing the rest lets Spark split an uneven join.
+    shared = materialize(groups.where("n > 1").drop("n"))
+    component = F.coalesce("first", "doc_id").alias("component_id")
+    return lookup(grouped, shared, ["group"]).select("doc_id", "fingerprint", component)
 
 
 def drop_near_duplicates(
