@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.rows import repeat_rows, row_key, running_total, shuffled_place
+from roadlens.llm.rows import repeat_rows, row_key, running_total, shuffled_place, with_documents
 from roadlens.llm.texts import word_count
 from roadlens.operators.frames import stack
-from roadlens.operators.joins import lookup_in_small
+from roadlens.operators.joins import LOOKUP_PIECE_ROWS, find_hot_keys, lookup_in_small
 from roadlens.operators.ranking import number_rows
 from roadlens.sources.scratch import materialize
 
@@ -100,7 +100,7 @@ def _segments(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Cut each source's stream, shuffled anew for every epoch, into blocks up to its quota."""
     epochs = F.explode(F.expr("sequence(0, (quota - 1) DIV source_size)")).alias("epoch")
     passes = documents.where("size > 0 AND quota > 0").select("*", epochs).drop("source", "target")
-    place = shuffled_place(F.lit(seed), "epoch", "row_key")
+    place = shuffled_place(F.lit(seed), "epoch", "row_key", "copy")
     placed = running_total(passes, "before", F.col("size"), ["stream", "epoch"], place, ["row"])
     blocks = F.expr(f"sequence(begin DIV {block_words}, (end - 1) DIV {block_words})")
     return (
@@ -135,17 +135,17 @@ def mix_sources(
 
     Null is a source like any other. One without a positive weight gives nothing, and weights that
     are listed twice add up. A null or empty text has size 0 and no segment; a long one spans many
-    blocks. Repeated rows and rows without ``doc_id`` are documents of their own.
+    blocks. Repeated rows and rows without ``doc_id`` are documents of their own. The repeats of a
+    row are numbered and shuffled apart, so neither one stretch of the mix nor one task gets all.
     """
     # Wrapped in an array, a null source equals itself in a join.
     stream = F.array("source").alias("stream")
-    documents = docs.select(
-        F.monotonically_increasing_id().alias("row"),
-        row_key("text", "source").alias("row_key"),
-        *("doc_id", "source", stream),
-        word_count("text").alias("size"),
+    sized = docs.select(
+        row_key("text", "source").alias("row_key"), "source", word_count("text").alias("size")
     )
-    documents = materialize(documents)
+    numbered = repeat_rows(sized.groupBy(sized.columns).agg(F.count("*").alias("copies")))
+    row = F.monotonically_increasing_id().alias("row")
+    documents = materialize(numbered.select(row, "row_key.doc_id", "*", stream))
     weight = F.greatest(F.sum("weight"), F.lit(0.0)).alias("weight")
     sources = (
         stack(documents.select("stream", "size"), weights.select(stream, "weight"))
@@ -167,11 +167,17 @@ def words_taken(mixture: Mixture) -> DataFrame:
     return mixture.documents.join(taken, "row", "left").fillna(0, "taken")
 
 
-def mixed_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, mixture: Mixture, piece_rows: int = LOOKUP_PIECE_ROWS
+) -> DataFrame:
     """The rows of ``docs``, whole and unchanged, each as many times as the mixture takes it.
 
-    A source's last document counts if at least half of it is taken.
+    A source's last document counts if at least half of it is taken. Of rows that agree in
+    ``doc_id``, ``text`` and ``source``, one stands for all. Where there are more than
+    ``piece_rows`` of them, several tasks write out the copies.
     """
-    times = F.sum(F.round(F.col("taken") / F.col("size"))).alias("copies")
+    times = F.sum(F.round(F.col("taken") / F.col("size")).cast("bigint")).alias("copies")
     wanted = words_taken(mixture).where("taken > 0").groupBy("row_key").agg(times)
-    return repeat_rows(docs, row_key("text", "source"), wanted)
+    chosen = with_documents(wanted, docs, row_key("text", "source"))
+    crowded = find_hot_keys(mixture.documents, ["row_key"], piece_rows).pieces
+    return repeat_rows(chosen, piece_rows if crowded else None).select("row.*")

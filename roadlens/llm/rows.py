@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.operators.joins import lookup_in_small
+from roadlens.operators.frames import stack
+from roadlens.operators.joins import LOOKUP_PIECE_ROWS, lookup_in_small
 from roadlens.sources.scratch import materialize
 
 
@@ -62,8 +63,29 @@ def row_key(*content: str) -> Column:
     return F.struct("doc_id", F.xxhash64(*content).alias("content"))
 
 
-def repeat_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """For each row of ``wanted``, ``copies`` times one document with its ``row_key``.
+def repeat_rows(rows: DataFrame, piece_rows: int | None = LOOKUP_PIECE_ROWS) -> DataFrame:
+    """Each row ``copies`` times, with that column replaced by ``copy``, which counts from 0.
+
+    More than ``piece_rows`` copies are cut into runs that different tasks write out, for which
+    ``rows`` is read twice. Pass None where no row is known to need that.
+    """
+    copies = F.col("copies")
+    runs = rows.where(copies > 0).withColumns({"_first": F.lit(0).cast("bigint"), "_end": copies})
+    if piece_rows:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        cut = (
+            runs.where(copies > piece_rows)
+            .withColumn("_first", F.explode(F.sequence("_first", copies - 1, F.lit(piece_rows))))
+            .withColumn("_end", F.least(F.col("_first") + piece_rows, copies))
+            .repartition(tasks, "_first", "copies")
+        )
+        runs = stack(runs.where(copies <= piece_rows), cut)
+    numbered = runs.withColumn("copy", F.explode(F.sequence("_first", F.col("_end") - 1)))
+    return numbered.drop("copies", "_first", "_end")
+
+
+def with_documents(wanted: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
+    """``wanted`` with its ``row_key`` replaced by ``row``, one whole document that has this key.
 
     The texts are shuffled once, as the join reuses the window's partitions and order. For that the
     keys are compared as text: stored and computed structs differ in type and would need a cast.
@@ -79,6 +101,5 @@ def repeat_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
         keyed.withColumn("turn", turn)
         .where(F.col("turn") == 1)
         .join(wanted.withColumn("row_key", F.col("row_key").cast("string")), "row_key")
-        .select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
-        .select("row.*")
+        .drop("row_key", "order", "turn")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from roadlens.llm.hamming import link_fingerprints
-from roadlens.llm.rows import repeat_rows, row_key
+from roadlens.llm.rows import row_key, with_documents
 from roadlens.llm.texts import over_texts
 from roadlens.operators.components import connected_components
 from roadlens.operators.joins import lookup
@@ -74,4 +74,4 @@ def drop_near_duplicates(
     """Exactly one unchanged row of each group: the one with the smallest ``doc_id``, null last."""
     first = F.min(F.struct(F.isnull("row_key.doc_id"), "row_key"))["row_key"].alias("row_key")
     survivors = _grouped(docs, shingle_words, max_distance).groupBy("group").agg(first)
-    return repeat_rows(docs, row_key("text"), survivors.select("row_key", F.lit(1).alias("copies")))
+    return with_documents(survivors.select("row_key"), docs, row_key("text")).select("row.*")

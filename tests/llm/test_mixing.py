@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadlens.llm.mixing import golden_stride, mix_sources, mixed_documents, words_taken
 from roadlens.llm.queries import source_mixture
@@ -73,3 +74,16 @@ def test_blocks_are_equal_and_every_prefix_has_the_target_mix(spark):
     times = {row.doc_id: row.taken // 7 for row in words_taken(mixture).collect()}
     expected = [row for row in docs.collect() for _ in range(times[row.doc_id])]
     assert bag(mixed_documents(docs, mixture)) == bag(expected)
+
+
+def test_the_repeats_of_one_row_are_spread_over_the_mix_and_over_tasks(spark):
+    docs = table(spark, corpus({"a": 600}) + [(-1, "word " * 10, None, "a")] * 305)
+    mixture = mix_sources(docs, table(spark, [("a", 1.0)], WEIGHTS), block_words=10)
+    slots = [segment.slot for segment in mixture.segments.where("doc_id = -1").collect()]
+    per_fifth = Counter(5 * slot // 905 for slot in slots)
+    assert len(slots) == 305 and all(40 <= per_fifth[fifth] <= 82 for fifth in range(5))
+
+    mixed = mixed_documents(docs, mixture, piece_rows=10).withColumn("task", F.spark_partition_id())
+    found = mixed.collect()
+    assert bag(row[:-1] for row in found) == bag(docs)
+    assert max(Counter(row.task for row in found if row.doc_id == -1).values()) <= 100
