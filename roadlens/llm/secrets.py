@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.operators.joins import lookup_in_small
+from roadlens.operators.frames import stack
+from roadlens.operators.joins import find_hot_keys, lookup_in_small
 from roadlens.sources.batch_table import BatchTable
 from roadlens.sources.scratch import materialize, scratch_folder
 
@@ -116,6 +117,19 @@ def _scan(unseen: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     )
 
 
+def _with_texts(pending: DataFrame, texts: DataFrame, paths: DataFrame) -> DataFrame:
+    """Give each pending blob the ``text`` at its ``holder``, the hash of one of its paths.
+
+    A blob that ``paths`` lists very often under one path would be a hot key of the join, so each
+    task merges its repeats of that row before they are shuffled or scanned.
+    """
+    if hot := find_hot_keys(paths, ["blob", "path"]).pieces:
+        crowded = F.xxhash64("blob", "path").isin(list(hot))
+        texts = stack(texts.where(~crowded), texts.where(crowded).distinct())
+    held = texts.select("blob", F.xxhash64("path").alias("holder"), "text")
+    return held.join(pending, ["blob", "holder"])
+
+
 def _update_ledger(
     ledger: BatchTable, versions: DataFrame, path: Sequence[str], rules: Sequence[SecretRule]
 ) -> DataFrame:
@@ -133,8 +147,7 @@ def _update_ledger(
     pending = blobs.join(seen, "blob", "left").select("blob", "holder", due)
     pending = materialize(pending.where(F.size("rule_versions") > 0))
     if not pending.isEmpty():
-        held = texts.select("blob", F.xxhash64("path").alias("holder"), "text")
-        ledger.append(_scan(held.join(pending, ["blob", "holder"]), rules))
+        ledger.append(_scan(_with_texts(pending, texts, paths), rules))
     return paths
 
 

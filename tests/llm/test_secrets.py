@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import pytest
 
+from roadlens.llm import secrets as scanning
 from roadlens.llm.queries import secret_findings
 from roadlens.llm.secrets import SecretRule, redact_secrets, scan_secrets
 from tests.llm.corpus import odd_documents, table
@@ -85,6 +86,21 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert not (tmp_path / "batch=2").exists()
 
 
+def test_a_row_with_very_many_repeats_is_scanned_once(spark, monkeypatch):
+    scan, scanned = scanning._scan, []
+
+    def watched(unseen, rules):
+        scanned.extend(row.text for row in unseen.collect())
+        return scan(unseen, rules)
+
+    monkeypatch.setattr(scanning, "_scan", watched)
+    repeats = spark.range(30_000).selectExpr("bigint(NULL) AS doc_id", f"'{HEX}' AS text")
+    docs = repeats.union(table(spark, [(1, "clean")]).select("doc_id", "text"))
+    found = scan_secrets(docs).groupBy("doc_id", "spans").count().orderBy("doc_id")
+    assert found.collect() == [(None, [("hex", 0, 32)], 30_000), (1, [], 1)]
+    assert sorted(scanned) == [HEX, "clean"]
+
+
 def test_redaction_masks_overlapping_spans_once_and_changes_nothing_else(spark):
     masked = {
         f'\U0001f697 token = "{HEX}" é {HEX}\ufeff end': '\U0001f697 *" é *\ufeff end',
