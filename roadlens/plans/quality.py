@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadlens.concurrency import map_concurrently
 from roadlens.functions import conditions as row
 from roadlens.functions.aggregates import total
 from roadlens.functions.numbers import read_count
 from roadlens.functions.text import plain_label, unpadded
 from roadlens.functions.times import month_of
 from roadlens.operators.frames import local_table, stack
-from roadlens.operators.joins import join_on, lookup, lookup_in_small
+from roadlens.operators.joins import join_on, lookup_in_small
 from roadlens.operators.ranking import rank_order
+from roadlens.operators.sieve import sieve_of_repeats
 from roadlens.sources.schemas import INTENDED_KEYS, TABLES, VEHICLE_KEY
 from roadlens.sources.scratch import materialize
 from roadlens.sources.tables import Source, open_table, open_tables, text_columns
@@ -181,28 +183,30 @@ def orphan_rows_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _rows_of_repeated_keys(table: DataFrame, key: list[str]) -> DataFrame:
-    """At least all rows that share their key with another, found by counting the keys' hashes."""
-    hashed = table.withColumn("_hash", F.xxhash64(*key))
-    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
-    return lookup(hashed, repeated, ["_hash"], "left_semi").drop("_hash")
+    """At least all rows that share their key with another, picked out without shuffling a row."""
+    repeated, _ = sieve_of_repeats(table, key).split(table)
+    return repeated
 
 
 def _repeats(name: str, table: DataFrame) -> DataFrame:
     """Count a table by whole row, then ignoring the arrival time, then by its intended key.
 
     Comparing wide rows is the costly part, and a row whose key is unique cannot be a repeat, so
-    such rows are left out first.
+    such rows are left out first. In a table with arrival times but no key, the other columns serve
+    as one for this. The tables with neither are hardly wider than a hash, and are counted at once.
     """
     key = INTENDED_KEYS.get(name)
     columns = [f"`{column}`" for column in table.columns]
+    content = [column for column in columns if column != "`received_ts`"]
+    timed = "received_ts" in table.columns
     groups = (
-        (_rows_of_repeated_keys(table, key) if key else table)
+        (_rows_of_repeated_keys(table, key or content) if key or timed else table)
         .groupBy(columns)
         .agg(F.count("*").alias("rows"), F.lit(1).alias("distinct_rows"))
     )
     sums = [F.sum(count).alias(count) for count in ("rows", "distinct_rows")]
-    if "received_ts" in table.columns:
-        groups = groups.groupBy([c for c in columns if c != "`received_ts`"]).agg(*sums)
+    if timed:
+        groups = groups.groupBy(content).agg(*sums)
     groups = groups.withColumn("versions", F.lit(1))
     conflicts = F.lit(None).cast("bigint")
     if key:
@@ -219,7 +223,8 @@ def _repeats(name: str, table: DataFrame) -> DataFrame:
 
 def repeated_rows_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per table, its exact copies, rows sent again later, and keys with conflicting versions."""
-    return stack(*map(_repeats, TABLES, open_tables(spark, source, *TABLES)))
+    tables = zip(TABLES, open_tables(spark, source, *TABLES), strict=True)
+    return stack(*map_concurrently(spark, lambda named: _repeats(*named), tables))
 
 
 def death_count_reconciliation(spark: SparkSession, source: Source) -> DataFrame:

@@ -45,3 +45,7 @@ def test_the_orphan_audit_reads_each_table_once_and_joins_none(plan_of):
 def test_estimates_shuffle_only_their_sketches(plan_of):
     plan = plan_of(estimates.approx_crashes_by_state)
     assert plan.count("Exchange") == 1 and "partial_hll_sketch_agg" in plan
+
+
+def test_the_audit_of_repeats_shuffles_no_table_for_a_join(plan_of):
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", plan_of(quality.repeated_rows_audit))
