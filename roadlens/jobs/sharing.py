@@ -10,17 +10,32 @@ from roadlens.functions.times import month_of
 from roadlens.jobs.cleaning import clean_table
 from roadlens.operators.frames import stack
 from roadlens.operators.joins import lookup, lookup_in_small
+from roadlens.operators.sieve import sieve_of_keys
 from roadlens.sources.files import open_stored, replace_partitioned_table, write_files
 from roadlens.sources.schemas import PERSON_KEY, TABLES, schema_of
 from roadlens.sources.scratch import materialize, scratch_folder
 from roadlens.sources.tables import Source, open_table, open_tables
 
+# The tables whose rows say when their crash happened.
+_TIMED = ("unit", "primary_person")
 _OUTCOMES = "prsn_type_id prsn_injry_sev_id prsn_airbag_id prsn_rest_id prsn_alc_rslt_id".split()
 # The digits of the ZIP code that each release level shows. The level after these shows no trait.
 _ZIP_DIGITS = {1: 5, 2: 3, 3: 0}
 _HIDDEN = 4
 
 
+def _crash_months(*timed: DataFrame) -> DataFrame:
+    """The month of each crash that has one, and whether it is ``mixed``: not that of every row."""
+    rows = stack(*(table.select("crash_id", month_of("crash_ts").alias("own")) for table in timed))
+    mixed = (F.min("own") != F.max("own")) | F.bool_or(F.col("own").isNull())
+    return (
+        rows.dropna(subset="crash_id")
+        .groupBy("crash_id")
+        .agg(F.min("own").alias("crash_month"), mixed.alias("mixed"))
+        .dropna(subset="crash_month")
+    )
+
+
 def tables_by_crash_month(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
@@ -29,17 +44,30 @@ def tables_by_crash_month(
     A crash's month is that of the earliest time in its vehicle and person rows, and all its rows go
     there, whatever their own times. Rows of no known crash or time go under the null month. The
     ``output`` folder is itself a source, and :func:`open_period` opens a part of it.
+
+    Vehicle and person rows are the widest. Where all those of a crash name the same month, they are
+    written by the task that reads them; only the other rows are shuffled to find their month.
     """
     output = output or scratch_folder(spark, "by-month")
     opened = zip(TABLES, open_tables(spark, source, *TABLES), strict=True)
     tables = {name: table.drop("crash_month") for name, table in opened}
-    timed = (tables[name].select("crash_id", "crash_ts") for name in ("unit", "primary_person"))
-    first_month = F.min(month_of("crash_ts")).alias("crash_month")
-    months = materialize(stack(*timed).dropna().groupBy("crash_id").agg(first_month))
+    months = materialize(_crash_months(*(tables[name] for name in _TIMED)))
+    mixed = months.where("mixed").drop("mixed")
+    sieve = sieve_of_keys(mixed, ["crash_id"])
+
+    def by_crash(table: DataFrame) -> DataFrame:
+        return lookup(table, months.drop("mixed"), ["crash_id"]).hint("rebalance", "crash_month")
+
+    def by_own_time(table: DataFrame) -> DataFrame:
+        own = F.when(F.col("crash_id").isNotNull(), month_of("crash_ts"))
+        doubtful, sure = sieve.split(table)
+        found = lookup(doubtful, mixed, ["crash_id"])
+        found = found.withColumn("crash_month", F.coalesce("crash_month", own))
+        return stack(sure.withColumn("crash_month", own), found.hint("rebalance", "crash_month"))
 
     def store(name: str) -> DataFrame:
-        table = tables[name]
-        dated = lookup(table, months, ["crash_id"]).select(*table.columns, "crash_month")
+        table, add_month = tables[name], by_own_time if name in _TIMED else by_crash
+        dated = add_month(table).select(*table.columns, "crash_month")
         stored = replace_partitioned_table(dated, f"{output}/{name}.parquet", "crash_month")
         return stored.withColumn("table_name", F.lit(name))
 

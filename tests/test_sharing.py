@@ -3,13 +3,17 @@
 import re
 from collections import Counter
 from datetime import date, datetime
+from functools import partial
 
+from roadlens.jobs import sharing
 from roadlens.jobs.cleaning import clean_table
 from roadlens.jobs.sharing import open_period, person_release_file, tables_by_crash_month
-from roadlens.sources.files import read_csv, write_files
+from roadlens.operators.joins import lookup
+from roadlens.plain_sql import sql_for
+from roadlens.sources.files import read_csv, replace_partitioned_table, write_files
 from roadlens.sources.schemas import PERSON_KEY, TABLES
 from roadlens.sources.tables import open_table
-from tests.tables import bag, fetch, records, write_tables
+from tests.tables import assert_matches_sql, bag, fetch, records, write_tables
 
 
 def test_months_hold_whole_crashes_and_replace_earlier_content(spark, awkward, tmp_path):
@@ -32,6 +36,42 @@ def test_months_hold_whole_crashes_and_replace_earlier_content(spark, awkward, t
     assert found == [("unit", "1"), ("primary_person", "1"), ("damages", "1")]
 
 
+def test_only_vehicles_of_crashes_with_mixed_months_are_looked_up(spark, tmp_path, monkeypatch):
+    looked_up = []
+
+    def noting(rows, *arguments):
+        if "vin" in rows.columns:
+            looked_up.extend(row.crash_id for row in rows.collect())
+        return lookup(rows, *arguments)
+
+    monkeypatch.setattr(sharing, "lookup", noting)
+    march, april = datetime(2022, 3, 31), datetime(2022, 4, 1)
+    times = ("agreed", april), ("earlier", april), ("gap", None), ("never", None), (None, april)
+    folder = write_tables(
+        tmp_path,
+        unit=records("crash_id crash_ts", *times),
+        primary_person=records("crash_id crash_ts", ("earlier", march), ("gap", march)),
+    )
+    stored = tables_by_crash_month(spark, folder).where("table_name = 'unit'")
+    sizes = dict(stored.select("crash_month", "row_count").collect())
+    assert sizes == {date(2022, 3, 1): 2, date(2022, 4, 1): 1, None: 2}
+    assert sorted(looked_up) == ["earlier", "gap"]
+
+
+def test_months_are_exact_with_a_crowded_sieve(spark, awkward, monkeypatch):
+    monkeypatch.setattr(sharing, "sieve_of_keys", partial(sharing.sieve_of_keys, words=1))
+    stored = tables_by_crash_month(spark, awkward)
+    assert_matches_sql(stored, awkward, sql_for(tables_by_crash_month))
+
+
+def test_a_task_writes_many_partitions_and_leaves_the_session_alone(spark, tmp_path):
+    rows = spark.range(0, 180, 1, 1).selectExpr("id", "id % 60 AS month")
+    settings = spark.conf.getAll
+    assert bag(replace_partitioned_table(rows, str(tmp_path), "month")) == bag(rows)
+    assert spark.conf.getAll == settings
+    assert not [view for view in spark.catalog.listTables("global_temp") if view.namespace]
+
+
 def test_the_release_equals_brute_force(spark, tables, tmp_path):
     def shown(person, level: int) -> tuple:
         code = re.fullmatch("[0-9]{5}", person.drvr_zip or "")
