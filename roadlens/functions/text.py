@@ -1,8 +1,13 @@
 """Normal forms under which differently typed texts count as the same."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_PADDING = " \t\xa0"
+
 
 def wording(column: str) -> Column:
     """Free text in upper case without outer spaces. Inner spaces and accents still matter."""
@@ -11,18 +16,31 @@ def wording(column: str) -> Column:
 
 def plain_label(column: str) -> Column:
     """A label in upper case with runs of spaces, tabs and no-break spaces as one inner space."""
-    return F.trim(F.regexp_replace(F.upper(column), "[ \t\xa0]+", " "))
+    text, upper = F.col(column), F.upper(column)
+    # Nearly every label has only single spaces, which need no regular expression.
+    uneven = text.contains("  ") | text.contains("\t") | text.contains("\xa0")
+    return F.trim(F.when(uneven, F.regexp_replace(upper, f"[{_PADDING}]+", " ")).otherwise(upper))
+
+
+def _is_padded(column: str) -> Column:
+    """Whether text starts or ends with padding, which is far cheaper to tell than to remove."""
+    text = F.col(column)
+    return reduce(operator.or_, (text.startswith(pad) | text.endswith(pad) for pad in _PADDING))
 
 
 def unpadded(column: str) -> Column:
     """An id without outer spaces, tabs and no-break spaces; null if nothing else is left."""
-    return F.nullif(F.btrim(column, F.lit(" \t\xa0")), F.lit(""))
+    text = F.col(column).cast("string")
+    trimmed = F.nullif(F.btrim(column, F.lit(_PADDING)), F.lit(""))
+    return F.when(_is_padded(column), trimmed).when(text != "", text)
 
 
 def repaired_zip(column: str) -> Column:
     """A ZIP code with its leading zeros and without padding or suffix; other text is unchanged."""
     digits = F.regexp_extract(unpadded(column), r"\A([0-9]{3,5})(-[0-9]{4})?\z", 1)
-    return F.when(digits != "", F.lpad(digits, 5, "0")).otherwise(F.col(column))
+    # Five characters without padding stay as they are, whether they are digits or not.
+    odd = (F.length(column) != 5) | _is_padded(column)
+    return F.when(odd & (digits != ""), F.lpad(digits, 5, "0")).otherwise(F.col(column))
 
 
 def five_digit_zip(column: str) -> Column:

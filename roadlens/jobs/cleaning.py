@@ -8,10 +8,11 @@ from roadlens.functions.text import plain_label, repaired_zip, unpadded
 from roadlens.jobs.report import crash_report
 from roadlens.operators.frames import stack
 from roadlens.operators.joins import lookup_in_small
+from roadlens.operators.sieve import sieve_of_repeats
 from roadlens.plans.quality import REPORT_LABELS, spelling_variants
 from roadlens.sources.files import replace_table
 from roadlens.sources.schemas import INTENDED_KEYS, TABLES
-from roadlens.sources.scratch import checkpoint, scratch_folder
+from roadlens.sources.scratch import checkpoint, materialize, scratch_folder
 from roadlens.sources.tables import Source, open_table
 
 # Labels that the report compares whole or groups by. They get their most used spelling.
@@ -57,13 +58,24 @@ def _without_repeats(table: DataFrame, key: list[str] | None) -> DataFrame:
 
 
 def clean_table(name: str, table: DataFrame) -> DataFrame:
-    """The rows of one source table as :func:`clean_tables` stores them."""
+    """The rows of one source table as :func:`clean_tables` stores them.
+
+    Sorting and shuffling wide rows is the costly part, and a row whose key is unique needs neither.
+    The tables with no key and no arrival times are so narrow that sifting them would save nothing.
+    """
+    key = INTENDED_KEYS.get(name)
+    repaired = {column: REPAIRS[column](column) for column in table.columns if column in REPAIRS}
+    table = table.withColumns(repaired)
+    if not key and "received_ts" not in table.columns:
+        return _without_repeats(table, key)
+    sieve = sieve_of_repeats(table, key or table.drop("received_ts").columns)
+    repeated, single = sieve.split(table)
+    repeated = materialize(repeated)
     if labels := RESPELT.get(name):
         variants = checkpoint(spelling_variants(table.select(labels)))
         for column in labels:
-            table = _respell(table, column, variants)
-    repaired = {column: REPAIRS[column](column) for column in table.columns if column in REPAIRS}
-    return _without_repeats(table.withColumns(repaired), INTENDED_KEYS.get(name))
+            repeated, single = (_respell(rows, column, variants) for rows in (repeated, single))
+    return stack(single, _without_repeats(repeated, key))
 
 
 def clean_tables(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -93,12 +105,14 @@ def report_sensitivity(spark: SparkSession, source: Source) -> DataFrame:
     A row that is in only one of the two reports, or whose amount moves much, owes that to dirt.
     """
     cleaned = scratch_folder(spark, "cleaned")
-    clean_tables(spark, source, cleaned)
     versions = {"delivered": source, "cleaned": cleaned}
-    results = (
-        crash_report(spark, tables).withColumn("version", F.lit(version))
-        for version, tables in versions.items()
-    )
+
+    def report(version: str) -> DataFrame:
+        if version == "cleaned":
+            clean_tables(spark, source, cleaned)
+        return crash_report(spark, versions[version]).withColumn("version", F.lit(version))
+
+    results = map_concurrently(spark, report, versions)
     is_from = {version: F.col("version") == version for version in versions}
     return (
         stack(*results)

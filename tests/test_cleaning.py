@@ -4,10 +4,12 @@ import re
 from collections import Counter
 from datetime import datetime
 
+from roadlens.jobs import cleaning
 from roadlens.jobs.cleaning import clean_tables, report_sensitivity
 from roadlens.plain_sql import sql_for
 from roadlens.plans.quality import label_spelling_variants
 from roadlens.sources.schemas import COLUMNS, INTENDED_KEYS
+from roadlens.sources.tables import open_table
 from tests.tables import bag, fetch, records, write_tables
 
 
@@ -47,6 +49,26 @@ def test_cleaned_tables_equal_brute_force(spark, tables, tmp_path):
         assert (name, len(originals), len(expected)) in sizes
 
 
+def test_only_rows_of_repeated_keys_are_compared(spark, tmp_path, monkeypatch):
+    compared, without_repeats = [], cleaning._without_repeats
+
+    def noting(rows, key):
+        compared.extend(row.vin for row in rows.collect())
+        return without_repeats(rows, key)
+
+    monkeypatch.setattr(cleaning, "_without_repeats", noting)
+    units = records(
+        "crash_id unit_nbr vin received_ts",
+        ("1", "1", "FIRST", datetime(2022, 1, 3)),
+        ("1 ", "1", "CORRECTED", datetime(2022, 1, 4)),
+        ("1", "2", "ALONE", datetime(2022, 1, 3)),
+    )
+    table = open_table(spark, write_tables(tmp_path, unit=units), "unit")
+    cleaned = cleaning.clean_table("unit", table)
+    assert sorted(row.vin for row in cleaned.collect()) == ["ALONE", "CORRECTED"]
+    assert sorted(compared) == ["CORRECTED", "FIRST"]
+
+
 def test_sensitivity_shows_what_copies_and_spelling_change(spark, tmp_path):
     monday, tuesday = datetime(2022, 1, 3), datetime(2022, 1, 4)
     persons = records(

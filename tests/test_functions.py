@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.csv_lines import has_open_quote, split_fields
 from roadlens.functions.numbers import first_digit, read_count, read_level
-from roadlens.functions.text import plain_label, wording
+from roadlens.functions.text import plain_label, repaired_zip, unpadded, wording
 from roadlens.operators.frames import local_table
 
 
@@ -42,6 +42,15 @@ def test_normal_forms(spark):
     assert evaluate(spark, plain_label("text"), [text]) == {text: "STRASSE É"}
 
 
+def test_ids_and_zip_codes_with_and_without_padding(spark):
+    # Made-up values, most of them deliberately corrupted.
+    ids = {"7": "7", "7 1": "7 1", "\t7": "7", "7\xa0": "7", "à": "à", " ": None, "": None}
+    assert evaluate(spark, unpadded("text"), ids) == ids
+    zips = {"07001": "07001", "7001 ": "07001", "\xa0701\t": "00701", "7001-1234": "07001"}
+    zips |= {"7O001": "7O001", " NA": " NA", None: None}
+    assert evaluate(spark, repaired_zip("text"), zips) == zips
+
+
 def test_fields_survive_quoting(spark):
     values = map("".join, itertools.product(["", "a", " ", ",", '"', "\\"], repeat=3))
     lines = {f"{quoted(value)},x,,{quoted(value)}": [value, "x", "", value] for value in values}

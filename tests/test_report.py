@@ -118,3 +118,18 @@ def test_a_failure_keeps_finished_folders_and_a_rerun_completes_them(spark, inpu
     inputs["unit"].write_text(CSV["unit"])
     report.run_report(spark, inputs, str(root))
     assert read_report(root) == REPORT
+
+
+def test_tallies_hash_crashes_in_tasks_that_follow_the_input(
+    spark, setting, awkward, monkeypatch, capsys
+):
+    expected = [bag(tally) for tally in tallies.crash_tallies(spark, awkward)]
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(tallies, "materialize", lambda rows: rows)
+    monkeypatch.setattr(tallies, "TASK_ROWS", 100)
+    for tally, rows in zip(tallies.crash_tallies(spark, awkward), expected, strict=True):
+        tally.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin [crash_id" not in plan
+        assert re.search(r"hashpartitioning\(crash_id#\d+, 11\)", plan)
+        assert bag(tally) == rows
